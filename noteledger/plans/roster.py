@@ -182,15 +182,19 @@ def roster_change_log(t, clock_a: RunClock, clock_b: RunClock) -> DataFrame:
 
     Both rosters come from the same table reads; they are aligned with a full
     outer join on all five columns with null-safe equality."""
-    a = provider_roster(t, clock_a).distinct().withColumn("in_a", F.lit(True))
-    b = provider_roster(t, clock_b).distinct().withColumn("in_b", F.lit(True))
+    a = provider_roster(t, clock_a).distinct().select(
+        *[F.col(c).alias("a_" + c) for c in ROSTER_COLUMNS], F.lit(True).alias("in_a")
+    )
+    b = provider_roster(t, clock_b).distinct().select(
+        *[F.col(c).alias("b_" + c) for c in ROSTER_COLUMNS], F.lit(True).alias("in_b")
+    )
     cond = None
     for c in ROSTER_COLUMNS:
-        term = a[c].eqNullSafe(b[c])
+        term = F.col("a_" + c).eqNullSafe(F.col("b_" + c))
         cond = term if cond is None else cond & term
     j = a.join(b, cond, "full")
-    cols = [F.coalesce(a[c], b[c]).alias(c) for c in ROSTER_COLUMNS]
-    in_a = F.coalesce(a["in_a"], F.lit(False))
-    in_b = F.coalesce(b["in_b"], F.lit(False))
+    cols = [F.coalesce(F.col("a_" + c), F.col("b_" + c)).alias(c) for c in ROSTER_COLUMNS]
+    in_a = F.coalesce(F.col("in_a"), F.lit(False))
+    in_b = F.coalesce(F.col("in_b"), F.lit(False))
     change = F.when(in_a & in_b, "kept").when(in_b, "added").otherwise("removed")
     return j.select(*cols, in_a.alias("in_a"), in_b.alias("in_b"), change.alias("change"))
