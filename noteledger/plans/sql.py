@@ -108,3 +108,354 @@ SELECT DISTINCT DocumentGUID, HQ_Visit_Number, MRN, Patient_Name, Author_Date, S
   Attestation_Present, Service, {WINDOW_START} AS FromDate, {WINDOW_END} AS ToDate, Division
 FROM ({NOTE_OBSERVATION_ENRICHMENT_SQL}) e
 """
+
+ROSTER_OF = "(SELECT GUID FROM ({roster}) r WHERE lower(rtrim(r.OccupationCode)) = '{occ}')"
+
+
+def _roster_guids(occupation: str) -> str:
+    return ROSTER_OF.format(roster=PROVIDER_ROSTER_SQL, occ=occupation)
+
+
+DIVISION_GROUP = f"""g.GroupDescription IS NOT NULL
+  AND lower(rtrim(g.GroupDescription)) <> 'affiliated physicians group'
+  AND (g.ExpiryDtm IS NULL OR g.ExpiryDtm > {AS_OF})"""
+
+USER_DIVISIONS_SQL = f"""
+SELECT u.GUID,
+  coalesce((SELECT min(g.GroupDescription) FROM group_membership g
+            WHERE g.UserGUID = u.GUID AND {DIVISION_GROUP}), {SENTINEL}) AS Division,
+  CAST((SELECT count(DISTINCT g.GroupDescription) FROM group_membership g
+        WHERE g.UserGUID = u.GUID AND {DIVISION_GROUP}) AS INTEGER) AS n_groups
+FROM user_account u
+"""
+
+ROSTER_ATTENDINGS_SQL = f"""
+SELECT * FROM ({PROVIDER_ROSTER_SQL}) r WHERE lower(rtrim(r.OccupationCode)) = 'attending'
+"""
+
+ROSTER_IDENTIFIER_CONFLICTS_SQL = f"""
+SELECT GUID, count(*) AS n_rows, count(DISTINCT IDCode) AS n_codes,
+  min(IDCode) AS min_code, max(IDCode) AS max_code
+FROM ({PROVIDER_ROSTER_SQL}) r GROUP BY GUID HAVING count(*) > 1
+"""
+
+OPEN_OR_RECENT_VISITS_SQL = f"""
+SELECT GUID, ClientGUID, ChartGUID, ArcType, VisitStatus,
+  coalesce(lower(rtrim(VisitStatus)) = 'adm', false) AS open
+FROM client_visit
+WHERE lower(rtrim(VisitStatus)) = 'adm' OR DischargeDtm > {LOOKBACK} OR CloseDtm > {LOOKBACK}
+"""
+
+ELIGIBLE_RECENT_NOTES_SQL = f"""
+SELECT GUID, ClientGUID, ChartGUID, ClientVisitGUID, AuthoredProviderGUID, ArcType, AuthoredDtm
+FROM client_document
+WHERE AuthoredDtm > {LOOKBACK} AND IsCanceled = 0 AND EntryType IN (1, 4)
+"""
+
+VISIT_NOTE_MATCH_SQL = """
+SELECT d.GUID AS DocumentGUID, v.GUID AS VisitGUID, d.ClientGUID, d.ChartGUID, d.ArcType
+FROM client_document d, client_visit v
+WHERE d.ClientGUID = v.ClientGUID AND d.ChartGUID = v.ChartGUID AND d.ClientVisitGUID = v.GUID
+  AND d.ArcType = CASE WHEN v.ArcType = 99 THEN 0 ELSE v.ArcType END
+"""
+
+WINDOW_HISTORY = f"(SELECT * FROM document_history WHERE HistoryDtm BETWEEN {WINDOW_START} AND {WINDOW_END})"
+
+NOTES_CHANGED_IN_WINDOW_SQL = f"""
+SELECT ClientDocGUID, count(*) AS n_changes, count(DISTINCT UserGUID) AS n_users,
+  min(HistoryDtm) AS first_change, max(HistoryDtm) AS last_change
+FROM {WINDOW_HISTORY} h GROUP BY ClientDocGUID
+"""
+
+NOTE_TYPE_RESOLUTION_SQL = """
+SELECT d.GUID AS DocumentGUID, t.GUID AS Document_Name_GUID,
+  coalesce(c.SubCategoryName, c.MasterCategoryName, d.DocumentName) AS Note_Type
+FROM client_document d JOIN care_document_type t ON t.GUID = d.PatCareDocGUID
+LEFT JOIN review_category c ON c.GUID = t.DocReviewCategoryGUID AND c.Active = 1
+"""
+
+RESIDENT_AUTHORED_NOTES_SQL = f"""
+SELECT GUID AS DocumentGUID, AuthoredProviderGUID,
+  CASE WHEN AuthoredProviderGUID IN {_roster_guids('resident')} THEN 'Yes' ELSE 'No' END
+    AS Resident_Involvement
+FROM ({ELIGIBLE_RECENT_NOTES_SQL}) e
+"""
+
+QUALIFYING_OBSERVATION = f"""o.OwnerGUID = d.GUID AND o.ClientGUID = d.ClientGUID
+  AND o.ChartGUID = d.ChartGUID AND o.IsCanceled = 0 AND o.RecordedDtm > {LOOKBACK}"""
+
+NOTE_ATTESTATION_FLAGS_SQL = f"""
+SELECT DocumentGUID, CASE WHEN n > 0 THEN 'Yes' ELSE 'No' END AS Attestation_Present,
+  n AS n_attestations
+FROM (SELECT d.GUID AS DocumentGUID,
+        (SELECT count(*) FROM observation_param o WHERE {QUALIFYING_OBSERVATION}
+           AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
+               WHERE starts_with(lower(rtrim(Name)), 'uk attending attest stmt'))) AS n
+      FROM client_document d) x
+"""
+
+SERVICE_VALUE = f"""FROM observation_param o JOIN obs_list_value lv
+  ON lv.ClientGUID = o.ClientGUID AND lv.ParentGUID = o.ObservationDocumentGUID
+  AND lv.Active = 1 AND lv.Value IS NOT NULL
+  WHERE {QUALIFYING_OBSERVATION}
+  AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
+      WHERE lower(rtrim(Name)) = 'md doc document topic 2 rd')"""
+
+NOTE_SERVICE_VALUES_SQL = f"""
+SELECT d.GUID AS DocumentGUID, (SELECT min(lv.Value) {SERVICE_VALUE}) AS Service,
+  (SELECT count(DISTINCT lv.Value) {SERVICE_VALUE}) AS n_values
+FROM client_document d
+"""
+
+YESTERDAY_LAST_STATUS_SQL = f"""
+WITH h AS {WINDOW_HISTORY}
+SELECT DISTINCT h.ClientDocGUID, h.CreatedWhen AS Signed_Date,
+  {STATUS_LABEL.format(c='h.DocumentStatusType')} AS Is_It_Finalized
+FROM h WHERE h.CreatedWhen = (SELECT max(h2.CreatedWhen) FROM h h2
+                              WHERE h2.ClientDocGUID = h.ClientDocGUID)
+"""
+
+LATE_HISTORY_ARRIVALS_SQL = f"""
+SELECT GUID, ClientDocGUID, HistoryDtm, CreatedWhen,
+  date_diff('microsecond', HistoryDtm, CreatedWhen) / 1000000.0 AS lag_seconds
+FROM {WINDOW_HISTORY} h WHERE CreatedWhen > {WINDOW_END}
+"""
+
+LOST_LAST_SECOND_CHANGES_SQL = """
+SELECT CAST(HistoryDtm AS DATE) AS day, count(*) AS n_lost FROM document_history
+WHERE HistoryDtm > CAST(HistoryDtm AS DATE) + INTERVAL 86399 SECOND
+GROUP BY CAST(HistoryDtm AS DATE)
+"""
+
+DUPLICATE_HISTORY_ROWS_SQL = """
+SELECT GUID, count(*) AS n_rows, count(DISTINCT version) AS n_versions,
+  count(DISTINCT version) = 1 AS exact_only
+FROM (SELECT GUID, to_json(struct_pack(ClientGUID, ClientDocGUID, UserGUID, HistoryDtm,
+        CreatedWhen, ArcType, DocumentStatusType)) AS version FROM document_history) x
+GROUP BY GUID HAVING count(*) > 1
+"""
+
+PROVIDER_DAILY_ACTIVITY_SQL = """
+SELECT UserGUID, CAST(HistoryDtm AS DATE) AS day, count(*) AS n_changes,
+  count(DISTINCT ClientDocGUID) AS n_notes, count(DISTINCT ClientGUID) AS n_patients,
+  min(HistoryDtm) AS first_change, max(HistoryDtm) AS last_change
+FROM document_history GROUP BY UserGUID, CAST(HistoryDtm AS DATE)
+"""
+
+NOTE_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM document_history),
+o AS (SELECT lag(DocumentStatusType) OVER w AS from_status, DocumentStatusType AS to_status,
+        row_number() OVER w AS pos
+      FROM d WINDOW w AS (PARTITION BY ClientDocGUID ORDER BY HistoryDtm NULLS FIRST,
+        GUID NULLS FIRST, CreatedWhen NULLS FIRST, DocumentStatusType NULLS FIRST))
+SELECT from_status, to_status, count(*) AS n FROM o WHERE pos > 1 GROUP BY ALL
+"""
+
+EXPIRED_ACCOUNT_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT h.GUID, h.UserGUID, h.ClientDocGUID, h.HistoryDtm,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM user_account u WHERE u.GUID = h.UserGUID) THEN 'no_account'
+         WHEN (SELECT u.Active FROM user_account u WHERE u.GUID = h.UserGUID) = 0 THEN 'inactive'
+         WHEN (SELECT u.ExpiryDtm FROM user_account u WHERE u.GUID = h.UserGUID) <= h.HistoryDtm
+           THEN 'expired' END AS issue
+  FROM {WINDOW_HISTORY} h) x WHERE issue IS NOT NULL
+"""
+
+HISTORY_LOAD_VALIDATION_SQL = """
+SELECT GUID, ClientGUID, ClientDocGUID, UserGUID, HistoryDtm, CreatedWhen, ArcType,
+  DocumentStatusType, reason IS NULL AS accepted, reason FROM (
+  SELECT h.*, CASE
+    WHEN d.GUID IS NULL THEN 'orphan_note'
+    WHEN d.ClientGUID IS DISTINCT FROM h.ClientGUID THEN 'patient_mismatch'
+    WHEN d.ArcType IS DISTINCT FROM h.ArcType THEN 'arc_mismatch'
+    WHEN h.DocumentStatusType IS NULL OR h.DocumentStatusType NOT BETWEEN 0 AND 9 THEN 'status_unknown'
+    WHEN h.CreatedWhen IS NULL THEN 'created_missing' END AS reason
+  FROM document_history h LEFT JOIN client_document d ON d.GUID = h.ClientDocGUID) h
+"""
+
+HISTORY_UPSERT_SQL = """
+SELECT GUID, ClientGUID, ClientDocGUID, UserGUID, HistoryDtm, CreatedWhen, ArcType,
+  DocumentStatusType
+FROM (SELECT *, row_number() OVER (PARTITION BY GUID ORDER BY CreatedWhen DESC NULLS LAST,
+        HistoryDtm DESC NULLS LAST, DocumentStatusType DESC NULLS LAST, UserGUID DESC NULLS LAST,
+        ClientDocGUID DESC NULLS LAST, ClientGUID DESC NULLS LAST, ArcType DESC NULLS LAST) AS rn
+      FROM document_history) x
+WHERE rn = 1
+"""
+
+HISTORY_DAY_PARTITIONING_SQL = """
+SELECT *, CAST(HistoryDtm AS DATE) AS day FROM document_history
+"""
+
+HISTORY_STATUS_STREAM_SQL = """
+SELECT ClientDocGUID, HistoryDtm AS last_change, DocumentStatusType AS status,
+""" + STATUS_LABEL.format(c="DocumentStatusType") + """ AS Is_It_Finalized, n_changes
+FROM (SELECT *, row_number() OVER (PARTITION BY ClientDocGUID ORDER BY HistoryDtm DESC NULLS LAST,
+        CreatedWhen DESC NULLS LAST, GUID DESC NULLS LAST, DocumentStatusType DESC NULLS LAST) AS rn,
+        count(DISTINCT GUID) OVER (PARTITION BY ClientDocGUID) AS n_changes
+      FROM document_history) x
+WHERE rn = 1
+"""
+
+DAILY_ACTIVITY_STREAM_SQL = """
+SELECT CAST(HistoryDtm AS DATE) AS day, count(*) AS n_rows, count(DISTINCT GUID) AS n_changes,
+  count(DISTINCT ClientDocGUID) AS n_notes,
+  count(DISTINCT GUID) FILTER (WHERE CreatedWhen >= CAST(HistoryDtm AS DATE) + INTERVAL 1 DAY)
+    AS n_late
+FROM document_history GROUP BY CAST(HistoryDtm AS DATE)
+"""
+
+NOTE_VISIT_KEY_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT d.GUID AS DocumentGUID, d.ClientVisitGUID,
+    CASE WHEN v.GUID IS NULL THEN 'missing_visit'
+         WHEN v.ClientGUID IS DISTINCT FROM d.ClientGUID THEN 'patient'
+         WHEN v.ChartGUID IS DISTINCT FROM d.ChartGUID THEN 'chart' END AS issue
+  FROM client_document d LEFT JOIN client_visit v ON v.GUID = d.ClientVisitGUID
+  WHERE d.ClientVisitGUID IS NOT NULL) x WHERE issue IS NOT NULL
+"""
+
+ORPHAN_OBSERVATIONS_SQL = """
+SELECT * FROM (
+  SELECT o.ObservationGUID, o.OwnerGUID,
+    CASE WHEN d.GUID IS NULL THEN 'no_note'
+         WHEN d.ClientGUID IS DISTINCT FROM o.ClientGUID THEN 'patient'
+         WHEN d.ChartGUID IS DISTINCT FROM o.ChartGUID THEN 'chart' END AS issue
+  FROM observation_param o LEFT JOIN client_document d ON d.GUID = o.OwnerGUID) x
+WHERE issue IS NOT NULL
+"""
+
+INACTIVE_CATEGORY_FALLBACKS_SQL = """
+SELECT * FROM (
+  SELECT t.GUID AS Document_Name_GUID,
+    CASE WHEN t.DocReviewCategoryGUID IS NULL THEN 'no_category'
+         WHEN NOT EXISTS (SELECT 1 FROM review_category c WHERE c.GUID = t.DocReviewCategoryGUID)
+           THEN 'unknown_category'
+         WHEN NOT EXISTS (SELECT 1 FROM review_category c WHERE c.GUID = t.DocReviewCategoryGUID
+                          AND c.Active = 1) THEN 'inactive' END AS reason
+  FROM care_document_type t) x WHERE reason IS NOT NULL
+"""
+
+NOTES_MISSING_DOCUMENT_TYPE_SQL = f"""
+SELECT d.GUID AS DocumentGUID, d.PatCareDocGUID, d.DocumentName
+FROM client_document d
+WHERE d.AuthoredDtm > {LOOKBACK} AND d.IsCanceled = 0 AND d.EntryType IN (1, 4)
+  AND NOT EXISTS (SELECT 1 FROM care_document_type t WHERE t.GUID = d.PatCareDocGUID)
+  AND EXISTS (SELECT 1 FROM {WINDOW_HISTORY} h WHERE h.ClientDocGUID = d.GUID)
+"""
+
+EXTRACT_CTE = f"WITH x AS ({DAILY_NOTE_EXTRACT_SQL})"
+
+VISITS_READY_FOR_CODING_SQL = f"""
+{EXTRACT_CTE}
+SELECT HQ_Visit_Number, MRN, count(DISTINCT DocumentGUID) AS n_notes,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized IN
+    ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')) AS n_final,
+  count(DISTINCT DocumentGUID) - count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized IN
+    ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')) AS n_open,
+  count(DISTINCT DocumentGUID) = count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized IN
+    ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')) AS ready,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Attestation_Present = 'Yes') AS n_attested
+FROM x GROUP BY HQ_Visit_Number, MRN
+"""
+
+DAILY_STATUS_COUNTS_SQL = f"""
+{EXTRACT_CTE}
+SELECT Division, Is_It_Finalized, count(*) AS n_rows, count(DISTINCT DocumentGUID) AS n_notes
+FROM x GROUP BY Division, Is_It_Finalized
+"""
+
+RESIDENT_NOTES_WITHOUT_ATTESTATION_SQL = f"""
+{EXTRACT_CTE}
+SELECT DISTINCT DocumentGUID, HQ_Visit_Number, Authoring_Provider_ID, Attending_ID, Is_It_Finalized
+FROM x WHERE Resident_Involvement = 'Yes' AND Attestation_Present = 'No'
+  AND Is_It_Finalized IN ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')
+"""
+
+NOTES_WITHOUT_SERVICE_SQL = f"""
+{EXTRACT_CTE}
+SELECT Note_Type, count(DISTINCT DocumentGUID) AS n_notes,
+  count(DISTINCT DocumentGUID) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM x x2 WHERE x2.DocumentGUID = x.DocumentGUID
+      AND x2.Note_Type IS NOT DISTINCT FROM x.Note_Type AND x2.Service IS NOT NULL)) AS n_missing
+FROM x GROUP BY Note_Type
+"""
+
+SERVICE_DIVISION_MATRIX_SQL = f"""
+{EXTRACT_CTE}
+SELECT Service, Division, count(DISTINCT DocumentGUID) AS n_notes FROM x GROUP BY Service, Division
+"""
+
+PATIENT_NOTE_ACTIVITY_SQL = f"""
+{EXTRACT_CTE}
+SELECT MRN, count(DISTINCT DocumentGUID) AS n_notes, count(DISTINCT HQ_Visit_Number) AS n_visits,
+  min(Patient_Name) AS patient_name
+FROM x GROUP BY MRN
+"""
+
+NOTES_WITHOUT_ATTENDING_SIGNER_SQL = f"""
+WITH a AS ({DOCUMENT_ACTIVITY_SQL})
+SELECT DocumentGUID, count(*) AS n_rows, min(Attending_ID) AS Attending_ID
+FROM a GROUP BY DocumentGUID HAVING count(Division) = 0
+"""
+
+ATTENDING_CHANGE = """h.ClientDocGUID = d.GUID AND h.ClientGUID = d.ClientGUID
+  AND h.ArcType = d.ArcType AND h.UserGUID IN {attendings}"""
+
+ATTENDING_COSIGN_LATENCY_SQL = f"""
+SELECT DocumentGUID, AuthoredDtm, first_attending_change,
+  date_diff('microsecond', AuthoredDtm, first_attending_change) / 3600000000.0 AS latency_hours
+FROM (SELECT d.GUID AS DocumentGUID, d.AuthoredDtm,
+        (SELECT min(h.HistoryDtm) FROM document_history h
+         WHERE {ATTENDING_CHANGE.format(attendings=_roster_guids('attending'))}) AS first_attending_change
+      FROM client_document d
+      WHERE d.AuthoredDtm IS NOT NULL AND d.AuthoredProviderGUID IN {_roster_guids('resident')}) x
+WHERE first_attending_change IS NOT NULL
+"""
+
+UNSIGNED_RESIDENT_NOTES_SQL = f"""
+SELECT d.GUID AS DocumentGUID, d.AuthoredProviderGUID, d.AuthoredDtm,
+  CAST(floor(date_diff('microsecond', d.AuthoredDtm, {AS_OF}) / 86400000000.0) AS INTEGER) AS age_days
+FROM ({ELIGIBLE_RECENT_NOTES_SQL}) d
+WHERE d.AuthoredProviderGUID IN {_roster_guids('resident')}
+  AND NOT EXISTS (SELECT 1 FROM document_history h
+                  WHERE {ATTENDING_CHANGE.format(attendings=_roster_guids('attending'))}
+                    AND h.HistoryDtm <= {AS_OF})
+"""
+
+OBSERVATION_COVERAGE_BY_NOTE_TYPE_SQL = f"""
+SELECT r.Note_Type, count(*) AS n_notes,
+  count(*) FILTER (WHERE a.Attestation_Present = 'Yes') AS n_attested,
+  count(s.Service) AS n_service
+FROM ({ELIGIBLE_RECENT_NOTES_SQL}) e
+JOIN ({NOTE_TYPE_RESOLUTION_SQL}) r ON r.DocumentGUID = e.GUID
+LEFT JOIN ({NOTE_ATTESTATION_FLAGS_SQL}) a ON a.DocumentGUID = e.GUID
+LEFT JOIN ({NOTE_SERVICE_VALUES_SQL}) s ON s.DocumentGUID = e.GUID
+GROUP BY r.Note_Type
+"""
+
+NOTE_TYPE_DISTRIBUTION_SQL = f"""
+SELECT r.Note_Type, d.EntryType, count(DISTINCT d.GUID) AS n_notes
+FROM client_document d JOIN ({NOTE_TYPE_RESOLUTION_SQL}) r ON r.DocumentGUID = d.GUID
+WHERE EXISTS (SELECT 1 FROM {WINDOW_HISTORY} h WHERE h.ClientDocGUID = d.GUID)
+GROUP BY r.Note_Type, d.EntryType
+"""
+
+UNMATCHED_HISTORY_ROWS_SQL = f"""
+SELECT reason, count(*) AS n_rows FROM (
+  SELECT CASE
+    WHEN d.GUID IS NULL THEN 'no_note'
+    WHEN d.ClientGUID IS DISTINCT FROM h.ClientGUID OR d.ArcType IS DISTINCT FROM h.ArcType
+      THEN 'key_mismatch'
+    WHEN d.GUID NOT IN (SELECT GUID FROM ({ELIGIBLE_RECENT_NOTES_SQL}) e) THEN 'note_ineligible'
+    WHEN NOT EXISTS (SELECT 1 FROM ({VISIT_NOTE_MATCH_SQL}) m
+                     JOIN ({OPEN_OR_RECENT_VISITS_SQL}) v ON v.GUID = m.VisitGUID
+                     WHERE m.DocumentGUID = d.GUID) THEN 'no_visit'
+    WHEN d.AuthoredProviderGUID NOT IN (SELECT GUID FROM ({PROVIDER_ROSTER_SQL}) r)
+      OR d.AuthoredProviderGUID IS NULL THEN 'author_off_roster'
+    WHEN NOT EXISTS (SELECT 1 FROM care_document_type t WHERE t.GUID = d.PatCareDocGUID)
+      THEN 'no_document_type'
+    ELSE 'used' END AS reason
+  FROM {WINDOW_HISTORY} h LEFT JOIN client_document d ON d.GUID = h.ClientDocGUID) x
+GROUP BY reason
+"""
