@@ -22,8 +22,8 @@ from noteledger.config import DEFAULT_AS_OF, RunDays
 from noteledger.functions.clock import RunClock, clock_for
 from noteledger.operators.reduce import sort_rows
 from noteledger.plans import activity, extract, history, notes, observations, quality, reports, roster, sketches
-from noteledger.plans.extract import EXTRACT_COLUMNS, EXTRACT_ORDER
-from noteledger.sources.sinks import overwrite_day, overwrite_partitions, workspace_dir
+from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
+from noteledger.sources.sinks import checkpoint_stage, overwrite_day, overwrite_partitions, workspace_dir
 from noteledger.sources.tables import Tables
 
 BACKFILL_FIRST_DAY = date(2026, 1, 2)
@@ -64,13 +64,13 @@ def publish_daily_extract(t: Tables, out_dir: str, as_of: datetime | None = None
     ``<out_dir>/run_day=<day>`` (also when the extract is empty).  Rows are
     written in the delivery order (range-partitioned files in sequence)."""
     clock = clock_for(as_of)
-    rows = extract.daily_note_extract(t, clock)
+    rows = extract.daily_note_extract(t, clock, checkpoint_stage(t.spark))
     return overwrite_day(rows, out_dir, "run_day", clock.runs.first_day.isoformat())
 
 
 def read_daily_extract(spark: SparkSession, out_dir: str, day: date) -> DataFrame:
     path = os.path.join(out_dir, f"run_day={day.isoformat()}")
-    return sort_rows(spark.read.schema(extract_schema()).parquet(path), EXTRACT_ORDER)
+    return sort_rows(spark.read.schema(extract_schema()).parquet(path), extract_order())
 
 
 def _done_days(spark: SparkSession, manifest: str) -> set:
@@ -80,7 +80,7 @@ def _done_days(spark: SparkSession, manifest: str) -> set:
         return set()  # nothing finished yet
 
 
-def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int = 31, recompute: bool = False) -> list[date]:
+def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int = 64, recompute: bool = False) -> list[date]:
     """Produce the extract for every day of ``runs``, one partition per day.
 
     Days are computed in chunks of ``chunk_days`` with one plan per chunk.
@@ -94,12 +94,21 @@ def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int
     done = set() if recompute else _done_days(spark, manifest)
     todo = [d for d in runs.days() if d not in done]
     computed: list[date] = []
+    checkpoint = checkpoint_stage(spark)
     for part in runs.subset(todo):
         for start in range(0, len(part.days()), chunk_days):
             days = part.days()[start:start + chunk_days]
             chunk = RunDays(days[0], days[-1], runs.run_time)
-            rows = extract.extract_backfill(t, RunClock(chunk)).checkpoint(eager=True)
-            present = {r["run_day"] for r in rows.select("run_day").distinct().collect()}
+            present: set = set()
+
+            def stage(latest: DataFrame) -> DataFrame:
+                # The extract has rows for a day exactly when its latest-status
+                # rows exist, so the staged rows also tell which days are empty.
+                latest = checkpoint(latest)
+                present.update(r["run_day"] for r in latest.select("run_day").distinct().collect())
+                return latest
+
+            rows = extract.extract_backfill(t, RunClock(chunk), stage)
             if present:
                 overwrite_partitions(rows, out_dir, "run_day")
             empty = rows.limit(0).drop("run_day")
@@ -159,7 +168,9 @@ def latest_note_status(spark, tables_dir):
 
 
 def note_observation_enrichment(spark, tables_dir):
-    return extract.note_observation_enrichment(_tables(spark, tables_dir), clock_for())
+    return extract.note_observation_enrichment(
+        _tables(spark, tables_dir), clock_for(), checkpoint_stage(spark)
+    )
 
 
 def daily_note_extract(spark, tables_dir):
@@ -180,7 +191,7 @@ def extract_backfill_range(spark, tables_dir):
 
 
 def _backfill_rows(t: Tables, first: date, last: date) -> DataFrame:
-    return extract.extract_backfill(t, RunClock(RunDays(first, last)))
+    return extract.extract_backfill(t, RunClock(RunDays(first, last)), checkpoint_stage(t.spark))
 
 
 def division_daily_volume(spark, tables_dir):
@@ -200,7 +211,7 @@ def extract_day_over_day_changes(spark, tables_dir):
 
 
 def _extract(t: Tables) -> DataFrame:
-    return extract.extract_rows(t, clock_for()).select(*EXTRACT_COLUMNS)
+    return extract.extract_rows(t, clock_for(), checkpoint_stage(t.spark)).select(*EXTRACT_COLUMNS)
 
 
 def visits_ready_for_coding(spark, tables_dir):

@@ -8,6 +8,8 @@ coding reviewers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from noteledger.operators.reduce import distinct_rows, sort_rows
 from noteledger.plans.activity import activity_rows, latest_rows
 from noteledger.plans.observations import enrich_with_observations
 
+Stage = Callable[[DataFrame], DataFrame]
+
 EXTRACT_COLUMNS = [
     "DocumentGUID", "HQ_Visit_Number", "MRN", "Patient_Name", "Author_Date", "Signed_Date",
     "Date_Of_Service", "Note_Type", "Document", "Document_Name_GUID", "Authoring_Provider_ID",
@@ -33,42 +37,52 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enriched_rows(t, clock: RunClock) -> DataFrame:
-    """Latest-status rows with attestation and service, keeping ``run_day``."""
+def enriched_rows(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
+    """Latest-status rows with attestation and service, keeping ``run_day``.
+
+    The latest rows feed both the observation lookup (their distinct note
+    keys) and the final join; ``stage`` (for example a reliable checkpoint)
+    materialises them once so the activity plan is not computed twice.
+    """
     latest = latest_rows(activity_rows(t, clock))
+    if stage is not None:
+        latest = stage(latest)
     return enrich_with_observations(latest, t, clock)
 
 
-def note_observation_enrichment(t, clock: RunClock) -> DataFrame:
-    return enriched_rows(t, clock).select(*ENRICHED_COLUMNS)
+def note_observation_enrichment(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
+    return enriched_rows(t, clock, stage).select(*ENRICHED_COLUMNS)
 
 
-def extract_rows(t, clock: RunClock) -> DataFrame:
+def extract_rows(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
     """Distinct extract rows of every run day, with ``run_day``; unordered."""
-    e = enriched_rows(t, clock)
+    e = enriched_rows(t, clock, stage)
     e = e.withColumn("FromDate", clock.window_start(F.col("run_day"))).withColumn(
         "ToDate", clock.window_end(F.col("run_day"))
     )
     return distinct_rows(e.select(*EXTRACT_COLUMNS, "run_day"))
 
 
-EXTRACT_ORDER = [
-    fold_text("Patient_Name"),
-    fold_text("Note_Type"),
-    F.col("Date_Of_Service"),
-    F.col("DocumentGUID"),
-]
+def extract_order() -> list:
+    """Delivery order: folded patient name, folded note type, service date,
+    note key."""
+    return [
+        fold_text("Patient_Name"),
+        fold_text("Note_Type"),
+        F.col("Date_Of_Service"),
+        F.col("DocumentGUID"),
+    ]
 
 
-def daily_note_extract(t, clock: RunClock) -> DataFrame:
+def daily_note_extract(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
     """The extract of one day, ordered by folded patient name, folded note
     type, service date and note key (ascending, nulls first)."""
     if not clock.runs.single:
         raise ValueError("daily_note_extract reports on one day; use extract_backfill")
-    return sort_rows(extract_rows(t, clock).select(*EXTRACT_COLUMNS), EXTRACT_ORDER)
+    return sort_rows(extract_rows(t, clock, stage).select(*EXTRACT_COLUMNS), extract_order())
 
 
-def extract_backfill(t, clock: RunClock) -> DataFrame:
+def extract_backfill(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
     """The extract of every day of the clock's range, with ``run_day``; one plan
     and one scan of each table for the whole range."""
-    return extract_rows(t, clock).select(*EXTRACT_COLUMNS, "run_day")
+    return extract_rows(t, clock, stage).select(*EXTRACT_COLUMNS, "run_day")

@@ -211,7 +211,7 @@ def reduce_to_current(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 64) -> None:
+def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 32) -> None:
     """Merge a batch of change-log rows into the current-history table.
 
     The table is stored as ``bucket=<n>`` folders, n = hash(GUID) mod

@@ -56,3 +56,15 @@ def overwrite_partitions(df: DataFrame, location: str, *columns: str) -> None:
         .partitionBy(*columns)
         .parquet(location)
     )
+
+
+def checkpoint_stage(spark: SparkSession):
+    """A function that materialises a DataFrame with a reliable checkpoint in
+    the shared work folder (cutting its lineage), for intermediates that a
+    plan reads more than once."""
+    workspace_dir(spark, "_staged")
+
+    def stage(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    return stage

@@ -18,6 +18,20 @@ from noteledger.sources.tables import SCHEMAS
 from noteledger.streaming.changelog import batch_writer, current_rows
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on executor disk, checkpointed to
+    shared storage) unless the session chose a provider: the de-duplication
+    state of these jobs grows with the change log and must not live in the
+    JVM heap."""
+    current = spark.conf.get(PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def history_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log as a file stream over ``source_dir`` (Parquet files,
     possibly in partition folders)."""
@@ -60,6 +74,7 @@ def note_status_updates(rows: DataFrame) -> DataFrame:
 
 def start_status_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the current-status job; returns the ``StreamingQuery``."""
+    use_disk_backed_state(spark)
     updates = note_status_updates(history_stream(spark, source_dir, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
@@ -103,6 +118,7 @@ def daily_activity_updates(rows: DataFrame) -> DataFrame:
 
 
 def start_daily_activity_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+    use_disk_backed_state(spark)
     updates = daily_activity_updates(history_stream(spark, source_dir, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
