@@ -98,19 +98,37 @@ def provider_daily_activity(t) -> DataFrame:
 
 def note_status_transitions(t) -> DataFrame:
     """Counts of consecutive (previous status, status) pairs along each note's
-    de-duplicated change history."""
-    h = t.document_history.distinct()
-    w = Window.partitionBy("ClientDocGUID").orderBy(
+    de-duplicated change history, ordered by change time, GUID, written time
+    and status (nulls first).
+
+    A note's history is split into hourly buckets so that one very busy note
+    is spread over many window partitions: pairs inside a bucket come from a
+    window over (note, hour); pairs across buckets come from a small summary
+    holding each bucket's first and last row, ordered per note.
+    """
+    h = t.document_history.distinct().withColumn("_hour", F.date_trunc("hour", "HistoryDtm"))
+    order = [
         F.col("HistoryDtm").asc_nulls_first(),
         F.col("GUID").asc_nulls_first(),
         F.col("CreatedWhen").asc_nulls_first(),
         F.col("DocumentStatusType").asc_nulls_first(),
-    )
-    pairs = h.select(
+    ]
+    w = Window.partitionBy("ClientDocGUID", "_hour").orderBy(*order)
+    inside = h.select(
         F.lag("DocumentStatusType").over(w).alias("from_status"),
         F.col("DocumentStatusType").alias("to_status"),
         F.row_number().over(w).alias("_pos"),
-    ).where(F.col("_pos") > 1)
+    ).where(F.col("_pos") > 1).drop("_pos")
+    # Struct order compares field by field with nulls lowest: the same order.
+    key = F.struct("HistoryDtm", "GUID", "CreatedWhen", "DocumentStatusType")
+    ends = h.groupBy("ClientDocGUID", "_hour").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    wb = Window.partitionBy("ClientDocGUID").orderBy(F.col("_hour").asc_nulls_first())
+    across = ends.select(
+        F.lag("last").over(wb)["DocumentStatusType"].alias("from_status"),
+        F.col("first")["DocumentStatusType"].alias("to_status"),
+        F.row_number().over(wb).alias("_pos"),
+    ).where(F.col("_pos") > 1).drop("_pos")
+    pairs = inside.unionByName(across)
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
 
 
