@@ -344,7 +344,7 @@ def history_upsert(spark, tables_dir):
     t = _tables(spark, tables_dir)
     table = _work(spark, "history_current", tables_dir)
     h = t.document_history
-    month = F.date_trunc("month", F.col("HistoryDtm"))
+    month = F.date_format("HistoryDtm", "yyyy-MM")
     months = sorted(r["m"] for r in h.select(month.alias("m")).distinct().collect() if r["m"] is not None)
     batches = [h.where(month == F.lit(m)) for m in months] + [h.where(F.col("HistoryDtm").isNull())]
     for batch in batches + batches[-2:-1]:

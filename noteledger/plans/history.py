@@ -106,7 +106,7 @@ def note_status_transitions(t) -> DataFrame:
     window over (note, hour); pairs across buckets come from a small summary
     holding each bucket's first and last row, ordered per note.
     """
-    h = t.document_history.distinct().withColumn("_hour", F.date_trunc("hour", "HistoryDtm"))
+    h = t.document_history.distinct().withColumn("_hour", F.date_format("HistoryDtm", "yyyy-MM-dd HH"))
     order = [
         F.col("HistoryDtm").asc_nulls_first(),
         F.col("GUID").asc_nulls_first(),
