@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noteledger.config import SETTINGS, ExtractSettings, RunDays
@@ -50,6 +50,15 @@ class RunClock:
         day_start = F.to_date(history_dtm).cast("timestamp_ntz")
         return bounded & (history_dtm <= day_start + _interval_seconds(86399))
 
+    def restrict_days(self, history: DataFrame) -> DataFrame:
+        """Rows of the run's window; when the change log is laid out in
+        ``day=`` partitions, the day bounds also prune whole folders."""
+        if "day" in history.columns:
+            history = history.where(
+                F.col("day").between(date_lit(self.runs.first_day), date_lit(self.runs.last_day))
+            )
+        return history.where(self.in_window(F.col("HistoryDtm")))
+
     def run_day(self, history_dtm: Column) -> Column:
         """The reported day of an in-window change."""
         if self.runs.single:

@@ -67,7 +67,7 @@ def activity_rows(t, clock: RunClock) -> DataFrame:
     s = clock.settings
     earliest = clock.earliest_lookback()
 
-    h = t.document_history.where(clock.in_window(F.col("HistoryDtm"))).select(
+    h = clock.restrict_days(t.document_history).select(
         F.col("ClientGUID").alias("h_ClientGUID"),
         F.col("ClientDocGUID").alias("h_DocGUID"),
         F.col("UserGUID").alias("h_UserGUID"),

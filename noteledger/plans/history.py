@@ -28,7 +28,7 @@ HISTORY_COLUMNS = [
 
 def window_history(t, clock: RunClock) -> DataFrame:
     """Change-log rows in the clock's window (pushed into the scan)."""
-    return t.document_history.where(clock.in_window(F.col("HistoryDtm")))
+    return clock.restrict_days(t.document_history)
 
 
 def last_second_of_day(c) -> DataFrame:

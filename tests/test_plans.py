@@ -44,3 +44,12 @@ def test_history_window_is_pushed_to_the_scan(t):
 def test_history_report_reads_only_needed_columns(t):
     text = plan_text(history.notes_changed_in_window(t, clock_for()))
     assert "ReadSchema: struct<ClientDocGUID:bigint,UserGUID:bigint,HistoryDtm:timestamp_ntz>" in text
+
+
+def test_day_layout_prunes_folders_and_gives_same_extract(spark, t, tmp_path):
+    out = str(tmp_path / "history_by_day")
+    history.write_history_by_day(t.document_history, out)
+    by_day = t.with_table("document_history", history.read_history_by_day(spark, out))
+    df = activity.document_activity(by_day, clock_for())
+    assert "PartitionFilters: [isnotnull(day" in plan_text(df)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, activity.document_activity(t, clock_for()).collect()))
