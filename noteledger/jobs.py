@@ -183,30 +183,32 @@ def daily_note_extract(spark, tables_dir):
 
 def extract_backfill_range(spark, tables_dir):
     """Publish (resumably) the extract of every day of the default range."""
+    return _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+
+
+def _published_backfill(spark: SparkSession, tables_dir: str, first: date, last: date) -> DataFrame:
+    """The published extract of every day from ``first`` to ``last``: the
+    resumable backfill computes only days not yet published, then the
+    reports read the published partitions (pruned to the range)."""
     t = _tables(spark, tables_dir)
     out = _work(spark, "extract_backfill", tables_dir)
-    runs = RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    runs = RunDays(first, last)
     run_extract_backfill(t, out, runs)
     return read_backfill(spark, out, runs)
 
 
-def _backfill_rows(t: Tables, first: date, last: date) -> DataFrame:
-    return extract.extract_backfill(t, RunClock(RunDays(first, last)), checkpoint_stage(t.spark))
-
-
 def division_daily_volume(spark, tables_dir):
-    t = _tables(spark, tables_dir)
-    return reports.division_daily_volume(_backfill_rows(t, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY))
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    return reports.division_daily_volume(rows)
 
 
 def attending_daily_workload(spark, tables_dir):
-    t = _tables(spark, tables_dir)
-    return reports.attending_daily_workload(_backfill_rows(t, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY))
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    return reports.attending_daily_workload(rows)
 
 
 def extract_day_over_day_changes(spark, tables_dir):
-    t = _tables(spark, tables_dir)
-    rows = _backfill_rows(t, DAY_OVER_DAY - timedelta(days=1), DAY_OVER_DAY)
+    rows = _published_backfill(spark, tables_dir, DAY_OVER_DAY - timedelta(days=1), DAY_OVER_DAY)
     return reports.extract_day_over_day_changes(rows, DAY_OVER_DAY)
 
 
@@ -344,10 +346,10 @@ def history_upsert(spark, tables_dir):
     t = _tables(spark, tables_dir)
     table = _work(spark, "history_current", tables_dir)
     h = t.document_history
-    month = F.date_format("HistoryDtm", "yyyy-MM")
-    months = sorted(r["m"] for r in h.select(month.alias("m")).distinct().collect() if r["m"] is not None)
-    batches = [h.where(month == F.lit(m)) for m in months] + [h.where(F.col("HistoryDtm").isNull())]
-    for batch in batches + batches[-2:-1]:
+    month = F.coalesce(F.date_format("HistoryDtm", "yyyy-MM"), F.lit("unknown"))
+    months = sorted(r["m"] for r in h.select(month.alias("m")).distinct().collect())
+    batches = [h.where(month == F.lit(m)) for m in months]
+    for batch in batches + batches[-1:]:
         history.upsert_history(spark, table, batch)
     return history.read_current_history(spark, table)
 

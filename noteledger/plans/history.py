@@ -248,11 +248,14 @@ def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame, bucket
         return
     try:
         current = spark.read.schema(schema).parquet(table_dir).where(F.col("bucket").isin(touched))
-        rows = current.unionByName(incoming)
     except AnalysisException:
-        rows = incoming  # first load: the table does not exist yet
-    merged = reduce_to_current(rows.drop("bucket")).withColumn("bucket", bucket)
-    merged = merged.checkpoint(eager=True)
+        current = None  # first load: the table does not exist yet
+    if current is None:
+        merged = reduce_to_current(incoming.drop("bucket")).withColumn("bucket", bucket)
+    else:
+        merged = reduce_to_current(current.unionByName(incoming).drop("bucket")).withColumn("bucket", bucket)
+        # The rewrite replaces files this plan reads: materialise it first.
+        merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, table_dir, "bucket")
 
 

@@ -459,3 +459,158 @@ SELECT reason, count(*) AS n_rows FROM (
   FROM {WINDOW_HISTORY} h LEFT JOIN client_document d ON d.GUID = h.ClientDocGUID) x
 GROUP BY reason
 """
+
+
+def roster_sql(as_of: str) -> str:
+    """The roster at run instant ``as_of`` (a SQL timestamp literal)."""
+    return f"""
+SELECT DISTINCT p.GUID, p.DisplayName, i.IDCode, u.OccupationCode,
+  coalesce((SELECT min(g.GroupDescription) FROM group_membership g
+            WHERE g.UserGUID = p.GUID AND g.GroupDescription IS NOT NULL
+              AND lower(rtrim(g.GroupDescription)) <> 'affiliated physicians group'
+              AND (g.ExpiryDtm IS NULL OR g.ExpiryDtm > {as_of})), {SENTINEL}) AS Division
+FROM care_provider p, provider_ident i, user_account u
+WHERE i.ProviderGUID = p.GUID AND u.GUID = p.GUID
+  AND p.Active = 1 AND i.Active = 1 AND u.Active = 1
+  AND lower(rtrim(i.ProviderIDTypeCode)) = 'primary id'
+  AND i.IDCode IS NOT NULL AND NOT starts_with(lower(rtrim(i.IDCode)), 'outref')
+  AND lower(rtrim(u.OccupationCode)) IN ('clinical psychologist', 'physician',
+      'physician assistant', 'licensed clinical social worker', 'nurse practitioner',
+      'attending', 'resident')
+  AND (u.ExpiryDtm IS NULL OR (u.ExpiryDtm > {as_of} - INTERVAL 1 DAY
+       AND u.ExpiryDtm > CAST(CAST({as_of} AS DATE) - INTERVAL 1 DAY AS TIMESTAMP)))
+"""
+
+
+ROSTER_CHANGE_LOG_SQL = f"""
+WITH a AS ({roster_sql("TIMESTAMP '2026-02-01 06:00:00'")}),
+     b AS ({roster_sql(AS_OF)})
+SELECT coalesce(a.GUID, b.GUID) AS GUID, coalesce(a.DisplayName, b.DisplayName) AS DisplayName,
+  coalesce(a.IDCode, b.IDCode) AS IDCode, coalesce(a.OccupationCode, b.OccupationCode) AS OccupationCode,
+  coalesce(a.Division, b.Division) AS Division,
+  a.GUID IS NOT NULL AS in_a, b.GUID IS NOT NULL AS in_b,
+  CASE WHEN a.GUID IS NOT NULL AND b.GUID IS NOT NULL THEN 'kept'
+       WHEN b.GUID IS NOT NULL THEN 'added' ELSE 'removed' END AS change
+FROM a FULL OUTER JOIN b ON a.GUID IS NOT DISTINCT FROM b.GUID
+  AND a.DisplayName IS NOT DISTINCT FROM b.DisplayName AND a.IDCode IS NOT DISTINCT FROM b.IDCode
+  AND a.OccupationCode IS NOT DISTINCT FROM b.OccupationCode
+  AND a.Division IS NOT DISTINCT FROM b.Division
+"""
+
+# The extract of every day of a range: the run parameters of each day come
+# from the ``days`` relation (run at 06:00 on the following day).
+_RANGE_EXTRACT = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS run_day, CAST(d AS TIMESTAMP) AS F,
+    CAST(d AS TIMESTAMP) + INTERVAL 86399 SECOND AS T,
+    CAST(d AS TIMESTAMP) + INTERVAL 30 HOUR AS A,
+    CAST(d AS TIMESTAMP) + INTERVAL 30 HOUR - INTERVAL 365 DAY AS L
+  FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) g(d)),
+cand AS (
+  SELECT p.GUID, p.DisplayName, i.IDCode, u.OccupationCode, u.ExpiryDtm
+  FROM care_provider p, provider_ident i, user_account u
+  WHERE i.ProviderGUID = p.GUID AND u.GUID = p.GUID
+    AND p.Active = 1 AND i.Active = 1 AND u.Active = 1
+    AND lower(rtrim(i.ProviderIDTypeCode)) = 'primary id'
+    AND i.IDCode IS NOT NULL AND NOT starts_with(lower(rtrim(i.IDCode)), 'outref')
+    AND lower(rtrim(u.OccupationCode)) IN ('clinical psychologist', 'physician',
+        'physician assistant', 'licensed clinical social worker', 'nurse practitioner',
+        'attending', 'resident')),
+roster AS (
+  SELECT days.run_day, c.GUID, c.DisplayName, c.IDCode, c.OccupationCode,
+    coalesce((SELECT min(g.GroupDescription) FROM group_membership g
+              WHERE g.UserGUID = c.GUID AND g.GroupDescription IS NOT NULL
+                AND lower(rtrim(g.GroupDescription)) <> 'affiliated physicians group'
+                AND (g.ExpiryDtm IS NULL OR g.ExpiryDtm > days.A)), {sentinel}) AS Division
+  FROM days, cand c
+  WHERE c.ExpiryDtm IS NULL OR (c.ExpiryDtm > days.A - INTERVAL 1 DAY AND c.ExpiryDtm > days.F)),
+act AS (
+  SELECT days.run_day, days.F, days.T, days.L, d.GUID AS DocumentGUID,
+    v.VisitIDCode AS HQ_Visit_Number, v.IDCode AS MRN,
+    v.ClientDisplayName AS Patient_Name, d.AuthoredDtm AS Author_Date, h.CreatedWhen AS Signed_Date,
+    d.ServiceDtmUTC AS Date_Of_Service,
+    coalesce(c.SubCategoryName, c.MasterCategoryName, d.DocumentName) AS Note_Type,
+    d.DocumentName AS Document, t.GUID AS Document_Name_GUID,
+    a.IDCode AS Authoring_Provider_ID, a.DisplayName AS Authoring_Provider,
+    coalesce(s.IDCode, a.IDCode) AS Attending_ID, coalesce(s.DisplayName, a.DisplayName) AS Attending,
+    CASE WHEN lower(rtrim(a.OccupationCode)) = 'resident' THEN 'Yes' ELSE 'No' END AS Resident_Involvement,
+    {label} AS Is_It_Finalized,
+    CASE WHEN s.Division = {sentinel} THEN a.Division ELSE s.Division END AS Division,
+    v.ClientGUID, v.ChartGUID, v.GUID AS clientvisitGUID
+  FROM days
+  JOIN document_history h ON h.HistoryDtm BETWEEN days.F AND days.T
+  JOIN client_document d ON d.GUID = h.ClientDocGUID AND d.ClientGUID = h.ClientGUID
+    AND d.ArcType = h.ArcType AND d.AuthoredDtm > days.L AND d.IsCanceled = 0 AND d.EntryType IN (1, 4)
+  JOIN client_visit v ON v.GUID = d.ClientVisitGUID AND v.ClientGUID = d.ClientGUID
+    AND v.ChartGUID = d.ChartGUID AND d.ArcType = CASE WHEN v.ArcType = 99 THEN 0 ELSE v.ArcType END
+    AND (lower(rtrim(v.VisitStatus)) = 'adm' OR v.DischargeDtm > days.L OR v.CloseDtm > days.L)
+  JOIN care_document_type t ON t.GUID = d.PatCareDocGUID
+  JOIN roster a ON a.run_day = days.run_day AND a.GUID = d.AuthoredProviderGUID
+  LEFT JOIN roster s ON s.run_day = days.run_day AND s.GUID = h.UserGUID
+    AND lower(rtrim(s.OccupationCode)) = 'attending'
+  LEFT JOIN review_category c ON c.GUID = t.DocReviewCategoryGUID AND c.Active = 1),
+latest AS (
+  SELECT act.* FROM act
+  WHERE act.Signed_Date = (SELECT max(a2.Signed_Date) FROM act a2 WHERE a2.run_day = act.run_day
+    AND a2.ClientGUID = act.ClientGUID AND a2.ChartGUID = act.ChartGUID
+    AND a2.clientvisitGUID = act.clientvisitGUID AND a2.DocumentGUID = act.DocumentGUID))
+SELECT DISTINCT DocumentGUID, HQ_Visit_Number, MRN, Patient_Name, Author_Date, Signed_Date,
+  Date_Of_Service, Note_Type, Document, Document_Name_GUID, Authoring_Provider_ID,
+  Authoring_Provider, Attending_ID, Attending, Resident_Involvement, Is_It_Finalized,
+  CASE WHEN EXISTS (
+    SELECT 1 FROM observation_param o
+    WHERE o.ClientGUID = latest.ClientGUID AND o.ChartGUID = latest.ChartGUID
+      AND o.OwnerGUID = latest.DocumentGUID AND o.IsCanceled = 0 AND o.RecordedDtm > latest.L
+      AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
+          WHERE starts_with(lower(rtrim(Name)), 'uk attending attest stmt')))
+  THEN 'Yes' ELSE 'No' END AS Attestation_Present,
+  (SELECT min(lv.Value) FROM observation_param o
+   JOIN obs_list_value lv ON o.ClientGUID = lv.ClientGUID
+     AND o.ObservationDocumentGUID = lv.ParentGUID AND lv.Active = 1
+   WHERE o.ClientGUID = latest.ClientGUID AND o.ChartGUID = latest.ChartGUID
+     AND o.OwnerGUID = latest.DocumentGUID AND o.IsCanceled = 0 AND o.RecordedDtm > latest.L
+     AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
+         WHERE lower(rtrim(Name)) = 'md doc document topic 2 rd')) AS Service,
+  F AS FromDate, T AS ToDate, Division, run_day
+FROM latest
+"""
+
+
+def range_extract_sql(first: str, last: str) -> str:
+    return _RANGE_EXTRACT.format(
+        first=first, last=last, sentinel=SENTINEL, label=STATUS_LABEL.format(c="h.DocumentStatusType")
+    )
+
+
+EXTRACT_BACKFILL_RANGE_SQL = range_extract_sql("2026-01-02", "2026-03-01")
+
+DIVISION_DAILY_VOLUME_SQL = f"""
+WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL})
+SELECT run_day, Division, count(DISTINCT DocumentGUID) AS n_notes,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Resident_Involvement = 'Yes') AS n_resident,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Attestation_Present = 'Yes') AS n_attested,
+  CAST(count(DISTINCT DocumentGUID) FILTER (WHERE Resident_Involvement = 'Yes') AS DOUBLE)
+    / count(DISTINCT DocumentGUID) AS resident_share
+FROM x GROUP BY run_day, Division
+"""
+
+ATTENDING_DAILY_WORKLOAD_SQL = f"""
+WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL})
+SELECT run_day, Attending_ID, Attending, count(DISTINCT DocumentGUID) AS n_notes,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized = 'Final') AS n_final,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Resident_Involvement = 'Yes') AS n_resident
+FROM x GROUP BY run_day, Attending_ID, Attending
+"""
+
+EXTRACT_DAY_OVER_DAY_CHANGES_SQL = f"""
+WITH x AS ({range_extract_sql("2026-02-28", "2026-03-01")}),
+s AS (SELECT DocumentGUID, run_day, string_agg(DISTINCT Is_It_Finalized, '|' ORDER BY Is_It_Finalized) AS labels
+      FROM x GROUP BY DocumentGUID, run_day),
+b AS (SELECT * FROM s WHERE run_day = DATE '2026-02-28'),
+a AS (SELECT * FROM s WHERE run_day = DATE '2026-03-01')
+SELECT coalesce(b.DocumentGUID, a.DocumentGUID) AS DocumentGUID,
+  CASE WHEN b.DocumentGUID IS NULL THEN 'new' WHEN a.DocumentGUID IS NULL THEN 'gone'
+       WHEN b.labels <> a.labels THEN 'changed' ELSE 'same' END AS change,
+  b.labels AS labels_before, a.labels AS labels_after
+FROM b FULL OUTER JOIN a ON a.DocumentGUID = b.DocumentGUID
+"""
