@@ -385,3 +385,12 @@ def notes_missing_document_type(spark, tables_dir):
 def unmatched_history_rows(spark, tables_dir):
     return quality.unmatched_history_rows(_tables(spark, tables_dir), clock_for())
 
+
+
+def resident_cosign_sla(spark, tables_dir):
+    return reports.resident_cosign_sla(_tables(spark, tables_dir), clock_for())
+
+
+def ready_visits_trend(spark, tables_dir):
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    return reports.ready_visits_trend(rows)

@@ -226,3 +226,45 @@ def note_type_distribution(t, clock: RunClock) -> DataFrame:
     d = t.client_document.select(F.col("GUID").alias("DocumentGUID"), "EntryType")
     j = d.join(changed, d["DocumentGUID"] == changed["h_Doc"], "left_semi").join(types, "DocumentGUID")
     return j.groupBy("Note_Type", "EntryType").agg(F.count_distinct("DocumentGUID").alias("n_notes"))
+
+
+def resident_cosign_sla(t, clock: RunClock) -> DataFrame:
+    """Per author division and week of authoring: resident-authored notes and
+    how many a rostered attending first changed within 24, 48 and 72 hours
+    (``n_never``: no attending change at all).  Weeks start on Monday."""
+    from noteledger.plans.roster import user_divisions
+
+    latency = attending_cosign_latency(t, clock).select("DocumentGUID", "latency_hours")
+    residents = rostered_guids(t, clock, clock.settings.resident_occupation)
+    notes = t.client_document.where(F.col("AuthoredDtm").isNotNull()).join(
+        residents, t.client_document["AuthoredProviderGUID"] == residents["GUID"], "left_semi"
+    ).select(F.col("GUID").alias("DocumentGUID"), "AuthoredProviderGUID", "AuthoredDtm")
+    div = user_divisions(t, clock).select(F.col("GUID").alias("_author"), "Division")
+    j = notes.join(latency, "DocumentGUID", "left").join(div, notes["AuthoredProviderGUID"] == div["_author"], "left")
+    # The Monday on or before the authoring date.
+    week = F.next_day(F.date_sub(F.to_date("AuthoredDtm"), 7), "Mon")
+
+    def within(hours: int):
+        return F.count(F.when(F.col("latency_hours") <= hours, 1))
+
+    return j.groupBy("Division", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_notes"),
+        within(24).alias("n_within_24h"),
+        within(48).alias("n_within_48h"),
+        within(72).alias("n_within_72h"),
+        F.count(F.when(F.col("latency_hours").isNull(), 1)).alias("n_never"),
+    )
+
+
+def ready_visits_trend(backfill: DataFrame) -> DataFrame:
+    """Per run day of a backfill: visits in that day's extract, and how many
+    have every note's last status final or complete."""
+    finished = F.col("Is_It_Finalized").isin(list(FINISHED_LABELS))
+    per_visit = backfill.groupBy("run_day", "HQ_Visit_Number", "MRN").agg(
+        F.count_distinct("DocumentGUID").alias("n_notes"),
+        _notes_where(finished).alias("n_final"),
+    )
+    return per_visit.groupBy("run_day").agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        F.count(F.when(F.col("n_notes") == F.col("n_final"), 1)).alias("n_ready"),
+    )

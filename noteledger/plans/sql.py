@@ -614,3 +614,30 @@ SELECT coalesce(b.DocumentGUID, a.DocumentGUID) AS DocumentGUID,
   b.labels AS labels_before, a.labels AS labels_after
 FROM b FULL OUTER JOIN a ON a.DocumentGUID = b.DocumentGUID
 """
+
+RESIDENT_COSIGN_SLA_SQL = f"""
+WITH n AS (
+  SELECT d.GUID, d.AuthoredDtm,
+    (SELECT min(h.HistoryDtm) FROM document_history h
+     WHERE {ATTENDING_CHANGE.format(attendings=_roster_guids('attending'))}) AS first_change,
+    coalesce((SELECT min(g.GroupDescription) FROM group_membership g
+              WHERE g.UserGUID = d.AuthoredProviderGUID AND {DIVISION_GROUP}), {SENTINEL}) AS Division
+  FROM client_document d
+  WHERE d.AuthoredDtm IS NOT NULL AND d.AuthoredProviderGUID IN {_roster_guids('resident')})
+SELECT Division, CAST(date_trunc('week', AuthoredDtm) AS DATE) AS week_start, count(*) AS n_notes,
+  count(*) FILTER (WHERE date_diff('microsecond', AuthoredDtm, first_change) <= 24 * 3600000000.0) AS n_within_24h,
+  count(*) FILTER (WHERE date_diff('microsecond', AuthoredDtm, first_change) <= 48 * 3600000000.0) AS n_within_48h,
+  count(*) FILTER (WHERE date_diff('microsecond', AuthoredDtm, first_change) <= 72 * 3600000000.0) AS n_within_72h,
+  count(*) FILTER (WHERE first_change IS NULL) AS n_never
+FROM n GROUP BY ALL
+"""
+
+READY_VISITS_TREND_SQL = f"""
+WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL}),
+v AS (SELECT run_day, HQ_Visit_Number, MRN, count(DISTINCT DocumentGUID) AS n_notes,
+        count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized IN
+          ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')) AS n_final
+      FROM x GROUP BY run_day, HQ_Visit_Number, MRN)
+SELECT run_day, count(*) AS n_visits, count(*) FILTER (WHERE n_notes = n_final) AS n_ready
+FROM v GROUP BY run_day
+"""
