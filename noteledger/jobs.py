@@ -322,13 +322,12 @@ def expired_account_changes(spark, tables_dir):
 
 
 def history_load_validation(spark, tables_dir):
-    """Validate the change log, write the clean and quarantine tables, and
-    return every row with its verdict."""
+    """Validate the change log, write the clean and quarantine tables in one
+    pass, and return every row with its verdict as written."""
     t = _tables(spark, tables_dir)
     out = _work(spark, "history_load", tables_dir)
-    validated = history.history_load_validation(t).checkpoint(eager=True)
-    history.write_validated_history(validated, os.path.join(out, "clean"), os.path.join(out, "quarantine"))
-    return validated
+    history.write_validated_history(history.history_load_validation(t), out)
+    return history.read_validated_history(spark, out)
 
 
 def history_day_partitioning(spark, tables_dir):

@@ -9,10 +9,12 @@ landing whole in one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType
 
 from noteledger.functions.clock import RunClock, _interval_seconds
 from noteledger.functions.expressions import decode_status, seconds_between
@@ -174,13 +176,30 @@ def history_load_validation(t) -> DataFrame:
     return j.select(*HISTORY_COLUMNS, reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def write_validated_history(validated: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
-    """Accepted rows to the clean table, rejected rows with their reason to
-    the quarantine table; both replace earlier loads."""
-    validated.where("accepted").select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(clean_dir)
-    validated.where(~F.col("accepted")).select(*HISTORY_COLUMNS, "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_dir)
+def write_validated_history(validated: DataFrame, location: str) -> None:
+    """Write the verdicts in one pass: accepted rows form the clean table
+    ``<location>/accepted=true`` and rejected rows, with their reason, the
+    quarantine table ``<location>/accepted=false``.  A reload replaces both."""
+    (
+        validated.select(*HISTORY_COLUMNS, "reason", "accepted")
+        .write.mode("overwrite")
+        .partitionBy("accepted")
+        .parquet(location)
+    )
+
+
+def read_clean_history(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(schema_of("document_history")).parquet(os.path.join(location, "accepted=true"))
+
+
+def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    schema = schema_of("document_history").add("reason", StringType())
+    return spark.read.schema(schema).parquet(os.path.join(location, "accepted=false"))
+
+
+def read_validated_history(spark: SparkSession, location: str) -> DataFrame:
+    schema = schema_of("document_history").add("reason", StringType()).add("accepted", BooleanType())
+    return spark.read.schema(schema).parquet(location).select(*HISTORY_COLUMNS, "accepted", "reason")
 
 
 # --- day-partitioned layout ------------------------------------------------

@@ -72,14 +72,17 @@ def note_status_updates(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_status_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+COMPACT_EVERY = 20
+
+
+def start_status_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the current-status job; returns the ``StreamingQuery``."""
     use_disk_backed_state(spark)
     updates = note_status_updates(history_stream(spark, source_dir, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
+        .foreachBatch(batch_writer(table_dir, ["ClientDocGUID"], STATUS_SCHEMA, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -117,13 +120,13 @@ def daily_activity_updates(rows: DataFrame) -> DataFrame:
     return all_rows.unionByName(distinct_facts).groupBy("day", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
-def start_daily_activity_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+def start_daily_activity_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True, compact_every: int = COMPACT_EVERY):
     use_disk_backed_state(spark)
     updates = daily_activity_updates(history_stream(spark, source_dir, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
+        .foreachBatch(batch_writer(table_dir, ["day", "kind"], DAILY_SCHEMA, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

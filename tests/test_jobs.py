@@ -104,11 +104,12 @@ def test_day_layout_rewrites_only_given_days(spark):
 def test_validation_splits_clean_and_quarantine(spark):
     t = Tables(spark, data_dir("odd"))
     out = fresh_dir()
-    v = history.history_load_validation(t)
-    history.write_validated_history(v, os.path.join(out, "clean"), os.path.join(out, "quarantine"))
-    clean = spark.read.parquet(os.path.join(out, "clean"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    history.write_validated_history(history.history_load_validation(t), out)
+    clean = history.read_clean_history(spark, out)
+    quarantine = history.read_quarantine(spark, out)
     assert clean.count() + quarantine.count() == t.document_history.count()
     assert quarantine.where(F.col("reason").isNull()).count() == 0
     assert set(r[0] for r in quarantine.select("reason").distinct().collect()) <= {
         "orphan_note", "patient_mismatch", "arc_mismatch", "status_unknown", "created_missing"}
+    assert row_bag(clean.collect()) == row_bag(
+        history.history_load_validation(t).where("accepted").select(*history.HISTORY_COLUMNS).collect())

@@ -31,10 +31,11 @@ def test_status_stream_with_restart_and_repeats(spark):
     landing, table, ckpt = (os.path.join(base, p) for p in ("landing", "table", "ckpt"))
     late, early = h.where(F.col("HistoryDtm") >= "2026-02-01"), h.where(F.col("HistoryDtm") < "2026-02-01")
     land(late, landing, 3)  # later changes arrive first
-    status.start_status_stream(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    status.start_status_stream(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=2).awaitTermination()
     land(early, landing, 3)
     land(late.limit(50), landing, 1)  # a repeated delivery
-    status.start_status_stream(spark, landing, table, ckpt, max_files_per_trigger=2).awaitTermination()
+    status.start_status_stream(spark, landing, table, ckpt, max_files_per_trigger=2, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(table, "_snapshots"))
     got = status.current_note_status(spark, table).select(
         "ClientDocGUID", "last_change", "status", "n_changes").collect()
     assert row_bag(got) == row_bag(expected_status(h).collect())
