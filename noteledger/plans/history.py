@@ -14,7 +14,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType
+from pyspark.sql.types import BooleanType, DateType, StringType
 
 from noteledger.functions.clock import RunClock, _interval_seconds
 from noteledger.functions.expressions import decode_status, seconds_between
@@ -248,36 +248,55 @@ def reduce_to_current(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 32) -> None:
+def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     """Merge a batch of change-log rows into the current-history table.
 
-    The table is stored as ``bucket=<n>`` folders, n = hash(GUID) mod
-    ``buckets``.  Only buckets the batch touches are read, merged with the
-    batch and rewritten (dynamic partition overwrite); the merged rows are
-    checkpointed first so the rewrite never reads the files it replaces.  The
-    merge keeps the preferred version per GUID under a total order, so the
-    result does not depend on batch order or split, and merging a batch again
-    changes nothing.
+    The table is laid out by change day (``day=`` folders, as the daily runs
+    read it).  A batch rewrites only the days it touches: the days of its own
+    rows and the days where its GUIDs currently live (found from the GUID
+    column alone), so a re-send that moves a change to another day is still
+    merged.  The merged rows are checkpointed before the dynamic partition
+    overwrite, so the rewrite never reads the files it replaces; a touched
+    day left without rows is replaced by an empty folder.  The merge keeps
+    the preferred version per GUID under a total order, so the result does
+    not depend on batch order or split, and merging a batch again changes
+    nothing.
     """
-    bucket = F.pmod(F.xxhash64("GUID"), F.lit(buckets)).cast("int")
-    incoming = batch.select(*HISTORY_COLUMNS).withColumn("bucket", bucket)
-    schema = schema_of("document_history").add("bucket", IntegerType())
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
+    day = F.to_date("HistoryDtm")
+    incoming = batch.select(*HISTORY_COLUMNS)
+    schema = schema_of("document_history").add("day", DateType())
     try:
-        current = spark.read.schema(schema).parquet(table_dir).where(F.col("bucket").isin(touched))
+        table = spark.read.schema(schema).parquet(table_dir)
     except AnalysisException:
-        current = None  # first load: the table does not exist yet
-    if current is None:
-        merged = reduce_to_current(incoming.drop("bucket")).withColumn("bucket", bucket)
+        table = None  # first load: the table does not exist yet
+    days = incoming.select(day.alias("day"))
+    if table is not None:
+        moved = table.select("GUID", "day").join(incoming.select("GUID"), "GUID", "left_semi")
+        days = days.unionByName(moved.select("day"))
+    touched = [r["day"] for r in days.distinct().collect()]
+    if not touched:
+        return
+    if table is None:
+        merged = reduce_to_current(incoming)
     else:
-        merged = reduce_to_current(current.unionByName(incoming).drop("bucket")).withColumn("bucket", bucket)
-        # The rewrite replaces files this plan reads: materialise it first.
+        known = [d for d in touched if d is not None]
+        in_touched = F.col("day").isin(known) | (F.col("day").isNull() if None in touched else F.lit(False))
+        current = table.where(in_touched).select(*HISTORY_COLUMNS)
+        merged = reduce_to_current(current.unionByName(incoming))
+    merged = merged.withColumn("day", day)
+    if table is not None:
         merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged, table_dir, "bucket")
+        present = {r["day"] for r in merged.select("day").distinct().collect()}
+    else:
+        present = set(touched)
+    overwrite_partitions(merged, table_dir, "day")
+    for d in touched:
+        if d not in present and d is not None:
+            merged.limit(0).drop("day").write.mode("overwrite").parquet(
+                os.path.join(table_dir, f"day={d.isoformat()}")
+            )
 
 
 def read_current_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = schema_of("document_history").add("bucket", IntegerType())
+    schema = schema_of("document_history").add("day", DateType())
     return spark.read.schema(schema).parquet(table_dir).select(*HISTORY_COLUMNS)

@@ -79,14 +79,33 @@ def test_upsert_is_order_and_split_independent_and_idempotent(spark):
     parts = [h.where(F.pmod(F.col("GUID") + F.col("ClientDocGUID"), F.lit(3)) == i) for i in range(3)]
     forward, backward = fresh_dir(), fresh_dir()
     for p in parts:
-        history.upsert_history(spark, forward, p, buckets=8)
+        history.upsert_history(spark, forward, p)
     for p in reversed(parts):
-        history.upsert_history(spark, backward, p, buckets=8)
-    history.upsert_history(spark, backward, parts[1], buckets=8)
+        history.upsert_history(spark, backward, p)
+    history.upsert_history(spark, backward, parts[1])
     assert row_bag(history.read_current_history(spark, forward).collect()) == expected
     assert row_bag(history.read_current_history(spark, backward).collect()) == expected
 
 
+def test_upsert_moves_a_resent_change_to_its_new_day(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    out = fresh_dir()
+    h = t.document_history.where(F.to_date("HistoryDtm") == F.lit("2026-02-01").cast("date"))
+    history.upsert_history(spark, out, h)
+    one = h.orderBy("GUID").limit(1)
+    resent = one.select(
+        "GUID", "ClientGUID", "ClientDocGUID", "UserGUID",
+        (F.col("HistoryDtm") + F.expr("INTERVAL 3 DAYS")).alias("HistoryDtm"),
+        F.lit("2027-01-01 00:00:00").cast("timestamp_ntz").alias("CreatedWhen"),
+        "ArcType", "DocumentStatusType")
+    history.upsert_history(spark, out, resent)
+    merged = history.read_current_history(spark, out)
+    guid = one.first()["GUID"]
+    rows = merged.where(F.col("GUID") == guid).collect()
+    assert len(rows) == 1 and rows[0]["CreatedWhen"].year == 2027
+    assert merged.count() == h.select("GUID").distinct().count()
+
+
 def test_day_layout_rewrites_only_given_days(spark):
     t = Tables(spark, data_dir("sf0.01"))
     out = fresh_dir()
