@@ -393,3 +393,8 @@ def resident_cosign_sla(spark, tables_dir):
 def ready_visits_trend(spark, tables_dir):
     rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return reports.ready_visits_trend(rows)
+
+
+def attending_signer_fallback_trend(spark, tables_dir):
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    return reports.attending_signer_fallback_trend(rows)

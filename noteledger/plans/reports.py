@@ -268,3 +268,16 @@ def ready_visits_trend(backfill: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_visits"),
         F.count(F.when(F.col("n_notes") == F.col("n_final"), 1)).alias("n_ready"),
     )
+
+
+def attending_signer_fallback_trend(backfill: DataFrame) -> DataFrame:
+    """Per run day and note type: extract rows whose attending fell back to
+    the author (no rostered attending signed, so the division is null), and
+    the distinct notes among them, next to the day's totals."""
+    fallback = F.col("Division").isNull()
+    return backfill.groupBy("run_day", "Note_Type").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(fallback, 1)).alias("n_fallback_rows"),
+        F.count_distinct("DocumentGUID").alias("n_notes"),
+        _notes_where(fallback).alias("n_fallback_notes"),
+    )

@@ -641,3 +641,11 @@ v AS (SELECT run_day, HQ_Visit_Number, MRN, count(DISTINCT DocumentGUID) AS n_no
 SELECT run_day, count(*) AS n_visits, count(*) FILTER (WHERE n_notes = n_final) AS n_ready
 FROM v GROUP BY run_day
 """
+
+ATTENDING_SIGNER_FALLBACK_TREND_SQL = f"""
+WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL})
+SELECT run_day, Note_Type, count(*) AS n_rows, count(*) FILTER (WHERE Division IS NULL) AS n_fallback_rows,
+  count(DISTINCT DocumentGUID) AS n_notes,
+  count(DISTINCT DocumentGUID) FILTER (WHERE Division IS NULL) AS n_fallback_notes
+FROM x GROUP BY run_day, Note_Type
+"""
