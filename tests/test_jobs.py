@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date
+from datetime import date, timedelta
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ def fresh_dir() -> str:
     return os.path.join(tempfile.mkdtemp(prefix="noteledger-job-"), "out")
 
 
-def test_range_plan_equals_each_daily_run(spark):
-    t = Tables(spark, data_dir("sf0.01"))
-    days = RunDays(date(2026, 2, 26), date(2026, 3, 1))
+@pytest.mark.parametrize("folder,first", [("sf0.01", date(2026, 2, 26)), ("odd", date(2026, 1, 30))])
+def test_range_plan_equals_each_daily_run(spark, folder, first):
+    t = Tables(spark, data_dir(folder))
+    days = RunDays(first, first + timedelta(days=3))
     together = extract.extract_backfill(t, RunClock(days)).collect()
     one_by_one = []
     for d in days.days():
