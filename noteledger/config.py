@@ -93,10 +93,15 @@ class RunDays:
     first_day: date
     last_day: date
     run_time: time = time(6, 0, 0)
+    # Days between the normal run (the morning after) and this run: a rerun of
+    # an old day sees later account expiries, memberships and lookback cutoffs.
+    rerun_delay_days: int = 0
 
     def __post_init__(self):
         if self.last_day < self.first_day:
             raise ValueError("last_day precedes first_day")
+        if self.rerun_delay_days < 0:
+            raise ValueError("rerun_delay_days must not be negative")
 
     @classmethod
     def for_as_of(cls, as_of: datetime | None = None) -> "RunDays":
@@ -113,7 +118,7 @@ class RunDays:
         return [self.first_day + timedelta(days=i) for i in range(n)]
 
     def as_of_for(self, day: date) -> datetime:
-        return datetime.combine(day + timedelta(days=1), self.run_time)
+        return datetime.combine(day + timedelta(days=1 + self.rerun_delay_days), self.run_time)
 
     @property
     def as_of(self) -> datetime:
@@ -139,7 +144,7 @@ class RunDays:
         out: list[RunDays] = []
         for d in sorted(set(days)):
             if out and out[-1].last_day + timedelta(days=1) == d:
-                out[-1] = RunDays(out[-1].first_day, d, self.run_time)
+                out[-1] = RunDays(out[-1].first_day, d, self.run_time, self.rerun_delay_days)
             else:
-                out.append(RunDays(d, d, self.run_time))
+                out.append(RunDays(d, d, self.run_time, self.rerun_delay_days))
         return out

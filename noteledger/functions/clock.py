@@ -80,7 +80,7 @@ class RunClock:
         if self.runs.single:
             return ts_lit(self.runs.as_of)
         t = self.runs.run_time
-        offset = 86400 + t.hour * 3600 + t.minute * 60 + t.second
+        offset = 86400 * (1 + self.runs.rerun_delay_days) + t.hour * 3600 + t.minute * 60 + t.second
         start = self.window_start(run_day) + _interval_seconds(offset)
         if t.microsecond:
             start = start + F.make_interval(

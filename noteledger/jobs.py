@@ -31,6 +31,8 @@ BACKFILL_LAST_DAY = date(2026, 3, 1)
 ROSTER_AS_OF_A = datetime(2026, 2, 1, 6, 0, 0)
 ROSTER_AS_OF_B = DEFAULT_AS_OF
 DAY_OVER_DAY = date(2026, 3, 1)
+RERUN_DAY = date(2026, 2, 22)
+RERUN_DELAY_DAYS = 7
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -398,3 +400,15 @@ def ready_visits_trend(spark, tables_dir):
 def attending_signer_fallback_trend(spark, tables_dir):
     rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return reports.attending_signer_fallback_trend(rows)
+
+
+def extract_rerun_drift(spark, tables_dir):
+    """The extract of one day as first run and as re-run a week later."""
+    t = _tables(spark, tables_dir)
+    stage = checkpoint_stage(spark)
+    first = extract.extract_rows(t, RunClock(RunDays(RERUN_DAY, RERUN_DAY)), stage)
+    again = extract.extract_rows(
+        t, RunClock(RunDays(RERUN_DAY, RERUN_DAY, rerun_delay_days=RERUN_DELAY_DAYS)), stage
+    )
+    cols = [c for c in EXTRACT_COLUMNS if c not in ("FromDate", "ToDate")]
+    return reports.extract_rerun_drift(first.select(*cols), again.select(*cols))

@@ -281,3 +281,29 @@ def attending_signer_fallback_trend(backfill: DataFrame) -> DataFrame:
         F.count_distinct("DocumentGUID").alias("n_notes"),
         _notes_where(fallback).alias("n_fallback_notes"),
     )
+
+
+def extract_rerun_drift(original: DataFrame, rerun: DataFrame) -> DataFrame:
+    """Notes whose extract rows differ between two runs for the same day:
+    rows only in the original run and rows only in the rerun (multiset
+    differences of whole rows), per note."""
+    only_original = original.exceptAll(rerun).groupBy("DocumentGUID").agg(
+        F.count(F.lit(1)).alias("n_only_original")
+    )
+    only_rerun = rerun.exceptAll(original).groupBy("DocumentGUID").agg(
+        F.count(F.lit(1)).alias("n_only_rerun")
+    )
+    in_original = original.select("DocumentGUID").distinct().withColumn("in_original", F.lit(True))
+    in_rerun = rerun.select("DocumentGUID").distinct().withColumn("in_rerun", F.lit(True))
+    diff = only_original.join(only_rerun, "DocumentGUID", "full")
+    return (
+        diff.join(in_original, "DocumentGUID", "left")
+        .join(in_rerun, "DocumentGUID", "left")
+        .select(
+            "DocumentGUID",
+            F.coalesce("in_original", F.lit(False)).alias("in_original"),
+            F.coalesce("in_rerun", F.lit(False)).alias("in_rerun"),
+            F.coalesce("n_only_original", F.lit(0)).cast("bigint").alias("n_only_original"),
+            F.coalesce("n_only_rerun", F.lit(0)).cast("bigint").alias("n_only_rerun"),
+        )
+    )

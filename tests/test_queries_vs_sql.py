@@ -22,7 +22,7 @@ patient_note_activity notes_without_attending_signer attending_cosign_latency
 unsigned_resident_notes observation_coverage_by_note_type note_type_distribution
 unmatched_history_rows roster_change_log extract_backfill_range division_daily_volume
 attending_daily_workload extract_day_over_day_changes resident_cosign_sla ready_visits_trend
-attending_signer_fallback_trend""".split()
+attending_signer_fallback_trend extract_rerun_drift""".split()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
