@@ -17,11 +17,11 @@ from noteledger.config import SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.expressions import date_lit, ts_lit
 
 
-def _interval_seconds(seconds: int) -> Column:
+def interval_seconds(seconds: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
 
 
-def _interval_days(days: int) -> Column:
+def interval_days(days: int) -> Column:
     return F.make_dt_interval(F.lit(days))
 
 
@@ -48,7 +48,7 @@ class RunClock:
         if self.runs.single:
             return bounded
         day_start = F.to_date(history_dtm).cast("timestamp_ntz")
-        return bounded & (history_dtm <= day_start + _interval_seconds(86399))
+        return bounded & (history_dtm <= day_start + interval_seconds(86399))
 
     def restrict_days(self, history: DataFrame) -> DataFrame:
         """Rows of the run's window; when the change log is laid out in
@@ -59,6 +59,13 @@ class RunClock:
             )
         return history.where(self.in_window(F.col("HistoryDtm")))
 
+    def single_day(self) -> Column:
+        """The reported day of a one-day clock (a literal); reports that
+        describe one run instant reject a range clock."""
+        if not self.runs.single:
+            raise ValueError("this report runs for one day; got a range of days")
+        return date_lit(self.runs.first_day)
+
     def run_day(self, history_dtm: Column) -> Column:
         """The reported day of an in-window change."""
         if self.runs.single:
@@ -74,14 +81,14 @@ class RunClock:
     def window_end(self, run_day: Column) -> Column:
         if self.runs.single:
             return ts_lit(self.runs.window_end)
-        return self.window_start(run_day) + _interval_seconds(86399)
+        return self.window_start(run_day) + interval_seconds(86399)
 
     def as_of(self, run_day: Column) -> Column:
         if self.runs.single:
             return ts_lit(self.runs.as_of)
         t = self.runs.run_time
         offset = 86400 * (1 + self.runs.rerun_delay_days) + t.hour * 3600 + t.minute * 60 + t.second
-        start = self.window_start(run_day) + _interval_seconds(offset)
+        start = self.window_start(run_day) + interval_seconds(offset)
         if t.microsecond:
             start = start + F.make_interval(
                 F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0),
@@ -92,7 +99,7 @@ class RunClock:
     def lookback(self, run_day: Column) -> Column:
         if self.runs.single:
             return ts_lit(self.runs.as_of - timedelta(days=self.settings.lookback_days))
-        return self.as_of(run_day) - _interval_days(self.settings.lookback_days)
+        return self.as_of(run_day) - interval_days(self.settings.lookback_days)
 
     def earliest_lookback(self) -> Column:
         """The smallest lookback cutoff of the run: a safe pre-filter bound."""
@@ -101,7 +108,7 @@ class RunClock:
     def account_valid(self, expiry: Column, run_day: Column) -> Column:
         """Account not expired: expiry null, or after both ``as_of`` minus the
         grace period and the window start."""
-        grace = _interval_days(self.settings.account_grace_days)
+        grace = interval_days(self.settings.account_grace_days)
         return expiry.isNull() | (
             (expiry > self.as_of(run_day) - grace) & (expiry > self.window_start(run_day))
         )

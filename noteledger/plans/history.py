@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType
 
-from noteledger.functions.clock import RunClock, _interval_seconds
+from noteledger.functions.clock import RunClock, interval_seconds
 from noteledger.functions.expressions import decode_status, seconds_between
 from noteledger.operators.reduce import latest_per_key
 from noteledger.sources.sinks import overwrite_partitions
@@ -35,7 +35,7 @@ def window_history(t, clock: RunClock) -> DataFrame:
 
 def last_second_of_day(c) -> DataFrame:
     """True for a time strictly after 23:59:59 of its own day."""
-    return c > F.to_date(c).cast("timestamp_ntz") + _interval_seconds(86399)
+    return c > F.to_date(c).cast("timestamp_ntz") + interval_seconds(86399)
 
 
 def yesterday_last_status(t, clock: RunClock) -> DataFrame:
@@ -62,7 +62,7 @@ def notes_changed_in_window(t, clock: RunClock) -> DataFrame:
 
 def late_history_arrivals(t, clock: RunClock) -> DataFrame:
     """Window changes whose row was written after the window closed."""
-    end = clock.window_end(clock.run_day(F.lit(None)))
+    end = clock.window_end(clock.single_day())
     h = window_history(t, clock).where(F.col("CreatedWhen") > end)
     return h.select(
         "GUID", "ClientDocGUID", "HistoryDtm", "CreatedWhen",

@@ -20,7 +20,7 @@ def visit_is_open(settings: ExtractSettings = SETTINGS) -> Column:
 def open_or_recent_visits(t, clock: RunClock) -> DataFrame:
     """Visits that are open, or discharged or closed after the lookback cutoff."""
     s = clock.settings
-    cutoff = clock.lookback(clock.run_day(F.lit(None)))
+    cutoff = clock.lookback(clock.single_day())
     is_open = visit_is_open(s)
     return t.client_visit.where(
         open_or_recent(is_open, ["DischargeDtm", "CloseDtm"], cutoff)
@@ -40,7 +40,7 @@ def note_is_eligible(cutoff: Column, settings: ExtractSettings = SETTINGS) -> Co
 
 
 def eligible_recent_notes(t, clock: RunClock) -> DataFrame:
-    cutoff = clock.lookback(clock.run_day(F.lit(None)))
+    cutoff = clock.lookback(clock.single_day())
     return t.client_document.where(note_is_eligible(cutoff, clock.settings)).select(
         "GUID", "ClientGUID", "ChartGUID", "ClientVisitGUID", "AuthoredProviderGUID",
         "ArcType", "AuthoredDtm",

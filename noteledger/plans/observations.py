@@ -109,7 +109,7 @@ def _all_notes_summary(t, clock: RunClock) -> DataFrame:
     keys = notes.select("ClientGUID", "ChartGUID", "DocumentGUID").distinct()
     summary = observation_summary(
         t, keys, ["ClientGUID", "ChartGUID", "DocumentGUID"],
-        clock.lookback(clock.run_day(F.lit(None))), None, clock.settings,
+        clock.lookback(clock.single_day()), None, clock.settings,
     )
     return notes.join(summary, ["ClientGUID", "ChartGUID", "DocumentGUID"], "left")
 

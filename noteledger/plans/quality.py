@@ -71,7 +71,7 @@ def inactive_category_fallbacks(t) -> DataFrame:
 
 def notes_missing_document_type(t, clock: RunClock) -> DataFrame:
     """Eligible notes changed in the window whose note kind is unknown."""
-    cutoff = clock.lookback(clock.run_day(F.lit(None)))
+    cutoff = clock.lookback(clock.single_day())
     window = clock.in_window(F.col("HistoryDtm"))
     d = t.client_document.where(note_is_eligible(cutoff, clock.settings)).select(
         F.col("GUID").alias("DocumentGUID"), "PatCareDocGUID", "DocumentName"
@@ -86,7 +86,7 @@ def unmatched_history_rows(t, clock: RunClock) -> DataFrame:
     """Window changes counted by the first reason the extract cannot use
     them ('used' when none applies)."""
     s = clock.settings
-    run_day = clock.run_day(F.lit(None))
+    run_day = clock.single_day()
     cutoff = clock.lookback(run_day)
     h = t.document_history.where(clock.in_window(F.col("HistoryDtm"))).select(
         F.col("ClientDocGUID"), F.col("ClientGUID").alias("h_ClientGUID"),

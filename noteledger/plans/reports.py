@@ -182,7 +182,7 @@ def attending_cosign_latency(t, clock: RunClock) -> DataFrame:
 def unsigned_resident_notes(t, clock: RunClock) -> DataFrame:
     """Eligible resident-authored notes no rostered attending has changed up
     to the run instant, with their age in whole days."""
-    as_of = clock.as_of(clock.run_day(F.lit(None)))
+    as_of = clock.as_of(clock.single_day())
     residents = rostered_guids(t, clock, clock.settings.resident_occupation)
     notes = eligible_recent_notes(t, clock)
     notes = notes.join(residents, notes["AuthoredProviderGUID"] == residents["GUID"], "left_semi")

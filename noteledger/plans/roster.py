@@ -122,7 +122,7 @@ def provider_roster(t, clock: RunClock) -> DataFrame:
     """Active billable providers with each primary identifier, occupation and
     one division, at the clock's run instant (single-day clock)."""
     settings = clock.settings
-    run_day = clock.run_day(F.lit(None))
+    run_day = clock.single_day()
     cands = roster_candidates(t, settings).where(
         clock.account_valid(F.col("AccountExpiryDtm"), run_day)
     )
@@ -138,7 +138,7 @@ def user_divisions(t, clock: RunClock) -> DataFrame:
     """One division per user account (every account), with the number of
     distinct current division groups (0 with the sentinel)."""
     settings = clock.settings
-    as_of = clock.as_of(clock.run_day(F.lit(None)))
+    as_of = clock.as_of(clock.single_day())
     div = divisions_at(t, as_of, settings)
     return (
         t.user_account.select("GUID")
