@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -65,12 +64,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source table with its declared column types.
 
-    The Parquet reader is asked for the declared schema, then every column is
-    cast to its declared type, which is a no-op for conforming files.
+    The Parquet reader is given the declared schema, so only declared columns
+    exist in the plan, scans read only the columns a plan uses, and a file
+    whose physical type disagrees with the declaration fails at read time
+    instead of silently changing results.
     """
-    schema = schema_of(name)
-    df = spark.read.schema(schema).parquet(location)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
 class Tables:
