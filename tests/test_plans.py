@@ -53,3 +53,27 @@ def test_day_layout_prunes_folders_and_gives_same_extract(spark, t, tmp_path):
     df = activity.document_activity(by_day, clock_for())
     assert "PartitionFilters: [isnotnull(day" in plan_text(df)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, activity.document_activity(t, clock_for()).collect()))
+
+
+def _physical_lines(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def _trims_before_shuffle(lines: list[str]) -> bool:
+    """A partial window group limit sits just under the exchange that feeds
+    the final one (past its sort), so each map task keeps only the top rows
+    of a key."""
+    for i, line in enumerate(lines):
+        if "WindowGroupLimit" in line and line.rstrip().endswith("Final"):
+            below = lines[i + 1:i + 4]
+            return any("Exchange hashpartitioning" in b for b in below) and any(
+                "WindowGroupLimit" in b and b.rstrip().endswith("Partial") for b in below
+            )
+    return False
+
+
+def test_latest_rows_are_trimmed_before_the_shuffle(t):
+    # A note with a large share of a day's changes must not reach one task
+    # whole: both latest-row reports cut each key to its top rows map-side.
+    assert _trims_before_shuffle(_physical_lines(activity.latest_note_status(t, clock_for())))
+    assert _trims_before_shuffle(_physical_lines(history.yesterday_last_status(t, clock_for())))
