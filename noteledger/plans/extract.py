@@ -41,8 +41,9 @@ def enriched_rows(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
     """Latest-status rows with attestation and service, keeping ``run_day``.
 
     The latest rows feed both the observation lookup (their distinct note
-    keys) and the final join; ``stage`` (for example a reliable checkpoint)
-    materialises them once so the activity plan is not computed twice.
+    keys) and the final join; ``stage`` (for example a table written to the
+    shared work folder) materialises them once so the activity plan is not
+    computed twice.
     """
     latest = latest_rows(activity_rows(t, clock))
     if stage is not None:

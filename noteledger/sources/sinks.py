@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,12 +60,20 @@ def overwrite_partitions(df: DataFrame, location: str, *columns: str) -> None:
 
 
 def checkpoint_stage(spark: SparkSession):
-    """A function that materialises a DataFrame with a reliable checkpoint in
-    the shared work folder (cutting its lineage), for intermediates that a
-    plan reads more than once."""
-    workspace_dir(spark, "_staged")
+    """A function that materialises a DataFrame as Parquet in the shared work
+    folder and reads it back (cutting its lineage), for intermediates that a
+    plan reads more than once.
+
+    A written table, unlike an RDD checkpoint, gives the optimizer its real
+    size: the later joins can broadcast a small stage, and runtime filters are
+    built from the small side rather than by re-scanning the large one.  Each
+    call writes a new folder, so a retried job never reads a half-written one.
+    """
+    base = workspace_dir(spark, "_staged")
 
     def stage(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        path = os.path.join(base, uuid.uuid4().hex)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     return stage

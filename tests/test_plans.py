@@ -10,6 +10,7 @@ import pytest
 
 from noteledger.functions.clock import clock_for
 from noteledger.plans import activity, extract, history
+from noteledger.sources.sinks import checkpoint_stage
 from noteledger.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -77,3 +78,12 @@ def test_latest_rows_are_trimmed_before_the_shuffle(t):
     # whole: both latest-row reports cut each key to its top rows map-side.
     assert _trims_before_shuffle(_physical_lines(activity.latest_note_status(t, clock_for())))
     assert _trims_before_shuffle(_physical_lines(history.yesterday_last_status(t, clock_for())))
+
+
+def test_extract_reads_observations_once(t):
+    # The staged latest rows carry their real size, so the observation table
+    # is scanned once and never re-scanned to build runtime filters.
+    df = extract.daily_note_extract(t, clock_for(), checkpoint_stage(t.spark))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert text.count("observation_param.parquet") == 1
+    assert "bloom_filter_agg(xxhash64(o_" not in text
