@@ -108,7 +108,13 @@ def note_status_transitions(t) -> DataFrame:
     window over (note, hour); pairs across buckets come from a small summary
     holding each bucket's first and last row, ordered per note.
     """
-    h = t.document_history.distinct().withColumn("_hour", F.date_format("HistoryDtm", "yyyy-MM-dd HH"))
+    # One shuffle on (note, hour) serves the de-duplication, the window and the
+    # bucket summary; both branches reuse it.
+    h = (
+        t.document_history.withColumn("_hour", F.date_format("HistoryDtm", "yyyy-MM-dd HH"))
+        .repartition("ClientDocGUID", "_hour")
+        .distinct()
+    )
     order = [
         F.col("HistoryDtm").asc_nulls_first(),
         F.col("GUID").asc_nulls_first(),
