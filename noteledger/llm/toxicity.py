@@ -22,15 +22,27 @@ from pyspark.sql import functions as F
 from noteledger.llm.words import IS_WORD, LOWER, as_bytes, word_hashes, word_spans
 
 RESULT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
+#: Lengths in bytes of the word beginnings that count besides whole words.
+STEMS = (5, 6, 7)
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 
 def sentence_words(text: str | bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of a text, the sentence of each, and its byte positions."""
+    """Hashes of a text's words and of their beginnings, the sentence of each,
+    the text's bytes, and the bytes that end a sentence.
+
+    Beginnings let inflected and compound forms of an offensive word count.
+    """
     data = LOWER[as_bytes(text)]
     starts, ends = word_spans(data, IS_WORD)
     breaks = np.flatnonzero(_ENDS[data])
-    return word_hashes(data, starts, ends), np.searchsorted(breaks, starts), data, breaks
+    sentence = np.searchsorted(breaks, starts)
+    hashes, sentences = [word_hashes(data, starts, ends)], [sentence]
+    for length in STEMS:
+        long = ends - starts > length
+        hashes.append(word_hashes(data, starts[long], starts[long] + length) ^ np.uint64(length))
+        sentences.append(sentence[long])
+    return np.concatenate(hashes), np.concatenate(sentences), data, breaks
 
 
 @dataclass
@@ -66,7 +78,7 @@ class ToxicityModel:
         return float(1 - (1 - self.leak) * np.prod(1 - p)), found
 
 
-def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, vocabulary: int = 2048, least_documents: int = 4, rounds: int = 300, rate: float = 0.1, sparsity: float = 2e-4) -> ToxicityModel:
+def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, vocabulary: int = 2048, least_documents: int = 4, rounds: int = 200, rate: float = 0.05) -> ToxicityModel:
     """Fit on (word hashes, sentence numbers) of each document.
 
     The vocabulary is the words whose presence in a document departs most from
@@ -94,8 +106,11 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, voca
     row, sentence, word = np.concatenate(keys, axis=1)
     bags, bag = np.unique(np.stack([row, sentence]), axis=1, return_inverse=True)
     bag, owner = bag.ravel(), bags[0]
-    # Weights of the words, then the bias and the log-odds of the leak.
-    model = np.concatenate([np.zeros(len(words)), [-3.0, np.log(base / 2 / (1 - base / 2))]])
+    # Weights of the words, then the bias and the log-odds of the leak.  Each word
+    # starts at its own log-odds; else the first words to explain a document
+    # would leave nothing to learn for the others in it.
+    odds = np.log((toxic[kept] + base) / (seen[kept] - toxic[kept] + 1 - base) * (1 - base) / base)
+    model = np.concatenate([odds, [-5.0, np.log(base / 4 / (1 - base / 4))]])
     first, second = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, rounds + 1):
         p = 1 / (1 + np.exp(-np.clip(model[-2] + np.bincount(bag, weights=model[word], minlength=len(owner)), -30, 30)))
@@ -103,10 +118,10 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, voca
         clean = (1 - leak) * np.exp(np.bincount(owner, weights=np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(labels)))
         pull = np.where(labels == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) / len(labels)
         slope = p * pull[owner]
-        gradient = np.concatenate([np.bincount(word, weights=slope[bag], minlength=len(words)) + sparsity * np.sign(model[:-2]), [slope.sum(), leak * pull.sum()]])
+        gradient = np.concatenate([np.bincount(word, weights=slope[bag], minlength=len(words)), [slope.sum(), leak * pull.sum()]])
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient ** 2 - second)
-        model -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+        model -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
     return ToxicityModel(words, model[:-2], float(model[-2]), float(1 / (1 + np.exp(-model[-1]))))
 
 
