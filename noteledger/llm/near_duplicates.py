@@ -34,8 +34,10 @@ COORDINATES = 64
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 1 << 63, COORDINATES, np.uint64) | np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 63, COORDINATES, np.uint64)
-#: Rows that one call of a task compares, at about 300 bytes each.
+#: Rows that one call of a task compares, and the largest part of a group in one
+#: comparison, at about 300 bytes a row.
 _ROWS_PER_BIN = 20_000
+_SKETCHES_PER_PART = 4_000
 _BYTES_PER_BIN = 8_000_000
 
 
@@ -162,7 +164,7 @@ def near_duplicate_classes(documents: DataFrame, stage: Callable[[DataFrame], Da
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"), F.first("length").alias("length"))
     )
     members = _buckets(texts, stage, runs_for(recall, similarity, levels), levels, limit)
-    cells = cut_groups(members.select("group", "id", "size"), limit)
+    cells = cut_groups(members.select("group", "id", "size"), _SKETCHES_PER_PART)
     bins = 1 + members.count() // _ROWS_PER_BIN
     # Four standard errors of the estimate below the threshold.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
