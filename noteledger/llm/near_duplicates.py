@@ -174,7 +174,8 @@ def near_duplicate_classes(documents: DataFrame, stage: Callable[[DataFrame], Da
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = stage(groups.join(sizes, "component").join(texts.select("id", "copies", "length", "digest"), "id").withColumnRenamed("component", "group"))
     bins = 1 + (members.agg(F.sum(F.col("length") * F.ceil(F.col("size") / limit))).first()[0] or 0) // _BYTES_PER_BIN
-    found = members.join(documents.select(F.col("doc_id").alias("id"), "text"), "id").where(F.md5("text") == F.col("digest")).dropDuplicates(["id"])
+    # Large tables always shuffle here; asking for it keeps small ones on the same plan.
+    found = members.hint("merge").join(documents.select(F.col("doc_id").alias("id"), "text"), "id").where(F.md5("text") == F.col("digest")).dropDuplicates(["id"])
     cells = cut_groups(found.select("group", "id", "size", "copies", "text"), limit)
     links = stage(compare_cells(cells, bins, _exact(similarity)))
     classes = connected_components(links, stage)
