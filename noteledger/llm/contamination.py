@@ -167,5 +167,7 @@ def _search(documents: DataFrame, passages: list[tuple[int, str]], share: float)
             rows.append(matches)
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])))
 
-    texts = documents.select("doc_id", search(F.coalesce("text", F.lit("")).cast("binary")).alias("found"))
+    # Else the optimizer would run the search a second time, to skip empty results.
+    once = search.asNondeterministic()
+    texts = documents.select("doc_id", once(F.coalesce("text", F.lit("")).cast("binary")).alias("found"))
     return texts.select("doc_id", F.inline("found"))
