@@ -69,10 +69,12 @@ def date_lit(value: date) -> Column:
 
 
 def seconds_between(later, earlier) -> Column:
-    """``later - earlier`` in seconds as a double (microsecond precision)."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)).cast("double") / F.lit(
-        1_000_000.0
-    )
+    """``later - earlier`` in seconds as a double (microsecond precision).
+
+    The subtraction of zoneless times knows no clock changes, whatever the
+    session's time zone.
+    """
+    return (_col(later) - _col(earlier)).cast("interval second").cast("decimal(18,6)").cast("double")
 
 
 def hours_between(later, earlier) -> Column:

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from noteledger.config import DEFAULT_AS_OF, RunDays
+from noteledger.config import DEFAULT_AS_OF, SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock, clock_for
+from noteledger.functions.expressions import ts_lit
 from noteledger.operators.reduce import sort_rows
 from noteledger.plans import activity, extract, history, notes, observations, quality, reports, roster, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
 from noteledger.sources.sinks import checkpoint_stage, overwrite_day, overwrite_partitions, workspace_dir
-from noteledger.sources.tables import Tables
+from noteledger.sources.tables import SCHEMAS, Tables
 
 BACKFILL_FIRST_DAY = date(2026, 1, 2)
 BACKFILL_LAST_DAY = date(2026, 3, 1)
@@ -42,7 +43,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 def _work(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Work folder of ``job`` for one source folder (stable across runs, so
     reruns exercise the jobs' idempotency)."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return workspace_dir(spark, os.path.join(job, key))
 
 
@@ -75,32 +77,51 @@ def read_daily_extract(spark: SparkSession, out_dir: str, day: date) -> DataFram
     return sort_rows(spark.read.schema(extract_schema()).parquet(path), extract_order())
 
 
-def _done_days(spark: SparkSession, manifest: str) -> set:
+MANIFEST = "run_day date, inputs string, finished timestamp"
+
+
+def _done_days(spark: SparkSession, manifest: str, inputs: str) -> set:
+    """Days whose published rows come from the given inputs."""
     try:
-        return {r["run_day"] for r in spark.read.schema("run_day date").parquet(manifest).collect()}
+        days = spark.read.schema(MANIFEST).parquet(manifest)
+        latest = days.groupBy("run_day").agg(F.max_by("inputs", "finished").alias("inputs"))
+        return {r["run_day"] for r in latest.where(F.col("inputs") == inputs).collect()}
     except AnalysisException:
         return set()  # nothing finished yet
 
 
-def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int = 64, recompute: bool = False) -> list[date]:
+def _inputs(t: Tables, runs: RunDays, settings: ExtractSettings) -> str:
+    """What a published day depends on: the version of the source files (name,
+    size and time of change of each), the run time, its delay and the settings."""
+    files = sorted({f for name in SCHEMAS for f in t[name].inputFiles()})
+    version = (0, None)
+    if files:
+        listed = t.spark.read.format("binaryFile").load(files).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+        version = tuple(listed.agg(F.count("*"), F.sum("h")).first())
+    return hashlib.sha1(repr((version, runs.run_time, runs.rerun_delay_days, settings)).encode()).hexdigest()
+
+
+def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int = 64, recompute: bool = False, settings: ExtractSettings = SETTINGS) -> list[date]:
     """Produce the extract for every day of ``runs``, one partition per day.
 
     Days are computed in chunks of ``chunk_days`` with one plan per chunk.
     After each chunk its days are recorded in ``<out_dir>/_days_done``; a
     rerun after a stop computes only days not recorded (or every day when
-    ``recompute``), and a recomputed day replaces its partition, also when it
+    ``recompute``).  A record also names the inputs, so a day is computed anew
+    once the source tables, the run time or the settings differ.  A recomputed day replaces its partition, also when it
     is now empty.  Returns the days computed.
     """
     spark = t.spark
     manifest = os.path.join(out_dir, "_days_done")
-    done = set() if recompute else _done_days(spark, manifest)
+    inputs = _inputs(t, runs, settings)
+    done = set() if recompute else _done_days(spark, manifest, inputs)
     todo = [d for d in runs.days() if d not in done]
     computed: list[date] = []
     checkpoint = checkpoint_stage(spark)
     for part in runs.subset(todo):
         for start in range(0, len(part.days()), chunk_days):
             days = part.days()[start:start + chunk_days]
-            chunk = RunDays(days[0], days[-1], runs.run_time)
+            chunk = RunDays(days[0], days[-1], runs.run_time, runs.rerun_delay_days)
             present: set = set()
 
             def stage(latest: DataFrame) -> DataFrame:
@@ -110,14 +131,14 @@ def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int
                 present.update(r["run_day"] for r in latest.select("run_day").distinct().collect())
                 return latest
 
-            rows = extract.extract_backfill(t, RunClock(chunk), stage)
+            rows = extract.extract_backfill(t, RunClock(chunk, settings), stage)
             if present:
-                overwrite_partitions(rows, out_dir, "run_day")
+                overwrite_partitions(rows.repartitionByRange("run_day", "DocumentGUID"), out_dir, "run_day")
             empty = rows.limit(0).drop("run_day")
             for d in days:
                 if d not in present:
                     overwrite_day(empty, out_dir, "run_day", d.isoformat())
-            spark.createDataFrame([(d,) for d in days], "run_day date").write.mode("append").parquet(manifest)
+            spark.createDataFrame([(d, inputs) for d in days], "run_day date, inputs string").withColumn("finished", F.current_timestamp()).write.mode("append").parquet(manifest)
             computed.extend(days)
     return computed
 
@@ -152,13 +173,12 @@ def roster_change_log(spark, tables_dir):
     """Roster at two instants, written as dated snapshots, and their changes."""
     t = _tables(spark, tables_dir)
     out = _work(spark, "roster_snapshots", tables_dir)
-    ca, cb = clock_for(ROSTER_AS_OF_A), clock_for(ROSTER_AS_OF_B)
-    for clock in (ca, cb):
-        overwrite_day(
-            roster.provider_roster(t, clock).distinct(), out, "as_of",
-            clock.runs.as_of.strftime("%Y-%m-%dT%H%M%S"),
-        )
-    return roster.roster_change_log(t, ca, cb)
+    snapshots = []
+    for as_of in (ROSTER_AS_OF_A, ROSTER_AS_OF_B):
+        rows = roster.provider_roster(t, clock_for(as_of)).distinct()
+        path = overwrite_day(rows, out, "as_of", as_of.strftime("%Y-%m-%dT%H%M%S"))
+        snapshots.append(spark.read.schema(rows.schema).parquet(path))
+    return roster.roster_change_log(*snapshots)
 
 
 def document_activity(spark, tables_dir):
@@ -336,7 +356,7 @@ def history_day_partitioning(spark, tables_dir):
     """Lay the change log out by change day and return the laid-out table."""
     t = _tables(spark, tables_dir)
     out = _work(spark, "history_by_day", tables_dir)
-    history.write_history_by_day(t.document_history, out)
+    history.write_history_by_day(t.document_history, out, whole=True)
     return history.read_history_by_day(spark, out)
 
 
@@ -347,10 +367,12 @@ def history_upsert(spark, tables_dir):
     t = _tables(spark, tables_dir)
     table = _work(spark, "history_current", tables_dir)
     h = t.document_history
-    month = F.coalesce(F.date_format("HistoryDtm", "yyyy-MM"), F.lit("unknown"))
-    months = sorted(r["m"] for r in h.select(month.alias("m")).distinct().collect())
-    batches = [h.where(month == F.lit(m)) for m in months]
-    for batch in batches + batches[-1:]:
+    month = F.trunc("HistoryDtm", "month")
+    months = sorted(r["m"] for r in h.select(month.alias("m")).where("m is not null").distinct().collect())
+    # Bounds on the column itself reach the scan; a computed month doesn't.
+    batches = [h.where((F.col("HistoryDtm") >= ts_lit(m)) & (F.col("HistoryDtm") < ts_lit((m + timedelta(days=32)).replace(day=1)))) for m in months]
+    batches.append(h.where(F.col("HistoryDtm").isNull()))
+    for batch in batches + batches[-2:]:
         history.upsert_history(spark, table, batch)
     return history.read_current_history(spark, table)
 

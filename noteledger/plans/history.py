@@ -214,16 +214,20 @@ def with_history_day(h: DataFrame) -> DataFrame:
     return h.select(*HISTORY_COLUMNS, F.to_date("HistoryDtm").alias("day"))
 
 
-def write_history_by_day(h: DataFrame, location: str) -> None:
+def write_history_by_day(h: DataFrame, location: str, whole: bool = False) -> None:
     """Lay change-log rows out as ``<location>/day=YYYY-MM-DD``.
 
     Rows are range-partitioned by (day, note) first, so each task writes one
     or two days and every day is split over several tasks however large it
     is; within a day rows are clustered by note, which keeps Parquet
-    statistics selective.  Only the days present in ``h`` are replaced.
+    statistics selective.  Only the days present in ``h`` are replaced, or the
+    ``whole`` table, so that days gone from the source go here too.
     """
     laid_out = with_history_day(h).repartitionByRange("day", "ClientDocGUID")
-    overwrite_partitions(laid_out, location, "day")
+    if whole:
+        laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(location)
+    else:
+        overwrite_partitions(laid_out, location, "day")
 
 
 def read_history_by_day(spark: SparkSession, location: str) -> DataFrame:
@@ -295,7 +299,8 @@ def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame) -> Non
         present = {r["day"] for r in merged.select("day").distinct().collect()}
     else:
         present = set(touched)
-    overwrite_partitions(merged, table_dir, "day")
+    # By day, so that a day is written by few tasks.
+    overwrite_partitions(merged.repartitionByRange("day", "ClientDocGUID"), table_dir, "day")
     for d in touched:
         if d not in present and d is not None:
             merged.limit(0).drop("day").write.mode("overwrite").parquet(

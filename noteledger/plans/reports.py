@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from noteledger.config import FINISHED_LABELS
 from noteledger.functions.clock import RunClock
-from noteledger.functions.expressions import hours_between
+from noteledger.functions.expressions import hours_between, seconds_between
 from noteledger.plans.notes import eligible_recent_notes, note_type_resolution, rostered_guids
 from noteledger.plans.observations import note_attestation_flags, note_service_values
 
@@ -194,7 +194,7 @@ def unsigned_resident_notes(t, clock: RunClock) -> DataFrame:
         F.col("ClientDocGUID").alias("s_Doc")
     )
     unsigned = keyed.join(signed, keyed["n_GUID"] == signed["s_Doc"], "left_anti")
-    age = F.floor(F.timestamp_diff("SECOND", F.col("AuthoredDtm"), as_of) / F.lit(86400)).cast("int")
+    age = F.floor(seconds_between(as_of, "AuthoredDtm") / F.lit(86400)).cast("int")
     return unsigned.select(
         F.col("n_GUID").alias("DocumentGUID"), "AuthoredProviderGUID", "AuthoredDtm",
         age.alias("age_days"),

@@ -66,7 +66,7 @@ def division_timeline(t, settings: ExtractSettings = SETTINGS) -> DataFrame:
     A group counts while its membership has not expired, so the set of a
     user's groups only shrinks at expiry instants.  Rows
     ``(GUID, valid_after, valid_until, Division)`` cover the half-open
-    intervals ``valid_after < as_of <= valid_until`` (nulls are unbounded);
+    intervals ``valid_after <= as_of < valid_until`` (nulls are unbounded);
     Division is null where no group is left.  Lets one plan look up divisions
     for many run days with an equi-join on GUID plus an interval test.
     """
@@ -111,8 +111,8 @@ def attach_division(df: DataFrame, guid_col: str, as_of: Column, timeline: DataF
     )
     cond = (
         (df[guid_col] == tl["_tl_guid"])
-        & (tl["_tl_after"].isNull() | (as_of > tl["_tl_after"]))
-        & (tl["_tl_until"].isNull() | (as_of <= tl["_tl_until"]))
+        & (tl["_tl_after"].isNull() | (as_of >= tl["_tl_after"]))
+        & (tl["_tl_until"].isNull() | (as_of < tl["_tl_until"]))
     )
     out = df.join(tl, cond, "left").drop("_tl_guid", "_tl_after", "_tl_until")
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(settings.no_division)))
@@ -177,15 +177,15 @@ def roster_identifier_conflicts(t, clock: RunClock) -> DataFrame:
     )
 
 
-def roster_change_log(t, clock_a: RunClock, clock_b: RunClock) -> DataFrame:
-    """Distinct roster rows at two run instants, marked added, removed or kept.
+def roster_change_log(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two rosters without repeats, marked added, removed or kept.
 
-    Both rosters come from the same table reads; they are aligned with a full
-    outer join on all five columns with null-safe equality."""
-    a = provider_roster(t, clock_a).distinct().select(
+    They are aligned with a full outer join on all five columns with null-safe
+    equality."""
+    a = before.select(
         *[F.col(c).alias("a_" + c) for c in ROSTER_COLUMNS], F.lit(True).alias("in_a")
     )
-    b = provider_roster(t, clock_b).distinct().select(
+    b = after.select(
         *[F.col(c).alias("b_" + c) for c in ROSTER_COLUMNS], F.lit(True).alias("in_b")
     )
     cond = None

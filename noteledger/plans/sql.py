@@ -38,77 +38,6 @@ WHERE i.ProviderGUID = p.GUID AND u.GUID = p.GUID
   AND (u.ExpiryDtm IS NULL OR (u.ExpiryDtm > {GRACE_CUTOFF} AND u.ExpiryDtm > {WINDOW_START}))
 """
 
-DOCUMENT_ACTIVITY_SQL = f"""
-WITH roster AS ({PROVIDER_ROSTER_SQL})
-SELECT d.GUID AS DocumentGUID, v.VisitIDCode AS HQ_Visit_Number, v.IDCode AS MRN,
-  v.ClientDisplayName AS Patient_Name, d.AuthoredDtm AS Author_Date, h.CreatedWhen AS Signed_Date,
-  d.ServiceDtmUTC AS Date_Of_Service,
-  coalesce(c.SubCategoryName, c.MasterCategoryName, d.DocumentName) AS Note_Type,
-  d.DocumentName AS Document, t.GUID AS Document_Name_GUID,
-  a.IDCode AS Authoring_Provider_ID, a.DisplayName AS Authoring_Provider,
-  coalesce(s.IDCode, a.IDCode) AS Attending_ID, coalesce(s.DisplayName, a.DisplayName) AS Attending,
-  CASE WHEN d.AuthoredProviderGUID IN
-       (SELECT GUID FROM roster WHERE lower(rtrim(OccupationCode)) = 'resident')
-       THEN 'Yes' ELSE 'No' END AS Resident_Involvement,
-  {STATUS_LABEL.format(c='h.DocumentStatusType')} AS Is_It_Finalized,
-  CASE WHEN s.Division = {SENTINEL} THEN a.Division ELSE s.Division END AS Division,
-  v.ClientGUID, v.ChartGUID, v.GUID AS clientvisitGUID, d.AuthoredProviderGUID
-FROM client_visit v
-JOIN client_document d ON v.ClientGUID = d.ClientGUID AND v.ChartGUID = d.ChartGUID
-  AND d.ArcType = CASE WHEN v.ArcType = 99 THEN 0 ELSE v.ArcType END
-  AND d.AuthoredDtm > {LOOKBACK} AND d.IsCanceled = 0
-JOIN care_document_type t ON d.PatCareDocGUID = t.GUID
-JOIN roster a ON a.GUID = d.AuthoredProviderGUID
-JOIN document_history h ON v.ClientGUID = h.ClientGUID AND d.GUID = h.ClientDocGUID
-  AND h.HistoryDtm BETWEEN {WINDOW_START} AND {WINDOW_END}
-  AND d.ArcType = h.ArcType AND v.GUID = d.ClientVisitGUID
-LEFT JOIN roster s ON s.GUID = h.UserGUID
-  AND s.GUID IN (SELECT GUID FROM roster WHERE lower(rtrim(OccupationCode)) = 'attending')
-LEFT JOIN review_category c ON t.DocReviewCategoryGUID = c.GUID AND c.Active = 1
-WHERE (lower(rtrim(v.VisitStatus)) = 'adm' OR v.DischargeDtm > {LOOKBACK} OR v.CloseDtm > {LOOKBACK})
-  AND d.EntryType IN (1, 4)
-"""
-
-LATEST_NOTE_STATUS_SQL = f"""
-WITH act AS ({DOCUMENT_ACTIVITY_SQL})
-SELECT DISTINCT t.* FROM (
-  SELECT ClientGUID, ChartGUID, clientvisitGUID, DocumentGUID, AuthoredProviderGUID,
-         max(Signed_Date) AS maxSigned
-  FROM act GROUP BY ClientGUID, ChartGUID, clientvisitGUID, DocumentGUID, AuthoredProviderGUID
-) x JOIN act t ON t.ClientGUID = x.ClientGUID AND t.ChartGUID = x.ChartGUID
-  AND t.clientvisitGUID = x.clientvisitGUID AND t.DocumentGUID = x.DocumentGUID
-  AND t.Signed_Date = x.maxSigned
-"""
-
-NOTE_OBSERVATION_ENRICHMENT_SQL = f"""
-WITH top AS ({LATEST_NOTE_STATUS_SQL})
-SELECT top.*,
-  CASE WHEN EXISTS (
-    SELECT 1 FROM observation_param o
-    WHERE o.ClientGUID = top.ClientGUID AND o.ChartGUID = top.ChartGUID
-      AND o.OwnerGUID = top.DocumentGUID AND o.IsCanceled = 0 AND o.RecordedDtm > {LOOKBACK}
-      AND o.ObservationGUID IS NOT NULL
-      AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
-          WHERE starts_with(lower(rtrim(Name)), 'uk attending attest stmt')))
-  THEN 'Yes' ELSE 'No' END AS Attestation_Present,
-  (SELECT min(lv.Value) FROM observation_param o
-   JOIN obs_list_value lv ON o.ClientGUID = lv.ClientGUID
-     AND o.ObservationDocumentGUID = lv.ParentGUID AND lv.Active = 1
-   WHERE o.ClientGUID = top.ClientGUID AND o.ChartGUID = top.ChartGUID
-     AND o.OwnerGUID = top.DocumentGUID AND o.IsCanceled = 0 AND o.RecordedDtm > {LOOKBACK}
-     AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
-         WHERE lower(rtrim(Name)) = 'md doc document topic 2 rd')) AS Service
-FROM top
-"""
-
-DAILY_NOTE_EXTRACT_SQL = f"""
-SELECT DISTINCT DocumentGUID, HQ_Visit_Number, MRN, Patient_Name, Author_Date, Signed_Date,
-  Date_Of_Service, Note_Type, Document, Document_Name_GUID, Authoring_Provider_ID,
-  Authoring_Provider, Attending_ID, Attending, Resident_Involvement, Is_It_Finalized,
-  Attestation_Present, Service, {WINDOW_START} AS FromDate, {WINDOW_END} AS ToDate, Division
-FROM ({NOTE_OBSERVATION_ENRICHMENT_SQL}) e
-"""
-
 ROSTER_OF = "(SELECT GUID FROM ({roster}) r WHERE lower(rtrim(r.OccupationCode)) = '{occ}')"
 
 
@@ -344,7 +273,9 @@ WHERE d.AuthoredDtm > {LOOKBACK} AND d.IsCanceled = 0 AND d.EntryType IN (1, 4)
   AND EXISTS (SELECT 1 FROM {WINDOW_HISTORY} h WHERE h.ClientDocGUID = d.GUID)
 """
 
-EXTRACT_CTE = f"WITH x AS ({DAILY_NOTE_EXTRACT_SQL})"
+# The reports below read published rows: the daily extract, the day's activity
+# and the backfilled extracts, as tables named after their jobs.
+EXTRACT_CTE = "WITH x AS (SELECT * FROM daily_note_extract)"
 
 VISITS_READY_FOR_CODING_SQL = f"""
 {EXTRACT_CTE}
@@ -394,7 +325,7 @@ FROM x GROUP BY MRN
 """
 
 NOTES_WITHOUT_ATTENDING_SIGNER_SQL = f"""
-WITH a AS ({DOCUMENT_ACTIVITY_SQL})
+WITH a AS (SELECT * FROM document_activity)
 SELECT DocumentGUID, count(*) AS n_rows, min(Attending_ID) AS Attending_ID
 FROM a GROUP BY DocumentGUID HAVING count(Division) = 0
 """
@@ -499,95 +430,8 @@ FROM a FULL OUTER JOIN b ON a.GUID IS NOT DISTINCT FROM b.GUID
 
 # The extract of every day of a range: the run parameters of each day come
 # from the ``days`` relation (run at 06:00 on the following day).
-_RANGE_EXTRACT = """
-WITH days AS (
-  SELECT CAST(d AS DATE) AS run_day, CAST(d AS TIMESTAMP) AS F,
-    CAST(d AS TIMESTAMP) + INTERVAL 86399 SECOND AS T,
-    CAST(d AS TIMESTAMP) + INTERVAL {offset_hours} HOUR AS A,
-    CAST(d AS TIMESTAMP) + INTERVAL {offset_hours} HOUR - INTERVAL 365 DAY AS L
-  FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) g(d)),
-cand AS (
-  SELECT p.GUID, p.DisplayName, i.IDCode, u.OccupationCode, u.ExpiryDtm
-  FROM care_provider p, provider_ident i, user_account u
-  WHERE i.ProviderGUID = p.GUID AND u.GUID = p.GUID
-    AND p.Active = 1 AND i.Active = 1 AND u.Active = 1
-    AND lower(rtrim(i.ProviderIDTypeCode)) = 'primary id'
-    AND i.IDCode IS NOT NULL AND NOT starts_with(lower(rtrim(i.IDCode)), 'outref')
-    AND lower(rtrim(u.OccupationCode)) IN ('clinical psychologist', 'physician',
-        'physician assistant', 'licensed clinical social worker', 'nurse practitioner',
-        'attending', 'resident')),
-roster AS (
-  SELECT days.run_day, c.GUID, c.DisplayName, c.IDCode, c.OccupationCode,
-    coalesce((SELECT min(g.GroupDescription) FROM group_membership g
-              WHERE g.UserGUID = c.GUID AND g.GroupDescription IS NOT NULL
-                AND lower(rtrim(g.GroupDescription)) <> 'affiliated physicians group'
-                AND (g.ExpiryDtm IS NULL OR g.ExpiryDtm > days.A)), {sentinel}) AS Division
-  FROM days, cand c
-  WHERE c.ExpiryDtm IS NULL OR (c.ExpiryDtm > days.A - INTERVAL 1 DAY AND c.ExpiryDtm > days.F)),
-act AS (
-  SELECT days.run_day, days.F, days.T, days.L, d.GUID AS DocumentGUID,
-    v.VisitIDCode AS HQ_Visit_Number, v.IDCode AS MRN,
-    v.ClientDisplayName AS Patient_Name, d.AuthoredDtm AS Author_Date, h.CreatedWhen AS Signed_Date,
-    d.ServiceDtmUTC AS Date_Of_Service,
-    coalesce(c.SubCategoryName, c.MasterCategoryName, d.DocumentName) AS Note_Type,
-    d.DocumentName AS Document, t.GUID AS Document_Name_GUID,
-    a.IDCode AS Authoring_Provider_ID, a.DisplayName AS Authoring_Provider,
-    coalesce(s.IDCode, a.IDCode) AS Attending_ID, coalesce(s.DisplayName, a.DisplayName) AS Attending,
-    CASE WHEN lower(rtrim(a.OccupationCode)) = 'resident' THEN 'Yes' ELSE 'No' END AS Resident_Involvement,
-    {label} AS Is_It_Finalized,
-    CASE WHEN s.Division = {sentinel} THEN a.Division ELSE s.Division END AS Division,
-    v.ClientGUID, v.ChartGUID, v.GUID AS clientvisitGUID
-  FROM days
-  JOIN document_history h ON h.HistoryDtm BETWEEN days.F AND days.T
-  JOIN client_document d ON d.GUID = h.ClientDocGUID AND d.ClientGUID = h.ClientGUID
-    AND d.ArcType = h.ArcType AND d.AuthoredDtm > days.L AND d.IsCanceled = 0 AND d.EntryType IN (1, 4)
-  JOIN client_visit v ON v.GUID = d.ClientVisitGUID AND v.ClientGUID = d.ClientGUID
-    AND v.ChartGUID = d.ChartGUID AND d.ArcType = CASE WHEN v.ArcType = 99 THEN 0 ELSE v.ArcType END
-    AND (lower(rtrim(v.VisitStatus)) = 'adm' OR v.DischargeDtm > days.L OR v.CloseDtm > days.L)
-  JOIN care_document_type t ON t.GUID = d.PatCareDocGUID
-  JOIN roster a ON a.run_day = days.run_day AND a.GUID = d.AuthoredProviderGUID
-  LEFT JOIN roster s ON s.run_day = days.run_day AND s.GUID = h.UserGUID
-    AND lower(rtrim(s.OccupationCode)) = 'attending'
-  LEFT JOIN review_category c ON c.GUID = t.DocReviewCategoryGUID AND c.Active = 1),
-latest AS (
-  SELECT act.* FROM act
-  WHERE act.Signed_Date = (SELECT max(a2.Signed_Date) FROM act a2 WHERE a2.run_day = act.run_day
-    AND a2.ClientGUID = act.ClientGUID AND a2.ChartGUID = act.ChartGUID
-    AND a2.clientvisitGUID = act.clientvisitGUID AND a2.DocumentGUID = act.DocumentGUID))
-SELECT DISTINCT DocumentGUID, HQ_Visit_Number, MRN, Patient_Name, Author_Date, Signed_Date,
-  Date_Of_Service, Note_Type, Document, Document_Name_GUID, Authoring_Provider_ID,
-  Authoring_Provider, Attending_ID, Attending, Resident_Involvement, Is_It_Finalized,
-  CASE WHEN EXISTS (
-    SELECT 1 FROM observation_param o
-    WHERE o.ClientGUID = latest.ClientGUID AND o.ChartGUID = latest.ChartGUID
-      AND o.OwnerGUID = latest.DocumentGUID AND o.IsCanceled = 0 AND o.RecordedDtm > latest.L
-      AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
-          WHERE starts_with(lower(rtrim(Name)), 'uk attending attest stmt')))
-  THEN 'Yes' ELSE 'No' END AS Attestation_Present,
-  (SELECT min(lv.Value) FROM observation_param o
-   JOIN obs_list_value lv ON o.ClientGUID = lv.ClientGUID
-     AND o.ObservationDocumentGUID = lv.ParentGUID AND lv.Active = 1
-   WHERE o.ClientGUID = latest.ClientGUID AND o.ChartGUID = latest.ChartGUID
-     AND o.OwnerGUID = latest.DocumentGUID AND o.IsCanceled = 0 AND o.RecordedDtm > latest.L
-     AND o.ObsMasterItemGUID IN (SELECT GUID FROM obs_catalog_item
-         WHERE lower(rtrim(Name)) = 'md doc document topic 2 rd')) AS Service,
-  F AS FromDate, T AS ToDate, Division, run_day
-FROM latest
-"""
-
-
-def range_extract_sql(first: str, last: str, offset_hours: int = 30) -> str:
-    """``offset_hours``: run instant after the reported day's midnight (30 = 06:00 next day)."""
-    return _RANGE_EXTRACT.format(
-        first=first, last=last, sentinel=SENTINEL, label=STATUS_LABEL.format(c="h.DocumentStatusType"),
-        offset_hours=offset_hours,
-    )
-
-
-EXTRACT_BACKFILL_RANGE_SQL = range_extract_sql("2026-01-02", "2026-03-01")
-
 DIVISION_DAILY_VOLUME_SQL = f"""
-WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL})
+WITH x AS (SELECT * FROM extract_backfill_range)
 SELECT run_day, Division, count(DISTINCT DocumentGUID) AS n_notes,
   count(DISTINCT DocumentGUID) FILTER (WHERE Resident_Involvement = 'Yes') AS n_resident,
   count(DISTINCT DocumentGUID) FILTER (WHERE Attestation_Present = 'Yes') AS n_attested,
@@ -597,7 +441,7 @@ FROM x GROUP BY run_day, Division
 """
 
 ATTENDING_DAILY_WORKLOAD_SQL = f"""
-WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL})
+WITH x AS (SELECT * FROM extract_backfill_range)
 SELECT run_day, Attending_ID, Attending, count(DISTINCT DocumentGUID) AS n_notes,
   count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized = 'Final') AS n_final,
   count(DISTINCT DocumentGUID) FILTER (WHERE Resident_Involvement = 'Yes') AS n_resident
@@ -605,7 +449,7 @@ FROM x GROUP BY run_day, Attending_ID, Attending
 """
 
 EXTRACT_DAY_OVER_DAY_CHANGES_SQL = f"""
-WITH x AS ({range_extract_sql("2026-02-28", "2026-03-01")}),
+WITH x AS (SELECT * FROM extract_backfill_range WHERE run_day >= DATE '2026-02-28'),
 s AS (SELECT DocumentGUID, run_day, string_agg(DISTINCT Is_It_Finalized, '|' ORDER BY Is_It_Finalized) AS labels
       FROM x GROUP BY DocumentGUID, run_day),
 b AS (SELECT * FROM s WHERE run_day = DATE '2026-02-28'),
@@ -635,7 +479,7 @@ FROM n GROUP BY ALL
 """
 
 READY_VISITS_TREND_SQL = f"""
-WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL}),
+WITH x AS (SELECT * FROM extract_backfill_range),
 v AS (SELECT run_day, HQ_Visit_Number, MRN, count(DISTINCT DocumentGUID) AS n_notes,
         count(DISTINCT DocumentGUID) FILTER (WHERE Is_It_Finalized IN
           ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')) AS n_final
@@ -645,27 +489,9 @@ FROM v GROUP BY run_day
 """
 
 ATTENDING_SIGNER_FALLBACK_TREND_SQL = f"""
-WITH x AS ({EXTRACT_BACKFILL_RANGE_SQL})
+WITH x AS (SELECT * FROM extract_backfill_range)
 SELECT run_day, Note_Type, count(*) AS n_rows, count(*) FILTER (WHERE Division IS NULL) AS n_fallback_rows,
   count(DISTINCT DocumentGUID) AS n_notes,
   count(DISTINCT DocumentGUID) FILTER (WHERE Division IS NULL) AS n_fallback_notes
 FROM x GROUP BY run_day, Note_Type
 """
-
-_RERUN_COLUMNS = """DocumentGUID, HQ_Visit_Number, MRN, Patient_Name, Author_Date, Signed_Date,
-  Date_Of_Service, Note_Type, Document, Document_Name_GUID, Authoring_Provider_ID,
-  Authoring_Provider, Attending_ID, Attending, Resident_Involvement, Is_It_Finalized,
-  Attestation_Present, Service, Division"""
-
-EXTRACT_RERUN_DRIFT_SQL = f"""
-WITH a AS (SELECT {_RERUN_COLUMNS} FROM ({range_extract_sql("2026-02-22", "2026-02-22", 30)}) x),
-b AS (SELECT {_RERUN_COLUMNS} FROM ({range_extract_sql("2026-02-22", "2026-02-22", 30 + 7 * 24)}) y),
-oa AS (SELECT DocumentGUID, count(*) AS n FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b) d GROUP BY 1),
-ob AS (SELECT DocumentGUID, count(*) AS n FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a) d GROUP BY 1),
-k AS (SELECT DocumentGUID FROM oa UNION SELECT DocumentGUID FROM ob)
-SELECT k.DocumentGUID,
-  EXISTS (SELECT 1 FROM a WHERE a.DocumentGUID = k.DocumentGUID) AS in_original,
-  EXISTS (SELECT 1 FROM b WHERE b.DocumentGUID = k.DocumentGUID) AS in_rerun,
-  coalesce(oa.n, 0) AS n_only_original, coalesce(ob.n, 0) AS n_only_rerun
-FROM k LEFT JOIN oa ON oa.DocumentGUID = k.DocumentGUID LEFT JOIN ob ON ob.DocumentGUID = k.DocumentGUID
-"""

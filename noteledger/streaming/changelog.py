@@ -8,9 +8,11 @@ table is the newest row per key: one aggregation with map-side combination.
 
 Compaction bounds what a reader scans: every ``compact_every`` batches the
 current rows are written as a snapshot ``_snapshots/upto=<n>``, and readers
-take the newest snapshot plus the batches after it.  Snapshots and batches are
-never rewritten in place, so a reader always sees a complete state; old
-folders can be expired by retention outside this library.
+take the newest committed snapshot plus the batches after it.  A snapshot
+counts once ``_committed`` names it, which happens after its last file is
+written; a half-written one is ignored and written anew.  A snapshot is built
+from older ones only, and a committed one is never rewritten.  Batches up to a
+committed snapshot can be expired by retention outside this library.
 """
 
 from __future__ import annotations
@@ -23,19 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOTS = "_snapshots"
+COMMITTED = "_committed"
 
 
-def _latest_snapshot(spark: SparkSession, location: str, schema: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, location: str) -> int | None:
     try:
-        snaps = spark.read.schema(f"{schema}, upto bigint").parquet(os.path.join(location, SNAPSHOTS))
+        committed = spark.read.schema("upto bigint").parquet(os.path.join(location, COMMITTED))
     except AnalysisException:
         return None  # never compacted
-    return snaps.select(F.max("upto")).first()[0]
+    return committed.select(F.max("upto")).first()[0]
 
 
 def current_rows(spark: SparkSession, location: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The newest row per key: the latest snapshot merged with later batches."""
-    upto = _latest_snapshot(spark, location, schema)
+    upto = _latest_snapshot(spark, location)
     try:
         changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(location)
     except AnalysisException:
@@ -51,9 +54,14 @@ def current_rows(spark: SparkSession, location: str, keys: Sequence[str], schema
 
 
 def compact(spark: SparkSession, location: str, keys: Sequence[str], schema: str, upto: int) -> None:
-    """Write the current rows as of batch ``upto`` as a snapshot (idempotent)."""
+    """Write the current rows as of batch ``upto`` as a snapshot, then commit it
+    (nothing happens if it, or a newer one, is committed already)."""
+    latest = _latest_snapshot(spark, location)
+    if latest is not None and latest >= upto:
+        return
     cur = current_rows(spark, location, keys, schema)
     cur.write.mode("overwrite").parquet(os.path.join(location, SNAPSHOTS, f"upto={upto}"))
+    spark.range(upto, upto + 1, 1, 1).toDF("upto").write.mode("append").parquet(os.path.join(location, COMMITTED))
 
 
 def batch_writer(location: str, keys: Sequence[str] | None = None, schema: str | None = None, compact_every: int | None = None):

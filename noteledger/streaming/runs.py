@@ -1,11 +1,9 @@
-"""Registered streaming queries.
+"""Run the streaming jobs over the whole change log and return their tables.
 
 A file stream reads a folder of files, while the change log ships as one
-Parquet file.  These entries first lay the change log out as a landing folder
-(one folder per change day, written by the library's day-layout job), then run
-the library's streaming job over it in several micro-batches and return the
-resulting upsert table.  Each call uses fresh folders, so a repeated call
-never sees files it already consumed.
+Parquet file.  So the log is first laid out as a landing folder with a folder
+for each day, then streamed in several micro-batches.  Each call uses fresh
+folders, so it never meets files that were consumed before.
 """
 
 from __future__ import annotations

@@ -35,7 +35,7 @@ def test_division_timeline_agrees_with_divisions_at_an_instant(spark, instant):
 def test_roster_change_log_marks_both_instants(spark):
     t = Tables(spark, data_dir("sf0.01"))
     a, b = clock_for(datetime(2026, 2, 1, 6, 0)), clock_for(datetime(2026, 3, 2, 6, 0))
-    log = roster.roster_change_log(t, a, b)
+    log = roster.roster_change_log(*(roster.provider_roster(t, x).distinct() for x in (a, b)))
     cols = roster.ROSTER_COLUMNS
     in_a = log.where("in_a").select(*cols).collect()
     in_b = log.where("in_b").select(*cols).collect()
