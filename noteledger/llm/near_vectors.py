@@ -69,12 +69,13 @@ def _compare(least: float, blocks: int):
         tile = max(1, 4_000_000 // max(1, len(b)))
         for start in range(0, len(a), tile):
             some = a[start:start + tile]
-            near = x[some] @ x[b].T
+            other = b[start:] if a is b else b
+            near = x[some] @ x[other].T
             near *= -2
             near += norms[some][:, None]
-            near += norms[b][None, :]
+            near += norms[other][None, :]
             i, j = np.nonzero(near <= budget[block] + _SLACK)
-            i, j = some[i], b[j]
+            i, j = some[i], other[j]
             if a is b:
                 i, j = i[i < j], j[i < j]
             inside = [((turned[i, c] - turned[j, c]) ** 2).sum(axis=1) <= budget[k] for k, c in enumerate(cuts[:block + 1])]
@@ -90,12 +91,14 @@ def _compare(least: float, blocks: int):
             n = dimension[start]
             rows = values[ends[start] - n:ends[end - 1]].reshape(-1, n)
             rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-            every = np.arange(end - start)
-            a, b = (every[~side[start:end]], every[side[start:end]]) if cross[start] else (every, every)
+            own, guest = np.flatnonzero(~visitor[start:end]), np.flatnonzero(visitor[start:end])
+            meet = [(own, own), (own, guest)]
+            if cross[start]:
+                far = side[start:end]
+                meet = [(own[~far[own]], np.flatnonzero(far)), (guest[~far[guest]], own[far[own]])]
             groups, links = Groups(end - start), np.zeros(end - start)
-            for i, j in pairs(rows @ _rotation(n).T, int(block[start]), a, b):
-                kept = ~(visitor[start + i] & visitor[start + j])
-                i, j = i[kept], j[kept]
+            turned = rows @ _rotation(n).T
+            for i, j in (found for a, b in meet for found in pairs(turned, int(block[start]), a, b)):
                 kept = np.einsum("ij,ij->i", rows[i], rows[j]) >= least
                 i, j = i[kept], j[kept]
                 groups.link(i, j)
