@@ -88,9 +88,11 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, voca
     if not len(documents) or not labels.any():
         return empty
     present = [np.unique(h) for h, _ in documents]
-    words, index = np.unique(np.concatenate(present), return_inverse=True)
-    seen = np.bincount(index, minlength=len(words))
-    toxic = np.bincount(index, weights=np.repeat(labels, [len(x) for x in present]), minlength=len(words))
+    words, seen = np.unique(np.concatenate(present), return_counts=True)
+    found, counts = np.unique(np.concatenate([h for h, y in zip(present, labels) if y]), return_counts=True)
+    toxic = np.zeros(len(words))
+    toxic[np.searchsorted(words, found)] = counts
+    del present
     base = labels.mean()
     excess = (toxic - seen * base) / np.sqrt(seen * base * (1 - base) + 1)
     kept = np.sort(np.argsort(np.where(seen >= least_documents, -excess, np.inf), kind="stable")[:vocabulary])
