@@ -51,7 +51,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """The training mix: each document as often as the mix takes it, in the
     order of the mix.  ``words`` is what a row adds; the document that the end
     of its source's target cuts through is cut there."""
-    mixed = mix_sources(docs, word_count(F.col("text")), checkpoint_stage(spark), docs.columns)
+    mixed = mix_sources(docs, word_count(F.col("text")), checkpoint_stage(spark), docs.columns, ordered=False)
     whole = F.floor(F.col("taken") / F.col("size"))
     passes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)).alias("pass")
     rows = mixed.where("taken > 0").select("document", "size", "taken", whole.alias("whole"), "finish", "source_size", "target", passes)

@@ -56,8 +56,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), bud
     return weighted.withColumn("target", F.least(most.cast("double"), F.lit(level) * F.col("weight"))).drop("weight")
 
 
-def mix_sources(documents: DataFrame, size: Column, stage: Callable[[DataFrame], DataFrame], carry: list[str], repeats: int = 2, rows_per_task: int = 1_000_000, **sharing) -> DataFrame:
-    """Queue the documents: one row each, in the order of the mix.
+def mix_sources(documents: DataFrame, size: Column, stage: Callable[[DataFrame], DataFrame], carry: list[str], repeats: int = 2, rows_per_task: int = 1_000_000, ordered: bool = True, **sharing) -> DataFrame:
+    """Queue the documents: one row each, in the order of the mix (if ``ordered``).
 
     Columns: ``document`` (a struct of the columns in ``carry``), ``size``,
     ``source_size``, ``target``, ``taken`` (words the mix takes, repeats
@@ -89,4 +89,5 @@ def mix_sources(documents: DataFrame, size: Column, stage: Callable[[DataFrame],
         (F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - start - F.col("source_size") * k)) for k in range(repeats)), F.lit(0)
     )
     finish = F.when(F.col("target") > 0, F.col("end") / F.col("target")).otherwise(0.0)
-    return served.select("document", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish")).orderBy("finish", "document")
+    queued = served.select("document", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish"))
+    return queued.orderBy("finish", "document") if ordered else queued
