@@ -96,18 +96,23 @@ class RunDays:
     # Days between the normal run (the morning after) and this run: a rerun of
     # an old day sees later account expiries, memberships and lookback cutoffs.
     rerun_delay_days: int = 0
+    # First and last instant of the changes to report (both included), where
+    # a one-day run should cover another span than its day.
+    window: tuple[datetime, datetime] | None = None
 
     def __post_init__(self):
         if self.last_day < self.first_day:
             raise ValueError("last_day precedes first_day")
         if self.rerun_delay_days < 0:
             raise ValueError("rerun_delay_days must not be negative")
+        if self.window and (not self.single or self.window[1] < self.window[0]):
+            raise ValueError("a window needs a one-day run and must not end before it starts")
 
     @classmethod
-    def for_as_of(cls, as_of: datetime | None = None) -> "RunDays":
+    def for_as_of(cls, as_of: datetime | None = None, window: tuple[datetime, datetime] | None = None) -> "RunDays":
         as_of = as_of or DEFAULT_AS_OF
         day = as_of.date() - timedelta(days=1)
-        return cls(day, day, as_of.time())
+        return cls(day, day, as_of.time(), window=window)
 
     @property
     def single(self) -> bool:
@@ -129,11 +134,11 @@ class RunDays:
 
     @property
     def window_start(self) -> datetime:
-        return datetime.combine(self.first_day, time(0))
+        return self.window[0] if self.window else datetime.combine(self.first_day, time(0))
 
     @property
     def window_end(self) -> datetime:
-        return datetime.combine(self.last_day, time(23, 59, 59))
+        return self.window[1] if self.window else datetime.combine(self.last_day, time(23, 59, 59))
 
     def earliest_lookback(self, settings: ExtractSettings = SETTINGS) -> datetime:
         """Lookback cutoff of the first day: a bound valid for every day."""

@@ -55,7 +55,7 @@ class RunClock:
         ``day=`` partitions, the day bounds also prune whole folders."""
         if "day" in history.columns:
             history = history.where(
-                F.col("day").between(date_lit(self.runs.first_day), date_lit(self.runs.last_day))
+                F.col("day").between(date_lit(self.runs.window_start.date()), date_lit(self.runs.window_end.date()))
             )
         return history.where(self.in_window(F.col("HistoryDtm")))
 

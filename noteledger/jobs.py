@@ -1,7 +1,7 @@
 """One entry point per report: ``name(spark, tables_dir) -> DataFrame``.
 
-Each reads the source tables of ``tables_dir`` with declared schemas and runs
-with the default run parameters.  Jobs that publish data (the daily extract,
+Each reads the source tables of ``tables_dir`` with declared schemas.  Reports
+at one instant take it as ``as_of``; the others run with the default range.  Jobs that publish data (the daily extract,
 the backfill, the merged history, the validated history, the day layout and
 the roster snapshots) write under the session's shared work folder
 (``spark.checkpoint.dir``) and return what they wrote.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,15 @@ from noteledger.config import DEFAULT_AS_OF, SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock, clock_for
 from noteledger.functions.expressions import ts_lit
 from noteledger.operators.reduce import sort_rows
-from noteledger.plans import activity, extract, history, notes, observations, quality, reports, roster, sketches
+from noteledger.plans import activity, coding, extract, history, notes, observations, quality, reports, roster, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
+from noteledger.sources.daytable import read_days, replace_days
 from noteledger.sources.sinks import checkpoint_stage, overwrite_day, overwrite_partitions, workspace_dir
 from noteledger.sources.tables import SCHEMAS, Tables
 
 BACKFILL_FIRST_DAY = date(2026, 1, 2)
 BACKFILL_LAST_DAY = date(2026, 3, 1)
+REPORT_WINDOW = datetime(2026, 2, 20, 1, 47), datetime(2026, 2, 20, 17, 49, 59, 997000)
 ROSTER_AS_OF_A = datetime(2026, 2, 1, 6, 0, 0)
 ROSTER_AS_OF_B = DEFAULT_AS_OF
 DAY_OVER_DAY = date(2026, 3, 1)
@@ -77,6 +80,43 @@ def read_daily_extract(spark: SparkSession, out_dir: str, day: date) -> DataFram
     return sort_rows(spark.read.schema(extract_schema()).parquet(path), extract_order())
 
 
+def publish_report(t: Tables, out_dir: str, as_of: datetime | None = None, window: tuple[datetime, datetime] | None = None) -> tuple[str, str]:
+    """Publish both result sets of one run: the note activity and the extract.
+
+    The extract is derived from the activity rows as written, so both show
+    the same state of the tables.  ``window`` replaces the day before
+    ``as_of``; expiries and lookbacks still count from ``as_of``.  Returns the
+    folders of the two sets.
+    """
+    clock = RunClock(RunDays.for_as_of(as_of, window))
+    stage = checkpoint_stage(t.spark)
+    rows = stage(activity.activity_rows(t, clock))
+    sets = os.path.join(out_dir, "activity"), os.path.join(out_dir, "extract")
+    rows.select(*activity.ACTIVITY_COLUMNS).write.mode("overwrite").parquet(sets[0])
+    delivered = extract.extract_rows(t, clock, stage, rows).select(*EXTRACT_COLUMNS)
+    sort_rows(delivered, extract_order()).write.mode("overwrite").parquet(sets[1])
+    return sets
+
+
+def load_extract_days(rows: DataFrame, table_dir: str, days: list[date]) -> None:
+    """Load published extract rows of ``days`` into a lasting table, replacing
+    what those days held before; all of them change at once."""
+    replace_days(rows.select(*EXTRACT_COLUMNS, F.col("run_day").alias("day")), table_dir, days, "DocumentGUID")
+
+
+def read_extract_days(spark: SparkSession, table_dir: str, days: list[date] | None = None) -> DataFrame:
+    return read_days(spark, table_dir, extract_schema(), days).withColumnRenamed("day", "run_day")
+
+
+def apply_corrections(corrections: DataFrame, table_dir: str) -> None:
+    """Replace the corrected notes' rows in a table of extract days.  Applying
+    the same corrections again changes nothing."""
+    fixed = corrections.select(*EXTRACT_COLUMNS, "run_day")
+    days = [r["run_day"] for r in fixed.select("run_day").distinct().collect()]
+    kept = read_extract_days(fixed.sparkSession, table_dir, days).join(fixed, ["run_day", "DocumentGUID"], "left_anti")
+    load_extract_days(kept.unionByName(fixed), table_dir, days)
+
+
 MANIFEST = "run_day date, inputs string, finished timestamp"
 
 
@@ -93,7 +133,7 @@ def _done_days(spark: SparkSession, manifest: str, inputs: str) -> set:
 def _inputs(t: Tables, runs: RunDays, settings: ExtractSettings) -> str:
     """What a published day depends on: the version of the source files (name,
     size and time of change of each), the run time, its delay and the settings."""
-    files = sorted({f for name in SCHEMAS for f in t[name].inputFiles()})
+    files = sorted({f for name in SCHEMAS if name != "coding_event" for f in t[name].inputFiles()})
     version = (0, None)
     if files:
         listed = t.spark.read.format("binaryFile").load(files).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
@@ -153,20 +193,20 @@ def read_backfill(spark: SparkSession, out_dir: str, runs: RunDays) -> DataFrame
 
 # --- entry points ----------------------------------------------------------
 
-def provider_roster(spark, tables_dir):
-    return roster.provider_roster(_tables(spark, tables_dir), clock_for())
+def provider_roster(spark, tables_dir, as_of=None):
+    return roster.provider_roster(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def user_divisions(spark, tables_dir):
-    return roster.user_divisions(_tables(spark, tables_dir), clock_for())
+def user_divisions(spark, tables_dir, as_of=None):
+    return roster.user_divisions(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def roster_attendings(spark, tables_dir):
-    return roster.roster_attendings(_tables(spark, tables_dir), clock_for())
+def roster_attendings(spark, tables_dir, as_of=None):
+    return roster.roster_attendings(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def roster_identifier_conflicts(spark, tables_dir):
-    return roster.roster_identifier_conflicts(_tables(spark, tables_dir), clock_for())
+def roster_identifier_conflicts(spark, tables_dir, as_of=None):
+    return roster.roster_identifier_conflicts(_tables(spark, tables_dir), clock_for(as_of))
 
 
 def roster_change_log(spark, tables_dir):
@@ -181,26 +221,26 @@ def roster_change_log(spark, tables_dir):
     return roster.roster_change_log(*snapshots)
 
 
-def document_activity(spark, tables_dir):
-    return activity.document_activity(_tables(spark, tables_dir), clock_for())
+def document_activity(spark, tables_dir, as_of=None):
+    return activity.document_activity(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def latest_note_status(spark, tables_dir):
-    return activity.latest_note_status(_tables(spark, tables_dir), clock_for())
+def latest_note_status(spark, tables_dir, as_of=None):
+    return activity.latest_note_status(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def note_observation_enrichment(spark, tables_dir):
+def note_observation_enrichment(spark, tables_dir, as_of=None):
     return extract.note_observation_enrichment(
-        _tables(spark, tables_dir), clock_for(), checkpoint_stage(spark)
+        _tables(spark, tables_dir), clock_for(as_of), checkpoint_stage(spark)
     )
 
 
-def daily_note_extract(spark, tables_dir):
+def daily_note_extract(spark, tables_dir, as_of=None):
     """Publish yesterday's extract partition and return it in delivery order."""
     t = _tables(spark, tables_dir)
     out = _work(spark, "daily_note_extract", tables_dir)
-    publish_daily_extract(t, out)
-    return read_daily_extract(spark, out, RunDays.for_as_of().first_day)
+    publish_daily_extract(t, out, as_of)
+    return read_daily_extract(spark, out, RunDays.for_as_of(as_of).first_day)
 
 
 def extract_backfill_range(spark, tables_dir):
@@ -234,61 +274,61 @@ def extract_day_over_day_changes(spark, tables_dir):
     return reports.extract_day_over_day_changes(rows, DAY_OVER_DAY)
 
 
-def _extract(t: Tables) -> DataFrame:
-    return extract.extract_rows(t, clock_for(), checkpoint_stage(t.spark)).select(*EXTRACT_COLUMNS)
+def _extract(t: Tables, as_of: datetime | None) -> DataFrame:
+    return extract.extract_rows(t, clock_for(as_of), checkpoint_stage(t.spark)).select(*EXTRACT_COLUMNS)
 
 
-def visits_ready_for_coding(spark, tables_dir):
-    return reports.visits_ready_for_coding(_extract(_tables(spark, tables_dir)))
+def visits_ready_for_coding(spark, tables_dir, as_of=None):
+    return reports.visits_ready_for_coding(_extract(_tables(spark, tables_dir), as_of))
 
 
-def daily_status_counts(spark, tables_dir):
-    return reports.daily_status_counts(_extract(_tables(spark, tables_dir)))
+def daily_status_counts(spark, tables_dir, as_of=None):
+    return reports.daily_status_counts(_extract(_tables(spark, tables_dir), as_of))
 
 
-def resident_notes_without_attestation(spark, tables_dir):
-    return reports.resident_notes_without_attestation(_extract(_tables(spark, tables_dir)))
+def resident_notes_without_attestation(spark, tables_dir, as_of=None):
+    return reports.resident_notes_without_attestation(_extract(_tables(spark, tables_dir), as_of))
 
 
-def notes_without_service(spark, tables_dir):
-    return reports.notes_without_service(_extract(_tables(spark, tables_dir)))
+def notes_without_service(spark, tables_dir, as_of=None):
+    return reports.notes_without_service(_extract(_tables(spark, tables_dir), as_of))
 
 
-def service_division_matrix(spark, tables_dir):
-    return reports.service_division_matrix(_extract(_tables(spark, tables_dir)))
+def service_division_matrix(spark, tables_dir, as_of=None):
+    return reports.service_division_matrix(_extract(_tables(spark, tables_dir), as_of))
 
 
-def patient_note_activity(spark, tables_dir):
-    return reports.patient_note_activity(_extract(_tables(spark, tables_dir)))
+def patient_note_activity(spark, tables_dir, as_of=None):
+    return reports.patient_note_activity(_extract(_tables(spark, tables_dir), as_of))
 
 
-def notes_without_attending_signer(spark, tables_dir):
+def notes_without_attending_signer(spark, tables_dir, as_of=None):
     t = _tables(spark, tables_dir)
-    return reports.notes_without_attending_signer(activity.document_activity(t, clock_for()))
+    return reports.notes_without_attending_signer(activity.document_activity(t, clock_for(as_of)))
 
 
-def attending_cosign_latency(spark, tables_dir):
-    return reports.attending_cosign_latency(_tables(spark, tables_dir), clock_for())
+def attending_cosign_latency(spark, tables_dir, as_of=None):
+    return reports.attending_cosign_latency(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def unsigned_resident_notes(spark, tables_dir):
-    return reports.unsigned_resident_notes(_tables(spark, tables_dir), clock_for())
+def unsigned_resident_notes(spark, tables_dir, as_of=None):
+    return reports.unsigned_resident_notes(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def observation_coverage_by_note_type(spark, tables_dir):
-    return reports.observation_coverage_by_note_type(_tables(spark, tables_dir), clock_for())
+def observation_coverage_by_note_type(spark, tables_dir, as_of=None):
+    return reports.observation_coverage_by_note_type(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def note_type_distribution(spark, tables_dir):
-    return reports.note_type_distribution(_tables(spark, tables_dir), clock_for())
+def note_type_distribution(spark, tables_dir, as_of=None):
+    return reports.note_type_distribution(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def open_or_recent_visits(spark, tables_dir):
-    return notes.open_or_recent_visits(_tables(spark, tables_dir), clock_for())
+def open_or_recent_visits(spark, tables_dir, as_of=None):
+    return notes.open_or_recent_visits(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def eligible_recent_notes(spark, tables_dir):
-    return notes.eligible_recent_notes(_tables(spark, tables_dir), clock_for())
+def eligible_recent_notes(spark, tables_dir, as_of=None):
+    return notes.eligible_recent_notes(_tables(spark, tables_dir), clock_for(as_of))
 
 
 def visit_note_match(spark, tables_dir):
@@ -299,28 +339,28 @@ def note_type_resolution(spark, tables_dir):
     return notes.note_type_resolution(_tables(spark, tables_dir))
 
 
-def resident_authored_notes(spark, tables_dir):
-    return notes.resident_authored_notes(_tables(spark, tables_dir), clock_for())
+def resident_authored_notes(spark, tables_dir, as_of=None):
+    return notes.resident_authored_notes(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def note_attestation_flags(spark, tables_dir):
-    return observations.note_attestation_flags(_tables(spark, tables_dir), clock_for())
+def note_attestation_flags(spark, tables_dir, as_of=None):
+    return observations.note_attestation_flags(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def note_service_values(spark, tables_dir):
-    return observations.note_service_values(_tables(spark, tables_dir), clock_for())
+def note_service_values(spark, tables_dir, as_of=None):
+    return observations.note_service_values(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def yesterday_last_status(spark, tables_dir):
-    return history.yesterday_last_status(_tables(spark, tables_dir), clock_for())
+def yesterday_last_status(spark, tables_dir, as_of=None):
+    return history.yesterday_last_status(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def notes_changed_in_window(spark, tables_dir):
-    return history.notes_changed_in_window(_tables(spark, tables_dir), clock_for())
+def notes_changed_in_window(spark, tables_dir, as_of=None):
+    return history.notes_changed_in_window(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def late_history_arrivals(spark, tables_dir):
-    return history.late_history_arrivals(_tables(spark, tables_dir), clock_for())
+def late_history_arrivals(spark, tables_dir, as_of=None):
+    return history.late_history_arrivals(_tables(spark, tables_dir), clock_for(as_of))
 
 
 def lost_last_second_changes(spark, tables_dir):
@@ -339,8 +379,8 @@ def note_status_transitions(spark, tables_dir):
     return history.note_status_transitions(_tables(spark, tables_dir))
 
 
-def expired_account_changes(spark, tables_dir):
-    return history.expired_account_changes(_tables(spark, tables_dir), clock_for())
+def expired_account_changes(spark, tables_dir, as_of=None):
+    return history.expired_account_changes(_tables(spark, tables_dir), clock_for(as_of))
 
 
 def history_load_validation(spark, tables_dir):
@@ -363,9 +403,10 @@ def history_day_partitioning(spark, tables_dir):
 def history_upsert(spark, tables_dir):
     """Merge the change log into the current-history table month by month
     (the order rows arrive in), reload the last month (a no-op), and return
-    the merged table."""
+    the merged table.  Each run builds the table anew, so that it holds what
+    the source holds; ``history.upsert_history`` keeps a lasting one."""
     t = _tables(spark, tables_dir)
-    table = _work(spark, "history_current", tables_dir)
+    table = os.path.join(_work(spark, "history_current", tables_dir), uuid4().hex)
     h = t.document_history
     month = F.trunc("HistoryDtm", "month")
     months = sorted(r["m"] for r in h.select(month.alias("m")).where("m is not null").distinct().collect())
@@ -401,17 +442,16 @@ def inactive_category_fallbacks(spark, tables_dir):
     return quality.inactive_category_fallbacks(_tables(spark, tables_dir))
 
 
-def notes_missing_document_type(spark, tables_dir):
-    return quality.notes_missing_document_type(_tables(spark, tables_dir), clock_for())
-
+def notes_missing_document_type(spark, tables_dir, as_of=None):
+    return quality.notes_missing_document_type(_tables(spark, tables_dir), clock_for(as_of))
 
-def unmatched_history_rows(spark, tables_dir):
-    return quality.unmatched_history_rows(_tables(spark, tables_dir), clock_for())
 
+def unmatched_history_rows(spark, tables_dir, as_of=None):
+    return quality.unmatched_history_rows(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def resident_cosign_sla(spark, tables_dir):
-    return reports.resident_cosign_sla(_tables(spark, tables_dir), clock_for())
+def resident_cosign_sla(spark, tables_dir, as_of=None):
+    return reports.resident_cosign_sla(_tables(spark, tables_dir), clock_for(as_of))
 
 
 def ready_visits_trend(spark, tables_dir):
@@ -434,3 +474,61 @@ def extract_rerun_drift(spark, tables_dir):
     )
     cols = [c for c in EXTRACT_COLUMNS if c not in ("FromDate", "ToDate")]
     return reports.extract_rerun_drift(first.select(*cols), again.select(*cols))
+
+
+def report_for_window(spark, tables_dir, as_of=None, window=REPORT_WINDOW):
+    """Both result sets of one run, as published: 1 the activity, 2 the extract."""
+    folders = publish_report(_tables(spark, tables_dir), _work(spark, "report_for_window", tables_dir), as_of, window)
+    first, second = (spark.read.parquet(f).withColumn("result_set", F.lit(i)) for i, f in enumerate(folders, 1))
+    only_first = [c for c in activity.ACTIVITY_COLUMNS if c not in EXTRACT_COLUMNS]
+    return first.unionByName(second, allowMissingColumns=True).select("result_set", *EXTRACT_COLUMNS, *only_first)
+
+
+def coding_database_load(spark, tables_dir):
+    """Load the published extracts into the coders' lasting note table and
+    return each note as its newest extract shows it."""
+    table = _work(spark, "coding_notes", tables_dir)
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    load_extract_days(rows, table, RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY).days())
+    return coding.newest_per_note(read_extract_days(spark, table))
+
+
+def uncoded_visit_worklist(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    return coding.uncoded_visit_worklist(_tables(spark, tables_dir), rows, as_of)
+
+
+def authors_blocking_coding(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    return coding.authors_blocking_coding(_tables(spark, tables_dir), rows, as_of)
+
+
+def changes_after_coding(spark, tables_dir, as_of=None):
+    return coding.changes_after_coding(_tables(spark, tables_dir), clock_for(as_of))
+
+
+def coding_wait_times(spark, tables_dir):
+    """How long visits wait for coding; also writes a summary per day."""
+    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    waits = coding.coding_wait_times(_tables(spark, tables_dir), rows, RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY).run_time)
+    waits = checkpoint_stage(spark)(waits)
+    coding.coding_waits_by_day(waits).write.mode("overwrite").parquet(_work(spark, "coding_waits_by_day", tables_dir))
+    return waits
+
+
+def late_change_corrections(spark, tables_dir):
+    """Correct the extracts as published each morning for changes logged only
+    later, and return the corrections."""
+    t, runs = _tables(spark, tables_dir), RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    complete = _published_backfill(spark, tables_dir, runs.first_day, runs.last_day)
+    clock, stage = RunClock(runs), checkpoint_stage(spark)
+    published = stage(extract.extract_backfill(coding.known_by_run(t, clock), clock, stage))
+    corrections = _work(spark, "corrections", tables_dir)
+    found = coding.late_change_corrections(published, complete).repartitionByRange("run_day", "DocumentGUID")
+    found.write.mode("overwrite").partitionBy("run_day").parquet(corrections)
+    schema = extract_schema().add("run_day", DateType()).add("correction", "string")
+    written = spark.read.schema(schema).parquet(corrections).select(*schema.names)
+    table = _work(spark, "corrected_extract", tables_dir)
+    load_extract_days(published, table, runs.days())
+    apply_corrections(written, table)
+    return written

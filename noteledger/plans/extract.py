@@ -37,15 +37,16 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enriched_rows(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
+def enriched_rows(t, clock: RunClock, stage: Stage | None = None, activity: DataFrame | None = None) -> DataFrame:
     """Latest-status rows with attestation and service, keeping ``run_day``.
 
     The latest rows feed both the observation lookup (their distinct note
     keys) and the final join; ``stage`` (for example a table written to the
     shared work folder) materialises them once so the activity plan is not
-    computed twice.
+    computed twice.  ``activity`` gives the run's activity rows, if a caller
+    has them.
     """
-    latest = latest_rows(activity_rows(t, clock))
+    latest = latest_rows(activity_rows(t, clock) if activity is None else activity)
     if stage is not None:
         latest = stage(latest)
     return enrich_with_observations(latest, t, clock)
@@ -55,9 +56,9 @@ def note_observation_enrichment(t, clock: RunClock, stage: Stage | None = None)
     return enriched_rows(t, clock, stage).select(*ENRICHED_COLUMNS)
 
 
-def extract_rows(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
+def extract_rows(t, clock: RunClock, stage: Stage | None = None, activity: DataFrame | None = None) -> DataFrame:
     """Distinct extract rows of every run day, with ``run_day``; unordered."""
-    e = enriched_rows(t, clock, stage)
+    e = enriched_rows(t, clock, stage, activity)
     e = e.withColumn("FromDate", clock.window_start(F.col("run_day"))).withColumn(
         "ToDate", clock.window_end(F.col("run_day"))
     )

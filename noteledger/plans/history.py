@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType
@@ -19,6 +18,7 @@ from pyspark.sql.types import BooleanType, DateType, StringType
 from noteledger.functions.clock import RunClock, interval_seconds
 from noteledger.functions.expressions import decode_status, seconds_between
 from noteledger.operators.reduce import latest_per_key
+from noteledger.sources.daytable import read_days, replace_days
 from noteledger.sources.sinks import overwrite_partitions
 from noteledger.sources.tables import schema_of
 
@@ -261,53 +261,25 @@ def reduce_to_current(rows: DataFrame) -> DataFrame:
 def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     """Merge a batch of change-log rows into the current-history table.
 
-    The table is laid out by change day (``day=`` folders, as the daily runs
-    read it).  A batch rewrites only the days it touches: the days of its own
-    rows and the days where its GUIDs currently live (found from the GUID
-    column alone), so a re-send that moves a change to another day is still
-    merged.  The merged rows are checkpointed before the dynamic partition
-    overwrite, so the rewrite never reads the files it replaces; a touched
-    day left without rows is replaced by an empty folder.  The merge keeps
-    the preferred version per GUID under a total order, so the result does
-    not depend on batch order or split, and merging a batch again changes
-    nothing.
+    The table is kept by change day.  A batch rewrites only the days it
+    touches: the days of its own rows and the days where its GUIDs currently
+    live (found from the GUID column alone), so a re-send that moves a change
+    to another day is still merged.  All touched days change at once: a stop
+    leaves the table as before or as after the batch.  The merge keeps the
+    preferred version per GUID under a total order, so the result does not
+    depend on batch order or split, and merging a batch again changes nothing.
     """
-    day = F.to_date("HistoryDtm")
-    incoming = batch.select(*HISTORY_COLUMNS)
-    schema = schema_of("document_history").add("day", DateType())
-    try:
-        table = spark.read.schema(schema).parquet(table_dir)
-    except AnalysisException:
-        table = None  # first load: the table does not exist yet
-    days = incoming.select(day.alias("day"))
-    if table is not None:
-        moved = table.select("GUID", "day").join(incoming.select("GUID"), "GUID", "left_semi")
-        days = days.unionByName(moved.select("day"))
-    touched = [r["day"] for r in days.distinct().collect()]
+    schema = schema_of("document_history")
+    incoming = with_history_day(batch)
+    table = read_days(spark, table_dir, schema)
+    moved = table.select("GUID", "day").join(incoming.select("GUID"), "GUID", "left_semi")
+    touched = [r["day"] for r in incoming.select("day").unionByName(moved.select("day")).distinct().collect()]
     if not touched:
         return
-    if table is None:
-        merged = reduce_to_current(incoming)
-    else:
-        known = [d for d in touched if d is not None]
-        in_touched = F.col("day").isin(known) | (F.col("day").isNull() if None in touched else F.lit(False))
-        current = table.where(in_touched).select(*HISTORY_COLUMNS)
-        merged = reduce_to_current(current.unionByName(incoming))
-    merged = merged.withColumn("day", day)
-    if table is not None:
-        merged = merged.checkpoint(eager=True)
-        present = {r["day"] for r in merged.select("day").distinct().collect()}
-    else:
-        present = set(touched)
-    # By day, so that a day is written by few tasks.
-    overwrite_partitions(merged.repartitionByRange("day", "ClientDocGUID"), table_dir, "day")
-    for d in touched:
-        if d not in present and d is not None:
-            merged.limit(0).drop("day").write.mode("overwrite").parquet(
-                os.path.join(table_dir, f"day={d.isoformat()}")
-            )
+    current = read_days(spark, table_dir, schema, touched)
+    merged = with_history_day(reduce_to_current(current.unionByName(incoming)))
+    replace_days(merged, table_dir, touched, "ClientDocGUID")
 
 
 def read_current_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = schema_of("document_history").add("day", DateType())
-    return spark.read.schema(schema).parquet(table_dir).select(*HISTORY_COLUMNS)
+    return read_days(spark, table_dir, schema_of("document_history")).select(*HISTORY_COLUMNS)

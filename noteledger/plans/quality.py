@@ -72,12 +72,11 @@ def inactive_category_fallbacks(t) -> DataFrame:
 def notes_missing_document_type(t, clock: RunClock) -> DataFrame:
     """Eligible notes changed in the window whose note kind is unknown."""
     cutoff = clock.lookback(clock.single_day())
-    window = clock.in_window(F.col("HistoryDtm"))
     d = t.client_document.where(note_is_eligible(cutoff, clock.settings)).select(
         F.col("GUID").alias("DocumentGUID"), "PatCareDocGUID", "DocumentName"
     )
     kinds = t.care_document_type.select(F.col("GUID").alias("k_GUID"))
-    changed = t.document_history.where(window).select(F.col("ClientDocGUID").alias("h_Doc"))
+    changed = clock.restrict_days(t.document_history).select(F.col("ClientDocGUID").alias("h_Doc"))
     d = d.join(kinds, d["PatCareDocGUID"] == kinds["k_GUID"], "left_anti")
     return d.join(changed, d["DocumentGUID"] == changed["h_Doc"], "left_semi")
 
@@ -88,7 +87,7 @@ def unmatched_history_rows(t, clock: RunClock) -> DataFrame:
     s = clock.settings
     run_day = clock.single_day()
     cutoff = clock.lookback(run_day)
-    h = t.document_history.where(clock.in_window(F.col("HistoryDtm"))).select(
+    h = clock.restrict_days(t.document_history).select(
         F.col("ClientDocGUID"), F.col("ClientGUID").alias("h_ClientGUID"),
         F.col("ArcType").alias("h_ArcType"),
     )
@@ -103,16 +102,13 @@ def unmatched_history_rows(t, clock: RunClock) -> DataFrame:
         F.col("GUID").alias("v_GUID"), F.col("ClientGUID").alias("v_ClientGUID"),
         F.col("ChartGUID").alias("v_ChartGUID"), F.col("ArcType").alias("v_ArcType"),
     )
-    notes = d.join(
-        v,
-        visit_match_condition(d, v, s, "d_", "v_"),
-        "left",
-    )
+    # Start from the window's changes, so that only their notes are looked up.
+    j = h.join(d, h["ClientDocGUID"] == d["d_GUID"], "left")
+    j = j.join(v, visit_match_condition(j, v, s, "d_", "v_"), "left")
     authors = provider_roster(t, clock).select(F.col("GUID").alias("a_GUID")).distinct()
     kinds = t.care_document_type.select(F.col("GUID").alias("k_GUID"))
-    notes = notes.join(authors, notes["AuthoredProviderGUID"] == authors["a_GUID"], "left")
-    notes = notes.join(kinds, notes["PatCareDocGUID"] == kinds["k_GUID"], "left")
-    j = h.join(notes, h["ClientDocGUID"] == notes["d_GUID"], "left")
+    j = j.join(authors, j["AuthoredProviderGUID"] == authors["a_GUID"], "left")
+    j = j.join(kinds, j["PatCareDocGUID"] == kinds["k_GUID"], "left")
     reason = (
         F.when(F.col("d_GUID").isNull(), "no_note")
         .when(

@@ -219,7 +219,7 @@ def observation_coverage_by_note_type(t, clock: RunClock) -> DataFrame:
 
 def note_type_distribution(t, clock: RunClock) -> DataFrame:
     """Distinct notes changed in the window per note type and entry type."""
-    changed = t.document_history.where(clock.in_window(F.col("HistoryDtm"))).select(
+    changed = clock.restrict_days(t.document_history).select(
         F.col("ClientDocGUID").alias("h_Doc")
     )
     types = note_type_resolution(t)

@@ -495,3 +495,58 @@ SELECT run_day, Note_Type, count(*) AS n_rows, count(*) FILTER (WHERE Division I
   count(DISTINCT DocumentGUID) FILTER (WHERE Division IS NULL) AS n_fallback_notes
 FROM x GROUP BY run_day, Note_Type
 """
+
+_FINISHED = "Is_It_Finalized IN ('Final', 'Complete', 'Final,Appended', 'Complete,Appended')"
+
+CODING_DATABASE_LOAD_SQL = """
+SELECT x.*, n.first_run_day, n.n_days
+FROM extract_backfill_range x
+JOIN (SELECT DocumentGUID, min(run_day) AS first_run_day, max(run_day) AS last_run_day, count(DISTINCT run_day) AS n_days
+      FROM extract_backfill_range GROUP BY DocumentGUID) n
+  ON x.DocumentGUID = n.DocumentGUID AND x.run_day = n.last_run_day
+"""
+
+# Notes of discharged visits without a coding, each with its state.
+_WAITING = f"""
+waiting AS (
+  SELECT v.GUID AS VisitGUID, v.VisitIDCode, v.IDCode, v.DischargeDtm, d.GUID AS DocumentGUID, d.AuthoredProviderGUID,
+    CAST(floor(date_diff('microsecond', v.DischargeDtm, TIMESTAMP '2026-03-02 06:00:00') / 86400000000.0) AS INT) AS days_waiting,
+    NOT bool_or({_FINISHED}) AS open,
+    bool_or(Resident_Involvement = 'Yes') AND NOT bool_or(Attestation_Present = 'Yes') AS unattested
+  FROM ({CODING_DATABASE_LOAD_SQL}) x
+  JOIN client_document d ON d.GUID = x.DocumentGUID
+  JOIN client_visit v ON v.GUID = d.ClientVisitGUID
+  WHERE v.DischargeDtm <= TIMESTAMP '2026-03-02 06:00:00' AND NOT EXISTS (
+    SELECT 1 FROM coding_event e WHERE e.ClientVisitGUID = v.GUID AND e.CodedDtm <= TIMESTAMP '2026-03-02 06:00:00')
+  GROUP BY ALL)
+"""
+
+UNCODED_VISIT_WORKLIST_SQL = f"""
+WITH {_WAITING}
+SELECT VisitGUID, VisitIDCode, IDCode, DischargeDtm, days_waiting, count(*), count(*) FILTER (WHERE open),
+  NOT bool_or(open), count(*) FILTER (WHERE unattested)
+FROM waiting GROUP BY ALL
+"""
+
+AUTHORS_BLOCKING_CODING_SQL = f"""
+WITH {_WAITING}
+SELECT AuthoredProviderGUID, count(*), count(DISTINCT VisitGUID),
+  count(DISTINCT VisitGUID) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM waiting o WHERE o.open AND o.VisitGUID = w.VisitGUID AND o.AuthoredProviderGUID <> w.AuthoredProviderGUID)),
+  max(days_waiting)
+FROM waiting w WHERE open GROUP BY AuthoredProviderGUID
+"""
+
+CODING_WAIT_TIMES_SQL = f"""
+WITH notes AS (
+  SELECT d.ClientVisitGUID AS VisitGUID, x.run_day, x.DocumentGUID, bool_or({_FINISHED}) AS finished
+  FROM extract_backfill_range x JOIN client_document d ON d.GUID = x.DocumentGUID GROUP BY ALL),
+ready AS (
+  SELECT VisitGUID, min(run_day) + INTERVAL 30 HOUR AS ready_at
+  FROM (SELECT VisitGUID, run_day FROM notes GROUP BY ALL HAVING bool_and(finished)) GROUP BY VisitGUID),
+waits AS (
+  SELECT r.*, (SELECT min(CodedDtm) FROM coding_event e WHERE e.ClientVisitGUID = r.VisitGUID AND CodedDtm >= ready_at) AS coded_at,
+    EXISTS (SELECT 1 FROM coding_event e WHERE e.ClientVisitGUID = r.VisitGUID AND CodedDtm < ready_at) AS coded_before
+  FROM ready r)
+SELECT VisitGUID, ready_at, coded_at, date_diff('microsecond', ready_at, coded_at) / 3600000000.0, coded_before FROM waits
+"""

@@ -49,6 +49,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "obs_catalog_item": "GUID bigint, Name string",
     "obs_list_value": "ClientGUID bigint, ParentGUID bigint, Value string, Active int",
+    "coding_event": "ClientVisitGUID bigint, CodedDtm timestamp_ntz",
 }
 
 

@@ -22,7 +22,8 @@ resident_cosign_sla""".split()
 ON_PUBLISHED = """visits_ready_for_coding daily_status_counts resident_notes_without_attestation notes_without_service
 service_division_matrix patient_note_activity notes_without_attending_signer division_daily_volume
 attending_daily_workload extract_day_over_day_changes ready_visits_trend
-attending_signer_fallback_trend""".split()
+attending_signer_fallback_trend coding_database_load uncoded_visit_worklist authors_blocking_coding
+coding_wait_times""".split()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
