@@ -43,10 +43,10 @@ def replace_days(rows: DataFrame, location: str, days: Iterable[date | None], cl
     spark, load = rows.sparkSession, uuid4().hex
     place = os.path.join(location, "rows", f"load={load}")
     rows.repartitionByRange("day", cluster).write.partitionBy("day").parquet(place)
-    written = spark.read.schema(rows.schema).parquet(place)
-    filled = {r["day"] for r in written.select("day").distinct().collect()}
+    # The folders tell which days have rows, without another Spark job.
+    filled = {os.path.basename(os.path.dirname(f)) for f in spark.read.schema(rows.schema).parquet(place).inputFiles()}
     seq = max((r["last"]["seq"] for r in _loads(spark, location)), default=0) + 1
-    record = [(seq, load, d, d in filled) for d in days]
+    record = [(seq, load, d, f"day={d or NO_DAY}" in filled) for d in days]
     spark.createDataFrame(record, LOADS).coalesce(1).write.mode("append").parquet(os.path.join(location, "loads"))
 
 
