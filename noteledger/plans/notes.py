@@ -82,18 +82,21 @@ def note_type_expr(document_name: str = "DocumentName") -> Column:
     return first_non_null("SubCategoryName", "MasterCategoryName", document_name)
 
 
-def note_type_resolution(t) -> DataFrame:
-    """Displayed type of each note that has a known note kind: the active
-    category's sub-category, else its master category, else the note's name."""
-    d = t.client_document.select("GUID", "PatCareDocGUID", "DocumentName")
-    kinds = t.care_document_type.select(F.col("GUID").alias("t_GUID"), "DocReviewCategoryGUID")
-    j = d.join(kinds, d["PatCareDocGUID"] == kinds["t_GUID"])
+def with_note_type(notes: DataFrame, t) -> DataFrame:
+    """Add ``Document_Name_GUID`` and ``Note_Type`` to the notes that have a
+    known note kind: the active category's sub-category, else its master
+    category, else the note's name."""
+    kinds = t.care_document_type.select(F.col("GUID").alias("Document_Name_GUID"), "DocReviewCategoryGUID")
+    j = notes.join(kinds, notes["PatCareDocGUID"] == kinds["Document_Name_GUID"])
     cat = active_categories(t)
     j = j.join(cat, j["DocReviewCategoryGUID"] == cat["c_GUID"], "left")
-    return j.select(
-        F.col("GUID").alias("DocumentGUID"),
-        F.col("t_GUID").alias("Document_Name_GUID"),
-        note_type_expr().alias("Note_Type"),
+    return j.select(*[notes[c] for c in notes.columns], "Document_Name_GUID", note_type_expr().alias("Note_Type"))
+
+
+def note_type_resolution(t) -> DataFrame:
+    """The displayed type of every note that has a known note kind."""
+    return with_note_type(t.client_document, t).select(
+        F.col("GUID").alias("DocumentGUID"), "Document_Name_GUID", "Note_Type"
     )
 
 

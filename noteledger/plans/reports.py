@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from noteledger.config import FINISHED_LABELS
 from noteledger.functions.clock import RunClock
 from noteledger.functions.expressions import hours_between, seconds_between
-from noteledger.plans.notes import eligible_recent_notes, note_type_resolution, rostered_guids
-from noteledger.plans.observations import note_attestation_flags, note_service_values
+from noteledger.plans.notes import (
+    eligible_recent_notes,
+    note_is_eligible,
+    note_type_resolution,
+    rostered_guids,
+    with_note_type,
+)
+from noteledger.plans.observations import observation_summary
+from noteledger.plans.roster import user_divisions
 
 
 def _notes_where(cond: Column) -> Column:
@@ -143,13 +150,11 @@ def notes_without_attending_signer(activity: DataFrame) -> DataFrame:
     return g.where(F.col("_with_division") == 0).select("DocumentGUID", "n_rows", "Attending_ID")
 
 
-def _attending_changes(t, clock: RunClock, notes: DataFrame, upper: Column | None = None) -> DataFrame:
-    """Change-log rows by rostered attendings on the given notes (matching
-    patient and archive type)."""
+def _attending_changes(t, clock: RunClock, notes: DataFrame, upper: Column) -> DataFrame:
+    """Change-log rows up to ``upper`` by rostered attendings on the given
+    notes (matching patient and archive type)."""
     attendings = rostered_guids(t, clock, clock.settings.attending_occupation)
-    h = t.document_history
-    if upper is not None:
-        h = h.where(F.col("HistoryDtm") <= upper)
+    h = t.document_history.where(F.col("HistoryDtm") <= upper)
     h = h.join(attendings, h["UserGUID"] == attendings["GUID"], "left_semi")
     return h.join(
         notes,
@@ -160,25 +165,40 @@ def _attending_changes(t, clock: RunClock, notes: DataFrame, upper: Column | Non
     )
 
 
-def attending_cosign_latency(t, clock: RunClock) -> DataFrame:
-    """For resident-authored notes: hours from authoring to the first change
-    by a rostered attending, over the whole change log."""
+def _resident_notes_first_change(t, clock: RunClock) -> DataFrame:
+    """Resident-authored notes with the first change by a rostered attending,
+    over the whole change log (null: none).
+
+    The log is cut to one row per note before it meets the notes, so a note
+    with many changes never moves whole.
+    """
     residents = rostered_guids(t, clock, clock.settings.resident_occupation)
-    notes = t.client_document.where(F.col("AuthoredDtm").isNotNull()).join(
-        residents, t.client_document["AuthoredProviderGUID"] == residents["GUID"], "left_semi"
-    ).select(
-        F.col("GUID").alias("n_GUID"), F.col("ClientGUID").alias("n_ClientGUID"),
-        F.col("ArcType").alias("n_ArcType"), "AuthoredDtm",
+    attendings = rostered_guids(t, clock, clock.settings.attending_occupation)
+    h, d = t.document_history, t.client_document
+    first = (
+        h.join(attendings, h["UserGUID"] == attendings["GUID"], "left_semi")
+        .groupBy(F.col("ClientDocGUID").alias("h_Doc"), F.col("ClientGUID").alias("h_Client"), F.col("ArcType").alias("h_ArcType"))
+        .agg(F.min("HistoryDtm").alias("first_attending_change"))
+    )
+    notes = d.where(F.col("AuthoredDtm").isNotNull()).join(
+        residents, d["AuthoredProviderGUID"] == residents["GUID"], "left_semi"
+    )
+    same_note = (
+        (notes["GUID"] == first["h_Doc"]) & (notes["ClientGUID"] == first["h_Client"]) & (notes["ArcType"] == first["h_ArcType"])
     )
-    changes = _attending_changes(t, clock, notes)
-    first = changes.groupBy("ClientDocGUID").agg(F.min("HistoryDtm").alias("first_attending_change"))
-    j = notes.join(first, notes["n_GUID"] == first["ClientDocGUID"])
-    return j.select(
-        F.col("n_GUID").alias("DocumentGUID"), "AuthoredDtm", "first_attending_change",
+    return notes.join(first, same_note, "left").select(
+        F.col("GUID").alias("DocumentGUID"), "AuthoredProviderGUID", "AuthoredDtm", "first_attending_change",
         hours_between("first_attending_change", "AuthoredDtm").alias("latency_hours"),
     )
 
 
+def attending_cosign_latency(t, clock: RunClock) -> DataFrame:
+    """For resident-authored notes: hours from authoring to the first change
+    by a rostered attending, over the whole change log."""
+    notes = _resident_notes_first_change(t, clock)
+    return notes.where(F.col("first_attending_change").isNotNull()).drop("AuthoredProviderGUID")
+
+
 def unsigned_resident_notes(t, clock: RunClock) -> DataFrame:
     """Eligible resident-authored notes no rostered attending has changed up
     to the run instant, with their age in whole days."""
@@ -203,16 +223,14 @@ def unsigned_resident_notes(t, clock: RunClock) -> DataFrame:
 
 def observation_coverage_by_note_type(t, clock: RunClock) -> DataFrame:
     """Per note type: eligible notes, those attested and those with a service."""
-    notes = eligible_recent_notes(t, clock).select(F.col("GUID").alias("DocumentGUID"))
-    types = note_type_resolution(t).select("DocumentGUID", "Note_Type")
-    att = note_attestation_flags(t, clock).select("DocumentGUID", "Attestation_Present")
-    svc = note_service_values(t, clock).select("DocumentGUID", "Service")
-    j = notes.join(types, "DocumentGUID").join(att, "DocumentGUID", "left").join(
-        svc, "DocumentGUID", "left"
-    )
-    return j.groupBy("Note_Type").agg(
+    cutoff = clock.lookback(clock.single_day())
+    eligible = t.client_document.where(note_is_eligible(cutoff, clock.settings))
+    keys = ["ClientGUID", "ChartGUID", "DocumentGUID"]
+    notes = with_note_type(eligible, t).withColumnRenamed("GUID", "DocumentGUID").select(*keys, "Note_Type")
+    observed = observation_summary(t, notes.select(*keys), keys, cutoff, None, clock.settings)
+    return notes.join(observed, keys, "left").groupBy("Note_Type").agg(
         F.count(F.lit(1)).alias("n_notes"),
-        F.count(F.when(F.col("Attestation_Present") == "Yes", 1)).alias("n_attested"),
+        F.count(F.when(F.col("attested"), 1)).alias("n_attested"),
         F.count("Service").alias("n_service"),
     )
 
@@ -232,15 +250,9 @@ def resident_cosign_sla(t, clock: RunClock) -> DataFrame:
     """Per author division and week of authoring: resident-authored notes and
     how many a rostered attending first changed within 24, 48 and 72 hours
     (``n_never``: no attending change at all).  Weeks start on Monday."""
-    from noteledger.plans.roster import user_divisions
-
-    latency = attending_cosign_latency(t, clock).select("DocumentGUID", "latency_hours")
-    residents = rostered_guids(t, clock, clock.settings.resident_occupation)
-    notes = t.client_document.where(F.col("AuthoredDtm").isNotNull()).join(
-        residents, t.client_document["AuthoredProviderGUID"] == residents["GUID"], "left_semi"
-    ).select(F.col("GUID").alias("DocumentGUID"), "AuthoredProviderGUID", "AuthoredDtm")
+    notes = _resident_notes_first_change(t, clock)
     div = user_divisions(t, clock).select(F.col("GUID").alias("_author"), "Division")
-    j = notes.join(latency, "DocumentGUID", "left").join(div, notes["AuthoredProviderGUID"] == div["_author"], "left")
+    j = notes.join(div, notes["AuthoredProviderGUID"] == div["_author"], "left")
     # The Monday on or before the authoring date.
     week = F.next_day(F.date_sub(F.to_date("AuthoredDtm"), 7), "Mon")
 

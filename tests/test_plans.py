@@ -9,7 +9,7 @@ import io
 import pytest
 
 from noteledger.functions.clock import clock_for
-from noteledger.plans import activity, extract, history
+from noteledger.plans import activity, extract, history, reports
 from noteledger.sources.sinks import checkpoint_stage
 from noteledger.sources.tables import Tables
 from tests.conftest import data_dir
@@ -87,3 +87,13 @@ def test_extract_reads_observations_once(t):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.count("observation_param.parquet") == 1
     assert "bloom_filter_agg(xxhash64(o_" not in text
+
+
+@pytest.mark.parametrize("report, scans", [
+    (reports.attending_cosign_latency, {"client_document": 1, "document_history": 1}),
+    (reports.resident_cosign_sla, {"client_document": 1, "document_history": 1}),
+    (reports.observation_coverage_by_note_type, {"observation_param": 1}),
+])
+def test_note_reports_read_large_tables_once(t, report, scans):
+    text = report(t, clock_for())._jdf.queryExecution().executedPlan().toString()
+    assert {name: text.count(f"{name}.parquet") for name in scans} == scans
