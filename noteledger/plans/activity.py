@@ -23,13 +23,7 @@ from noteledger.operators.filters import open_or_recent
 from noteledger.operators.joins import remap
 from noteledger.operators.reduce import distinct_rows, latest_per_key
 from noteledger.plans.notes import active_categories, note_is_eligible, note_type_expr, visit_is_open
-from noteledger.plans.roster import (
-    attach_division,
-    divisions_at,
-    division_timeline,
-    is_occupation,
-    roster_candidates,
-)
+from noteledger.plans.roster import is_occupation, on_roster, roster_with_divisions
 
 ACTIVITY_COLUMNS = [
     "DocumentGUID", "HQ_Visit_Number", "MRN", "Patient_Name", "Author_Date", "Signed_Date",
@@ -41,27 +35,6 @@ ACTIVITY_COLUMNS = [
 NOTE_KEYS = ["ClientGUID", "ChartGUID", "clientvisitGUID", "DocumentGUID"]
 
 
-def _with_divisions(df: DataFrame, t, clock: RunClock) -> DataFrame:
-    """Attach the author's (``a_Division``) and signer's (``s_Division``)
-    division at the row's run instant."""
-    s = clock.settings
-    if clock.runs.single:
-        div = divisions_at(t, clock.as_of(F.col("run_day")), s).select("GUID", "Division")
-        a = div.select(F.col("GUID").alias("_ad_guid"), F.col("Division").alias("a_Division"))
-        sd = div.select(F.col("GUID").alias("_sd_guid"), F.col("Division").alias("s_Division"))
-        df = df.join(a, df["a_GUID"] == a["_ad_guid"], "left").drop("_ad_guid")
-        df = df.join(sd, df["s_GUID"] == sd["_sd_guid"], "left").drop("_sd_guid")
-        return df.withColumn(
-            "a_Division", F.coalesce(F.col("a_Division"), F.lit(s.no_division))
-        ).withColumn("s_Division", F.coalesce(F.col("s_Division"), F.lit(s.no_division)))
-    timeline = division_timeline(t, s)
-    as_of = clock.as_of(F.col("run_day"))
-    df = df.withColumn("_as_of", as_of)
-    df = attach_division(df, "a_GUID", F.col("_as_of"), timeline, "a_Division", s)
-    df = attach_division(df, "s_GUID", F.col("_as_of"), timeline, "s_Division", s)
-    return df.drop("_as_of")
-
-
 def activity_rows(t, clock: RunClock) -> DataFrame:
     """Result set 1 plus the ``run_day`` each row reports on."""
     s = clock.settings
@@ -105,19 +78,11 @@ def activity_rows(t, clock: RunClock) -> DataFrame:
     kinds = t.care_document_type.select(
         F.col("GUID").alias("Document_Name_GUID"), "DocReviewCategoryGUID"
     )
-    cands = roster_candidates(t, s)
-    author = cands.select(
-        F.col("GUID").alias("a_GUID"),
-        F.col("DisplayName").alias("Authoring_Provider"),
-        F.col("IDCode").alias("Authoring_Provider_ID"),
-        F.col("OccupationCode").alias("a_Occupation"),
-        F.col("AccountExpiryDtm").alias("a_Expiry"),
-    )
-    signer = cands.where(is_occupation("OccupationCode", s.attending_occupation)).select(
-        F.col("GUID").alias("s_GUID"),
-        F.col("DisplayName").alias("s_Name"),
-        F.col("IDCode").alias("s_ID"),
-        F.col("AccountExpiryDtm").alias("s_Expiry"),
+    # Divisions join the small roster, never the changes.
+    people = roster_with_divisions(t, clock)
+    author = people.select(*[F.col(c).alias("a_" + c) for c in people.columns])
+    signer = people.where(is_occupation("OccupationCode", s.attending_occupation)).select(
+        *[F.col(c).alias("s_" + c) for c in people.columns]
     )
 
     # The one-day change log drives the plan: join it to its notes first.
@@ -141,18 +106,14 @@ def activity_rows(t, clock: RunClock) -> DataFrame:
         | F.coalesce(F.col("v_CloseDtm") > cutoff, F.lit(False))
     )
     j = j.join(kinds, j["d_KindGUID"] == kinds["Document_Name_GUID"])
-    j = j.join(author, j["AuthoredProviderGUID"] == author["a_GUID"]).where(
-        clock.account_valid(F.col("a_Expiry"), F.col("run_day"))
+    j = j.join(
+        author, (j["AuthoredProviderGUID"] == author["a_GUID"]) & on_roster(author, clock, j["run_day"], "a_")
     )
     j = j.join(
-        signer,
-        (j["h_UserGUID"] == signer["s_GUID"])
-        & clock.account_valid(signer["s_Expiry"], j["run_day"]),
-        "left",
+        signer, (j["h_UserGUID"] == signer["s_GUID"]) & on_roster(signer, clock, j["run_day"], "s_"), "left"
     )
     cat = active_categories(t)
     j = j.join(cat, j["DocReviewCategoryGUID"] == cat["c_GUID"], "left")
-    j = _with_divisions(j, t, clock)
 
     has_signer = F.col("s_GUID").isNotNull()
     return j.select(
@@ -160,10 +121,11 @@ def activity_rows(t, clock: RunClock) -> DataFrame:
         "DocumentGUID", "HQ_Visit_Number", "MRN", "Patient_Name", "Author_Date", "Signed_Date",
         "Date_Of_Service",
         note_type_expr("Document").alias("Note_Type"),
-        "Document", "Document_Name_GUID", "Authoring_Provider_ID", "Authoring_Provider",
-        first_non_null("s_ID", "Authoring_Provider_ID").alias("Attending_ID"),
-        first_non_null("s_Name", "Authoring_Provider").alias("Attending"),
-        yes_no(is_occupation("a_Occupation", s.resident_occupation)).alias("Resident_Involvement"),
+        "Document", "Document_Name_GUID", F.col("a_IDCode").alias("Authoring_Provider_ID"),
+        F.col("a_DisplayName").alias("Authoring_Provider"),
+        first_non_null("s_IDCode", "a_IDCode").alias("Attending_ID"),
+        first_non_null("s_DisplayName", "a_DisplayName").alias("Attending"),
+        yes_no(is_occupation("a_OccupationCode", s.resident_occupation)).alias("Resident_Involvement"),
         decode_status("DocumentStatusType", s).alias("Is_It_Finalized"),
         F.when(has_signer, replace_sentinel("s_Division", s.no_division, "a_Division"))
         .alias("Division"),

@@ -99,39 +99,41 @@ def division_timeline(t, settings: ExtractSettings = SETTINGS) -> DataFrame:
     )
 
 
-def attach_division(df: DataFrame, guid_col: str, as_of: Column, timeline: DataFrame, name: str, settings: ExtractSettings = SETTINGS) -> DataFrame:
-    """Add the division of user ``guid_col`` at instant ``as_of`` (a column of
-    ``df``).  The timeline's intervals are disjoint, so the row count of ``df``
-    never changes; users without a group get the sentinel."""
-    tl = timeline.select(
-        F.col("GUID").alias("_tl_guid"),
-        F.col("valid_after").alias("_tl_after"),
-        F.col("valid_until").alias("_tl_until"),
-        F.col("Division").alias(name),
-    )
-    cond = (
-        (df[guid_col] == tl["_tl_guid"])
-        & (tl["_tl_after"].isNull() | (as_of >= tl["_tl_after"]))
-        & (tl["_tl_until"].isNull() | (as_of < tl["_tl_until"]))
-    )
-    out = df.join(tl, cond, "left").drop("_tl_guid", "_tl_after", "_tl_until")
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(settings.no_division)))
+def roster_with_divisions(t, clock: RunClock) -> DataFrame:
+    """Roster candidates with their ``Division``, which holds for
+    ``valid_after <= as_of < valid_until`` (nulls are unbounded).
+
+    A one-day clock has one row per candidate, a range clock one for each
+    stretch of time; the stretches don't overlap and leave no gap.
+    """
+    settings = clock.settings
+    if clock.runs.single:
+        unbounded = F.lit(None).cast("timestamp_ntz")
+        div = divisions_at(t, clock.as_of(clock.single_day()), settings).drop("n_groups")
+        people = roster_candidates(t, settings).join(div, "GUID", "left")
+        people = people.withColumns({"valid_after": unbounded, "valid_until": unbounded})
+    else:
+        people = roster_candidates(t, settings).join(division_timeline(t, settings), "GUID", "left")
+    return people.withColumn("Division", F.coalesce(F.col("Division"), F.lit(settings.no_division)))
+
+
+def holds_at(as_of: Column, after: Column, until: Column) -> Column:
+    """Whether an instant lies in a stretch of the division timeline."""
+    return (after.isNull() | (as_of >= after)) & (until.isNull() | (as_of < until))
+
+
+def on_roster(people: DataFrame, clock: RunClock, run_day: Column, prefix: str = "") -> Column:
+    """Whether a row of ``roster_with_divisions`` (columns under ``prefix``)
+    holds at the run instant of ``run_day``."""
+    in_time = holds_at(clock.as_of(run_day), people[prefix + "valid_after"], people[prefix + "valid_until"])
+    return clock.account_valid(people[prefix + "AccountExpiryDtm"], run_day) & in_time
 
 
 def provider_roster(t, clock: RunClock) -> DataFrame:
     """Active billable providers with each primary identifier, occupation and
     one division, at the clock's run instant (single-day clock)."""
-    settings = clock.settings
-    run_day = clock.single_day()
-    cands = roster_candidates(t, settings).where(
-        clock.account_valid(F.col("AccountExpiryDtm"), run_day)
-    )
-    div = divisions_at(t, clock.as_of(run_day), settings).select("GUID", "Division")
-    return (
-        cands.join(div, "GUID", "left")
-        .withColumn("Division", F.coalesce(F.col("Division"), F.lit(settings.no_division)))
-        .select(*ROSTER_COLUMNS)
-    )
+    people = roster_with_divisions(t, clock)
+    return people.where(on_roster(people, clock, clock.single_day())).select(*ROSTER_COLUMNS)
 
 
 def user_divisions(t, clock: RunClock) -> DataFrame:

@@ -61,7 +61,7 @@ def base_world() -> dict:
 
 
 def tables_of(spark, world: dict) -> Tables:
-    frames = {n: spark.createDataFrame(world[n], schema_of(n)) for n in SCHEMAS}
+    frames = {n: spark.createDataFrame(world.get(n, []), schema_of(n)) for n in SCHEMAS}
     return Tables(spark, "/nonexistent", frames)
 
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from noteledger import jobs
-from noteledger.config import RunDays
+from noteledger.config import SETTINGS, RunDays
 from noteledger.functions.expressions import seconds_between, ts_lit
 from noteledger.plans import history
-from noteledger.plans.roster import attach_division, division_timeline, user_divisions
+from noteledger.plans.roster import division_timeline, holds_at, user_divisions
 from noteledger.functions.clock import clock_for
 from noteledger.sources.tables import Tables
 from noteledger.streaming.changelog import COMMITTED, SNAPSHOTS, batch_writer, current_rows
@@ -70,8 +70,8 @@ def test_division_at_the_instant_of_expiry(spark):
     users = spark.createDataFrame([(1, "ATTENDING", None, 1), (2, "ATTENDING", None, 1)], "GUID bigint, OccupationCode string, ExpiryDtm timestamp_ntz, Active int")
     t = Tables(spark, data_dir("sf0.01")).with_table("group_membership", members).with_table("user_account", users)
     one_day = {r["GUID"]: r["Division"] for r in user_divisions(t, clock_for(as_of)).collect()}
-    ranged = attach_division(users.select("GUID"), "GUID", ts_lit(as_of), division_timeline(t), "Division")
-    assert {r["GUID"]: r["Division"] for r in ranged.collect()} == one_day
+    ranged = users.join(division_timeline(t), "GUID").where(holds_at(ts_lit(as_of), F.col("valid_after"), F.col("valid_until")))
+    assert {r["GUID"]: r["Division"] or SETTINGS.no_division for r in ranged.collect()} == one_day
     assert one_day[1] == "Surg"
 
 

@@ -22,10 +22,9 @@ from tests.conftest import data_dir, row_bag
 def test_division_timeline_agrees_with_divisions_at_an_instant(spark, instant):
     t = Tables(spark, data_dir("odd"))
     users = t.group_membership.select(F.col("UserGUID").alias("GUID")).distinct()
-    timeline = roster.division_timeline(t)
-    via_timeline = roster.attach_division(
-        users.withColumn("as_of", ts_lit(instant)), "GUID", F.col("as_of"), timeline, "Division"
-    ).select("GUID", "Division")
+    at_instant = roster.holds_at(ts_lit(instant), F.col("valid_after"), F.col("valid_until"))
+    via_timeline = users.join(roster.division_timeline(t), "GUID", "left").where(at_instant).select(
+        "GUID", F.coalesce("Division", F.lit(SETTINGS.no_division)).alias("Division"))
     at = roster.divisions_at(t, ts_lit(instant)).select("GUID", "Division")
     direct = users.join(at, "GUID", "left").select(
         "GUID", F.coalesce("Division", F.lit(SETTINGS.no_division)).alias("Division"))
