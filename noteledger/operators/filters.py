@@ -14,13 +14,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def filter_equal(df: DataFrame, values: dict) -> DataFrame:
-    """Conjunction of equalities, e.g. ``{"Active": 1, "IsCanceled": 0}``."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
 
 def in_list(c, values: Iterable, folded: bool = False) -> Column:
     """Membership in a literal list; null fails (as does null under NOT)."""
@@ -61,14 +54,6 @@ def filter_unexpired(df: DataFrame, c, at: Column, inclusive: bool = False) -> D
     return df.where(unexpired(c, at, inclusive))
 
 
-def filter_window(df: DataFrame, c, start: Column, end: Column) -> DataFrame:
-    """Closed time range ``start <= c <= end``."""
-    return df.where(_col(c).between(start, end))
-
-
-def filter_lookback(df: DataFrame, c, cutoff: Column) -> DataFrame:
-    """Strictly newer than the cutoff, no upper bound; null fails."""
-    return df.where(_col(c) > cutoff)
 
 
 def open_or_recent(is_open: Column, time_cols: Iterable, cutoff: Column) -> Column:
@@ -77,7 +62,3 @@ def open_or_recent(is_open: Column, time_cols: Iterable, cutoff: Column) -> Colu
     for c in time_cols:
         cond = cond | F.coalesce(_col(c) > cutoff, F.lit(False))
     return cond
-
-
-def filter_open_or_recent(df: DataFrame, is_open: Column, time_cols: Iterable, cutoff: Column) -> DataFrame:
-    return df.where(open_or_recent(is_open, time_cols, cutoff))

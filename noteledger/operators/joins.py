@@ -22,11 +22,6 @@ def remap(c, mapping: tuple) -> Column:
     return F.when(c == F.lit(src), F.lit(dst)).otherwise(c)
 
 
-def prefixed(df: DataFrame, prefix: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rename columns with a role prefix so a table can play several roles."""
-    columns = columns or df.columns
-    return df.select(*[F.col(c).alias(prefix + c) for c in columns])
-
 
 def join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple], how: str = "inner", extra: Column | None = None) -> DataFrame:
     """Equi-join on pairs of (left column, right column), plus an optional
@@ -42,14 +37,6 @@ def join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple], how: str
     return left.join(right, cond, how)
 
 
-def semi_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple]) -> DataFrame:
-    """Rows of ``df`` with at least one match in ``other``; never multiplies."""
-    return join_on(df, other, pairs, "left_semi")
-
-
-def anti_join(df: DataFrame, other: DataFrame, pairs: Sequence[tuple]) -> DataFrame:
-    """Rows of ``df`` without a match in ``other``."""
-    return join_on(df, other, pairs, "left_anti")
 
 
 def flag_exists(df: DataFrame, other: DataFrame, pairs: Sequence[tuple], name: str) -> DataFrame:

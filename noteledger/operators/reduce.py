@@ -33,9 +33,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
     """Global ascending order (nulls first) by the given key expressions."""
     return df.orderBy(*[k.asc_nulls_first() for k in keys])
-
-
-def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first by a total ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

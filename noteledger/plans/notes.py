@@ -9,7 +9,7 @@ from noteledger.config import SETTINGS, ExtractSettings
 from noteledger.functions.clock import RunClock
 from noteledger.functions.expressions import first_non_null, fold_literal, fold_text, yes_no
 from noteledger.operators.filters import open_or_recent
-from noteledger.operators.joins import remap
+from noteledger.operators.joins import flag_exists, remap
 from noteledger.plans.roster import is_occupation, provider_roster
 
 
@@ -111,11 +111,9 @@ def resident_authored_notes(t, clock: RunClock) -> DataFrame:
     notes = eligible_recent_notes(t, clock).select(
         F.col("GUID").alias("DocumentGUID"), "AuthoredProviderGUID"
     )
-    residents = rostered_guids(t, clock, clock.settings.resident_occupation).withColumn(
-        "_resident", F.lit(True)
-    )
-    j = notes.join(residents, notes["AuthoredProviderGUID"] == residents["GUID"], "left")
+    residents = rostered_guids(t, clock, clock.settings.resident_occupation)
+    j = flag_exists(notes, residents, [("AuthoredProviderGUID", "GUID")], "by_resident")
     return j.select(
         "DocumentGUID", "AuthoredProviderGUID",
-        yes_no(F.col("_resident").isNotNull()).alias("Resident_Involvement"),
+        yes_no(F.col("by_resident")).alias("Resident_Involvement"),
     )
