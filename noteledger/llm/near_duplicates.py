@@ -56,36 +56,39 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return pa.array([sketch(shingles(t.as_buffer())) for t in texts], pa.binary())
 
 
-def _token(number: int) -> Column:
-    return F.substring("sketch", 4 * (number % COORDINATES) + 1, 4)
+def _token(number: Column) -> Column:
+    return F.substring("sketch", 4 * (number % COORDINATES) + 1, F.lit(4))
 
 
 def runs_for(recall: float, similarity: float, levels: int) -> int:
     """Runs after which a pair at the threshold shared a bucket with
     probability ``recall``: a first split on one token, then up to ``levels``
-    splits on two tokens each."""
+    splits on two tokens each.  This needs tokens of its own for each run:
+    runs that shared one would miss the same pairs."""
     kept = similarity * (1 - (1 - similarity) ** 2) ** levels
     return math.ceil(math.log(1 - recall) / math.log(1 - kept))
 
 
 def _buckets(texts: DataFrame, stage, runs: int, levels: int, limit: int) -> DataFrame:
-    """Buckets of texts that share a chosen path: ``group``, ``id``, ``size``."""
+    """Buckets of texts that share a chosen path: ``group``, ``id``, ``size``
+    and ``run``.  No two runs split on the same token, as long as the sketch has
+    enough of them."""
 
     def counted(paths: DataFrame) -> DataFrame:
         sizes = paths.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
         return stage(paths.join(sizes, "group"))
 
-    first = F.explode(F.array(*[F.xxhash64(F.lit(r), _token(r)) for r in range(runs)]))
-    members = counted(texts.select("id", first.alias("group")))
+    first = F.posexplode(F.array(*[F.xxhash64(F.lit(r), _token(F.lit(r))) for r in range(runs)]))
+    members = counted(texts.select("id", first.alias("run", "group")))
     done = []
     for level in range(levels):
         large = members.where(F.col("size") > limit)
         if large.isEmpty():
             break
         done.append(members.where(F.col("size") <= limit))
-        tokens = [runs + 2 * level, runs + 2 * level + 1]
-        deeper = F.explode(F.array(*[F.xxhash64("group", F.lit(t), _token(t)) for t in tokens]))
-        members = counted(large.join(texts.select("id", "sketch"), "id").select("id", deeper.alias("group")))
+        tokens = [runs * (1 + 2 * level + k) + F.col("run") for k in range(2)]
+        deeper = F.explode(F.array(*[F.xxhash64("group", t, _token(t)) for t in tokens]))
+        members = counted(large.join(texts.select("id", "sketch"), "id").select("id", "run", deeper.alias("group")))
     for more in done:
         members = members.unionByName(more)
     return members

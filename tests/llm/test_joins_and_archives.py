@@ -63,6 +63,20 @@ def test_near_duplicates_equal_brute_force(spark, limit):
     }
 
 
+def test_large_groups_lose_no_near_copies(spark):
+    # Each copy is similar enough to the first text only, at 0.82.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [base]
+    for i in range(1500):
+        texts.append(list(base))
+        for place in rng.sample(range(5, 295, 5), 6):
+            texts[-1][place] = f"x{i}"
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicate_classes(df, checkpoint_stage(spark), limit=20).collect()
+    assert len(rows) == 1501 and [r["doc_id"] for r in rows if r["class_id"] != 0 or r["n_links"] == 0] == []
+
+
 @pytest.mark.parametrize("limit", [16_000, 8])
 def test_near_vectors_equal_brute_force(spark, limit):
     rng = np.random.default_rng(3)
