@@ -2,7 +2,8 @@
 
 Phrases are looked up as runs of consecutive words.  Notices are found by an
 exact set-similarity join: every line that contains at least a given share of a
-template's distinct words.  Template words are put in global order of their
+template's distinct words, and every run of about as many words as the template
+that does, as notices are often wrapped over several lines.  Template words are put in global order of their
 frequency in the corpus, rarest first.  A line can only reach the threshold if
 it holds a word of the template's short rare prefix; length and positional
 filters then drop lines too short to reach it before the words are compared.
@@ -79,37 +80,64 @@ def notice_blocks(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     Only the notices, a short list given by the caller, are broadcast.
     """
+    return _similar(documents, notices, least, False).groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment"))
+
+
+def document_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
+    """The notices of each document, on one line or wrapped over several:
+    ``doc_id``, ``label`` and the best ``containment``.
+
+    Across lines, a notice of ``n`` words is looked for in every run of
+    ``n / least`` words, which leaves room for words between its own.
+    """
+    return _similar(documents, notices, least, True).groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
+
+
+def _similar(documents: DataFrame, notices: list[tuple[str, str]], least: float, across: bool) -> DataFrame:
+    """Lines, and with ``across`` also runs of words, that hold enough of a notice."""
     spark = documents.sparkSession
     table = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, label string, text string")
-    table = table.select("notice", "label", F.array_distinct(F.split(_words(F.col("text")), " ")).alias("words"))
+    table = table.select("notice", "label", F.split(_words(F.col("text")), " ").alias("all")).withColumn("words", F.array_distinct("all"))
     vocabulary = sorted({w for row in table.select("words").collect() for w in row["words"] if w})
     lines = F.split(_words(F.col("text"), _SIGNS_IN_LINE), "\n")
 
     # Global order: by the number of documents that hold the word.
-    held = F.array_intersect(F.array(*map(F.lit, vocabulary)), F.split(_words(F.col("text")), " "))
-    counts = {r["word"]: r["count"] for r in documents.select(F.explode(held).alias("word")).groupBy("word").count().collect()}
+    known = F.array_intersect(F.array(*map(F.lit, vocabulary)), F.split(_words(F.col("text")), " "))
+    counts = {r["word"]: r["count"] for r in documents.select(F.explode(known).alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
-    prefixes = []
+    prefixes, longest = [], 1
     for row in table.collect():
+        room = math.ceil(len(row["all"]) / least)
+        longest = max(longest, room)
         words = sorted(filter(None, row["words"]), key=order.index)
         need = max(1, math.ceil(least * len(words) - 1e-9))
-        prefixes += [(row["notice"], row["label"], words, need, i, w) for i, w in enumerate(words[:len(words) - need + 1])]
-    index = spark.createDataFrame(prefixes, "notice int, label string, words array<string>, need int, place int, word string")
+        prefixes += [(row["notice"], row["label"], words, need, room, i, w) for i, w in enumerate(words[:len(words) - need + 1])]
+    index = spark.createDataFrame(prefixes, "notice int, label string, words array<string>, need int, room int, place int, word string")
     rare = F.array(*map(F.lit, sorted({p[-1] for p in prefixes})))
 
-    blocks = (
+    blocks = F.transform(lines, lambda x: F.struct(x.alias("block"), F.lit(False).alias("run")))
+    if across:
+        # Runs start every ``longest`` words and are twice as long, so each place lies whole in one.
+        word = "(?:[^ ]++ ?+)"
+        runs = F.regexp_extract_all(_words(F.col("text")), F.lit(f"(?=({word}{{1,{2 * longest}}}+)){word}{{1,{longest}}}+"), F.lit(1))
+        blocks = F.concat(blocks, F.transform(runs, lambda x: F.struct(x.alias("block"), F.lit(True).alias("run"))))
+    held = (
         documents.where(F.arrays_overlap(F.split(_words(F.col("text")), " "), rare))
-        .select("doc_id", F.posexplode(lines).alias("line", "block"))
-        .select("doc_id", "line", F.array_intersect(F.array(*map(F.lit, order)), F.split("block", " ")).alias("held"))
+        .select("doc_id", F.posexplode(blocks).alias("line", "x"))
+        .select("doc_id", "line", F.when(F.col("x.run"), F.split("x.block", " ")).alias("run"), F.array_intersect(F.array(*map(F.lit, order)), F.split("x.block", " ")).alias("held"))
         .where(F.size("held") > 0)
     )
-    candidates = (
-        blocks.select("doc_id", "line", "held", F.posexplode("held").alias("at", "word"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("run") - F.col("room") + 1))
+    best = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("run", i, F.col("room"))))))
+    return (
+        held.select("doc_id", "line", "run", "held", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(index), "word")
         .where(F.size("held") >= F.col("need"))
         .where(F.least(F.size("words") - F.col("place"), F.size("held") - F.col("at")) >= F.col("need"))
         .withColumn("shared", F.size(F.array_intersect("words", "held")))
         .where(F.col("shared") >= F.col("need"))
+        .withColumn("shared", F.when(F.col("run").isNotNull(), best).otherwise(F.col("shared")))
+        .where(F.col("shared") >= F.col("need"))
+        .select("doc_id", "line", "label", (F.col("shared") / F.size("words")).alias("containment"))
     )
-    return candidates.groupBy("doc_id", "line", "label").agg(F.max(F.col("shared") / F.size("words")).alias("containment"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from noteledger.llm.contamination import contaminated_documents
 from noteledger.llm.language import identify_language, learn_languages
-from noteledger.llm.licenses import notice_blocks, phrase_places
+from noteledger.llm.licenses import document_notices, phrase_places
 from noteledger.llm.mixing import mix_sources, word_count
 from noteledger.llm.near_duplicates import near_duplicate_classes
 from noteledger.llm.near_vectors import near_vector_components
@@ -83,7 +83,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    notices = notice_blocks(documents).groupBy("doc_id").agg(F.collect_set("label").alias("noticed"), F.max("containment").alias("containment"))
+    notices = document_notices(documents).groupBy("doc_id").agg(F.collect_set("label").alias("noticed"), F.max("containment").alias("containment"))
     places = documents.select("doc_id", phrase_places(F.col("text")).alias("x")).select("doc_id", "x.*")
     found = places.join(notices.withColumnRenamed("doc_id", "noticed_id"), F.col("doc_id") == F.col("noticed_id"), "left")
     every = F.array_union("labels", F.coalesce("noticed", F.array().cast("array<string>")))
