@@ -15,6 +15,8 @@ bytes say nothing and are left out.  Null and empty texts contain no passage.
 
 from __future__ import annotations
 
+from bisect import bisect
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,6 +68,17 @@ def banded_alignment(passage: np.ndarray, text: np.ndarray, low: int, high: int,
     return int(row[best]), int(diagonals[best] + len(passage))
 
 
+def _apart(places: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Places (edits, start, end) in order of the text; of overlapping ones, that
+    with the fewest edits."""
+    kept: list[tuple[int, int, int]] = []
+    for edits, start, end in sorted(places):
+        at = bisect(kept, start, key=lambda x: x[1])
+        if (at == 0 or kept[at - 1][2] <= start) and (at == len(kept) or end <= kept[at][1]):
+            kept.insert(at, (edits, start, end))
+    return kept
+
+
 class PassageIndex:
     """The q-grams of a bounded set of passages."""
 
@@ -82,7 +95,7 @@ class PassageIndex:
         self.place = np.concatenate([np.arange(len(s)) for s in slots] or [np.empty(0, int)])[order]
 
     def search(self, text: str | bytes | None) -> list[dict]:
-        """The best place of each passage that the text contains."""
+        """Every place of each passage that the text contains."""
         data, origin = normalise(text)
         slots = _slots(data)
         begin = self.first[slots]
@@ -100,17 +113,17 @@ class PassageIndex:
         both = counts + np.where(np.diff(bands, append=-1) == 1, np.append(counts[1:], 0), 0)
         before = np.where(np.diff(bands, prepend=-2) == 1, 0, counts)
         item = bands >> 40
-        found: dict[int, tuple] = {}
+        found: dict[int, set[tuple]] = {}
         for k in np.flatnonzero(np.maximum(both, before) >= self.least[item]):
             i = int(item[k])
             low = int((bands[k] & ((1 << 40) - 1)) * (self.budgets[i] + 1)) - (1 << 20)
             place = self._align(i, data, low)
-            if place and (i not in found or place < found[i]):
-                found[i] = place
+            if place:
+                found.setdefault(i, set()).add(place)
         size = len(as_bytes(text))
         return [
             {"item_id": self.items[i][0], "start": int(origin[start]), "end": int(origin[end - 1]) + 1 if end else size, "edits": edits}
-            for i, (edits, start, end) in sorted(found.items())
+            for i, places in sorted(found.items()) for edits, start, end in _apart(places)
         ]
 
     def _align(self, i: int, data: np.ndarray, low: int) -> tuple[int, int, int] | None:
@@ -132,7 +145,7 @@ class PassageIndex:
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = 0.1, block_bytes: int = 4_000_000) -> DataFrame:
-    """One row for each passage that a document contains: ``doc_id``,
+    """One row for each place of a passage in a document: ``doc_id``,
     ``item_id``, ``start`` and ``end`` (code points), and ``edits``.
 
     The benchmark is searched for in blocks of about ``block_bytes``, so tasks

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from noteledger.llm.archives import arc_records, convert_archives, read_arc, read_warc
 from noteledger.llm.components import connected_components
-from noteledger.llm.contamination import banded_alignment, contaminated_documents
+from noteledger.llm.contamination import PassageIndex, banded_alignment, contaminated_documents
 from noteledger.llm.mixing import mix_sources, word_count
 from noteledger.llm.near_duplicates import near_duplicate_classes
 from noteledger.llm.near_vectors import near_vector_components
@@ -122,6 +122,15 @@ def test_benchmark_passages_are_found(spark):
     assert contaminated_documents(docs, bench.limit(0)).isEmpty() and contaminated_documents(docs.limit(0), bench).isEmpty()
 
 
+def test_every_place_of_a_passage_is_found():
+    passage = "a quick study of rivers shows that water finds its way down to the sea"
+    edited = passage.replace("quick", "brief")
+    text = f"{passage} {passage} and then {edited} " + "filler " * 50 + passage
+    found = PassageIndex([(7, passage)], 0.1).search(text)
+    assert [text[m["start"]:m["end"]] for m in found] == [passage, passage, edited, passage]
+    assert [m["edits"] > 0 for m in found] == [False, False, True, False]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 50 + 1), ("big", "mid", "tiny", None)[min(3, i % 37 % 9)]) for i in range(600)]
     rows += [(9000, None, "empty"), (9001, "", "big"), (9002, "x " * 30_000, "mid"), (1, "w w", "big")]
