@@ -15,6 +15,8 @@ from noteledger.llm.licenses import document_notices, phrase_places
 from noteledger.llm.mixing import mix_sources, word_count
 from noteledger.llm.near_duplicates import near_duplicate_classes
 from noteledger.llm.near_vectors import near_vector_components
+from noteledger.llm.page_text import extract_main_text
+from noteledger.llm.phrases import collocations
 from noteledger.llm.quality import learn_quality, quality_score
 from noteledger.llm.samples import fold, labelled_sample
 from noteledger.llm.secrets import learn_randomness, secret_spans
@@ -114,3 +116,14 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages that documents contain, whole or slightly edited."""
     return contaminated_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(_table(spark, tables_dir, "documents"), checkpoint_stage(spark))

@@ -8,6 +8,8 @@ computed for all words of a text at once.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -74,3 +76,12 @@ def shingles(text: str | bytes | None, width: int = 5) -> np.ndarray:
     for k in range(width):
         total = mix(total * np.uint64(31) + hashes[k:k + n])
     return np.unique(total)
+
+
+def letter_runs(documents: DataFrame, least_length: int = 1) -> DataFrame:
+    """Every run of Latin letters in ``text`` of at least ``least_length``
+    letters, with A-Z in lower case: ``doc_id``, ``word``."""
+    runs = F.explode(F.regexp_extract_all("text", F.lit(f"[A-Za-z\u00C0-\u00FF]{{{least_length},}}+"), F.lit(0)))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    word = F.when(F.col("word").rlike("[A-Z]"), F.translate("word", upper, upper.lower())).otherwise(F.col("word"))
+    return documents.select("doc_id", runs.alias("word")).select("doc_id", word.alias("word"))
