@@ -8,6 +8,9 @@ frequency in the corpus, rarest first.  A line can only reach the threshold if
 it holds a word of the template's short rare prefix; length and positional
 filters then drop lines too short to reach it before the words are compared.
 
+Some notices differ by a single word, which a threshold can't see.  Of such
+notices that match one block, the one that its words fit best counts.
+
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower
 case.  A null text is empty and has no words.
 """
@@ -25,13 +28,23 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
+for _label, _name in (("gpl", ""), ("lgpl", "Lesser "), ("agpl", "Affero ")):
+    NOTICES += [
+        (_label, f"This work is licensed under the GNU {_name}General Public License, version 3"),
+        (_label, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name}General Public License as published by the Free Software Foundation"),
+    ]
+for _label, _terms in (
+    ("cc-by", ""), ("cc-by-sa", "-ShareAlike"), ("cc-by-nd", "-NoDerivatives"),
+    ("cc-by-nc", "-NonCommercial"), ("cc-by-nc-sa", "-NonCommercial-ShareAlike"), ("cc-by-nc-nd", "-NonCommercial-NoDerivatives"),
+):
+    NOTICES.append((_label, f"This work is licensed under a Creative Commons Attribution{_terms} 4.0 International License"))
 _SIGNS = r"[\x00-/:-`{-\x7F]+"
 _SIGNS_IN_LINE = r"[\x00-\x09\x0B-/:-`{-\x7F]+"
 
@@ -80,7 +93,7 @@ def notice_blocks(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     Only the notices, a short list given by the caller, are broadcast.
     """
-    return _similar(documents, notices, least, False).groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment"))
+    return _best_fit(_similar(documents, notices, least, False)).groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment"))
 
 
 def document_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
@@ -90,7 +103,28 @@ def document_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTI
     Across lines, a notice of ``n`` words is looked for in every run of
     ``n / least`` words, which leaves room for words between its own.
     """
-    return _similar(documents, notices, least, True).groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
+    return _best_fit(_similar(documents, notices, least, True)).groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
+
+
+def _families(notices: list[set[str]], least: float) -> list[int]:
+    """For each notice the first one that it is linked to by notices which hold
+    ``least`` of each other's words."""
+    family = list(range(len(notices)))
+    for i, words in enumerate(notices):
+        for j in range(i):
+            if len(words & notices[j]) >= least * max(len(words), len(notices[j])):
+                low, high = sorted((family[i], family[j]))
+                family = [low if f == high else f for f in family]
+    return family
+
+
+def _best_fit(matches: DataFrame) -> DataFrame:
+    """Of the notices of a family that match a block, those that share the
+    largest part of their words with it, and of these the longest."""
+    fit = F.struct("fit", "near")
+    best = matches.groupBy("doc_id", "line", "is_run", "family").agg(F.max(fit).alias("best"))
+    same = [F.col(f"m.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("doc_id", "line", "is_run", "family")]
+    return matches.alias("m").join(best.alias("b"), [*same, F.struct("m.fit", "m.near") == F.col("b.best")]).select("m.*")
 
 
 def _similar(documents: DataFrame, notices: list[tuple[str, str]], least: float, across: bool) -> DataFrame:
@@ -106,14 +140,15 @@ def _similar(documents: DataFrame, notices: list[tuple[str, str]], least: float,
     counts = {r["word"]: r["count"] for r in documents.select(F.explode(known).alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
-    prefixes, longest = [], 1
-    for row in table.collect():
+    prefixes, longest, rows = [], 1, table.orderBy("notice").collect()
+    families = _families([set(filter(None, row["words"])) for row in rows], least)
+    for row, family in zip(rows, families):
         room = math.ceil(len(row["all"]) / least)
         longest = max(longest, room)
         words = sorted(filter(None, row["words"]), key=order.index)
         need = max(1, math.ceil(least * len(words) - 1e-9))
-        prefixes += [(row["notice"], row["label"], words, need, room, i, w) for i, w in enumerate(words[:len(words) - need + 1])]
-    index = spark.createDataFrame(prefixes, "notice int, label string, words array<string>, need int, room int, place int, word string")
+        prefixes += [(row["notice"], family, row["label"], words, need, room, i, w) for i, w in enumerate(words[:len(words) - need + 1])]
+    index = spark.createDataFrame(prefixes, "notice int, family int, label string, words array<string>, need int, room int, place int, word string")
     rare = F.array(*map(F.lit, sorted({p[-1] for p in prefixes})))
 
     blocks = F.transform(lines, lambda x: F.struct(x.alias("block"), F.lit(False).alias("run")))
@@ -125,19 +160,21 @@ def _similar(documents: DataFrame, notices: list[tuple[str, str]], least: float,
     held = (
         documents.where(F.arrays_overlap(F.split(_words(F.col("text")), " "), rare))
         .select("doc_id", F.posexplode(blocks).alias("line", "x"))
-        .select("doc_id", "line", F.when(F.col("x.run"), F.split("x.block", " ")).alias("run"), F.array_intersect(F.array(*map(F.lit, order)), F.split("x.block", " ")).alias("held"))
+        .select("doc_id", "line", F.split("x.block", " ").alias("all"), F.col("x.run").alias("is_run"), F.array_intersect(F.array(*map(F.lit, order)), F.split("x.block", " ")).alias("held"))
         .where(F.size("held") > 0)
     )
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("run") - F.col("room") + 1))
-    best = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("run", i, F.col("room"))))))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("all") - F.col("room") + 1))
+    best = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("all", i, F.col("room"))))))
     return (
-        held.select("doc_id", "line", "run", "held", F.posexplode("held").alias("at", "word"))
+        held.select("doc_id", "line", "is_run", "all", "held", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(index), "word")
         .where(F.size("held") >= F.col("need"))
         .where(F.least(F.size("words") - F.col("place"), F.size("held") - F.col("at")) >= F.col("need"))
         .withColumn("shared", F.size(F.array_intersect("words", "held")))
         .where(F.col("shared") >= F.col("need"))
-        .withColumn("shared", F.when(F.col("run").isNotNull(), best).otherwise(F.col("shared")))
+        # Close together: within as many words as the notice may take up.
+        .withColumn("near", best)
+        .withColumn("shared", F.when(F.col("is_run"), F.col("near")).otherwise(F.col("shared")))
         .where(F.col("shared") >= F.col("need"))
-        .select("doc_id", "line", "label", (F.col("shared") / F.size("words")).alias("containment"))
+        .select("doc_id", "line", "is_run", "family", "label", "near", (F.col("near") / F.size("words")).alias("fit"), (F.col("shared") / F.size("words")).alias("containment"))
     )

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from noteledger.llm.cells import compare_cells, cut_groups, segments
+from noteledger.llm.cells import bins_for, compare_cells, cut_groups, segments
 from noteledger.llm.components import Groups, connected_components
 from noteledger.llm.words import shingles
 
@@ -39,6 +39,8 @@ _SHIFTS = _RANDOM.integers(0, 1 << 63, COORDINATES, np.uint64)
 _ROWS_PER_BIN = 20_000
 _SKETCHES_PER_PART = 4_000
 _BYTES_PER_BIN = 8_000_000
+#: Characters of the texts in one part of a group that is compared exactly.
+_TEXT_PER_PART = 4_000_000
 
 
 def sketch(hashes: np.ndarray) -> bytes | None:
@@ -154,8 +156,8 @@ def _exact(similarity: float):
 def near_duplicate_classes(documents: DataFrame, stage: Callable[[DataFrame], DataFrame], similarity: float = 0.8, recall: float = 0.999, levels: int = 2, limit: int = 1000) -> DataFrame:
     """For each row of ``documents`` (``doc_id``, ``text``): ``doc_id``,
     ``n_links`` (other documents it links with), ``class_id`` (the smallest id
-    reachable by links) and ``kept`` (whether it is the one of its class that
-    stays).  ``stage`` writes a table and reads it back.
+    reachable by links), ``kept`` (whether it is the one of its class that
+    stays) and ``text_md5``, which tells texts under one id apart.  ``stage`` writes a table and reads it back.
 
     Counting the links of ``n`` different texts that are all alike takes
     ``n * n / 2`` comparisons, spread over tasks; copies don't add to it.
@@ -168,15 +170,17 @@ def near_duplicate_classes(documents: DataFrame, stage: Callable[[DataFrame], Da
     )
     members = _buckets(texts, stage, runs_for(recall, similarity, levels), levels, limit)
     cells = cut_groups(members.select("group", "id", "size"), _SKETCHES_PER_PART)
-    bins = 1 + members.count() // _ROWS_PER_BIN
+    bins = bins_for(members, _SKETCHES_PER_PART, _ROWS_PER_BIN)
     # Four standard errors of the estimate below the threshold.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
     likely = compare_cells(cells.join(texts.select("id", "sketch"), "id"), bins, _likely(least))
     groups = connected_components(likely, stage)
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = stage(groups.join(sizes, "component").join(texts.select("id", "copies", "length", "digest"), "id").withColumnRenamed("component", "group"))
-    bins = 1 + (members.agg(F.sum(F.col("length") * F.ceil(F.col("size") / limit))).first()[0] or 0) // _BYTES_PER_BIN
+    members = groups.join(texts.select("id", "copies", "length", "digest"), "id").withColumnRenamed("component", "group")
+    # Long texts count for several, so that parts are bounded in rows and bytes.
+    room = F.greatest(F.lit(1.0), F.col("length") * limit / _TEXT_PER_PART)
+    members = stage(members.join(members.groupBy("group").agg(F.sum(room).alias("size")), "group"))
+    bins = bins_for(members, limit, _BYTES_PER_BIN, F.col("length"))
     # Large tables always shuffle here; asking for it keeps small ones on the same plan.
     found = members.hint("merge").join(documents.select(F.col("doc_id").alias("id"), "text"), "id").where(F.md5("text") == F.col("digest")).dropDuplicates(["id"])
     cells = cut_groups(found.select("group", "id", "size", "copies", "text"), limit)
@@ -188,7 +192,8 @@ def near_duplicate_classes(documents: DataFrame, stage: Callable[[DataFrame], Da
         texts.select("id", "digest", "copies").join(linked, "id", "left").join(classes, "id", "left")
         .select(F.col("digest").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("class_id"))
     )
-    rows = profiles.select("doc_id", F.when(F.col("sketch").isNotNull(), F.col("digest")).alias("digest"))
+    # Texts without words match no digest; keys of their own keep them from meeting in one task.
+    rows = profiles.select("doc_id", F.col("digest").alias("text_md5"), F.when(F.col("sketch").isNotNull(), F.col("digest")).otherwise(F.xxhash64("doc_id").cast("string")).alias("digest"))
     joined = rows.join(by_text, F.col("digest") == F.col("of"), "left")
     class_id = F.coalesce("class_id", "doc_id")
-    return joined.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), class_id.alias("class_id"), F.coalesce(class_id == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return joined.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), class_id.alias("class_id"), F.coalesce(class_id == F.col("doc_id"), F.lit(True)).alias("kept"), "text_md5")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteledger.llm.cells import compare_cells, cut_groups, segments
+from noteledger.llm.cells import bins_for, compare_cells, cut_groups, segments
 from noteledger.llm.components import Groups, connected_components
 
 _ROWS_PER_BIN = 20_000
@@ -129,8 +129,9 @@ def near_vector_components(vectors: DataFrame, stage: Callable[[DataFrame], Data
     members = placed.select("id", "block", "dimension", visits.alias("v")).select("id", "block", "v.visitor", F.xxhash64("dimension", "block", "v.at").alias("group"))
     members = stage(members)
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    cells = cut_groups(members.join(sizes, "group"), limit).join(distinct.select("id", "copies", "dimension", "vector"), "id")
-    links = stage(compare_cells(cells, 1 + members.count() // _ROWS_PER_BIN, _compare(least, blocks)))
+    members = members.join(sizes, "group")
+    cells = cut_groups(members, limit).join(distinct.select("id", "copies", "dimension", "vector"), "id")
+    links = stage(compare_cells(cells, bins_for(members, limit, _ROWS_PER_BIN), _compare(least, blocks)))
     components = connected_components(links, stage)
 
     linked = links.groupBy("id").agg(F.sum("links").alias("links"))
@@ -138,6 +139,8 @@ def near_vector_components(vectors: DataFrame, stage: Callable[[DataFrame], Data
         distinct.select("id", "digest", "copies").join(linked, "id", "left").join(components, "id", "left")
         .select(F.col("digest").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    joined = rows.select("vec_id", "digest").join(by_value, F.col("digest") == F.col("of"), "left")
+    # Unusable vectors match no digest; keys of their own keep them from meeting in one task.
+    keys = F.coalesce("digest", F.xxhash64("vec_id").cast("string")).alias("digest")
+    joined = rows.select("vec_id", keys).join(by_value, F.col("digest") == F.col("of"), "left")
     component = F.coalesce("component_id", "vec_id")
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -56,7 +56,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     offending sentences."""
     documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = fold(F.col("doc_id"), 4) == 2
-    model = learn_toxicity(labelled_sample(documents, labels, "toxic", ~held_out, TOXICITY_SAMPLE))
+    sample = checkpoint_stage(spark)(labelled_sample(documents, labels, "toxic", ~held_out, TOXICITY_SAMPLE))
+    model = learn_toxicity(sample)
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("found"))
     return scored.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.sentences"

@@ -78,9 +78,14 @@ class RandomnessModel:
         codes = _CODE[as_bytes(text)]
         starts, ends = word_spans(codes, np.arange(_SYMBOLS) > 0)
         long = ends - starts >= self.least_length
-        for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+        covered = np.zeros(len(text) + 1, np.int32)
+        for _, start, end, _ in known:
+            covered[start:end] = 1
+        covered = np.cumsum(covered)
+        free = covered[ends[long] - 1] - covered[starts[long]] + np.diff(covered, prepend=0)[starts[long]] == 0
+        for start, end in zip(starts[long][free].tolist(), ends[long][free].tolist()):
             score = float(self.ratio[codes[start:end - 1], codes[start + 1:end]].sum())
-            if score > self.threshold and not any(s < end and start < e for _, s, e, _ in known):
+            if score > self.threshold:
                 found.append((3, start, end, score))
         return sorted(found, key=lambda x: (x[1], x[0]))
 
@@ -110,10 +115,6 @@ def learn_randomness(documents: DataFrame) -> RandomnessModel:
     return RandomnessModel(np.log(secret) - np.log(ordinary / ordinary.sum(axis=1, keepdims=True)))
 
 
-def _characters(text: bytes, position: int) -> int:
-    return position - np.count_nonzero((as_bytes(text)[:position] & 0xC0) == 0x80)
-
-
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
     """An array of the text's secrets with kind, span and score."""
 
@@ -122,7 +123,10 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
         rows = []
         for x in texts:
             raw = x.as_buffer().to_pybytes()
-            rows.append([{"kind": KINDS[k], "start": _characters(raw, s), "end": _characters(raw, e), "score": v} for k, s, e, v in model.spans(raw)])
+            found = model.spans(raw)
+            # Characters that start before each byte, counted once for all spans.
+            before = np.concatenate([[0], np.cumsum((as_bytes(raw) & 0xC0) != 0x80)]) if found else None
+            rows.append([{"kind": KINDS[k], "start": int(before[s]), "end": int(before[e]), "score": v} for k, s, e, v in found])
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
         return pa.array(rows, pa.list_(kind))
 

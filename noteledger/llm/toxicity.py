@@ -78,26 +78,12 @@ class ToxicityModel:
         return float(1 - (1 - self.leak) * np.prod(1 - p)), found
 
 
-def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, vocabulary: int = 2048, least_documents: int = 4, rounds: int = 200, rate: float = 0.05) -> ToxicityModel:
-    """Fit on (word hashes, sentence numbers) of each document.
-
-    The vocabulary is the words whose presence in a document departs most from
-    the labels' base rate; the rest can't move a sentence score.
-    """
-    empty = ToxicityModel(np.empty(0, np.uint64), np.empty(0), -30.0, 0.0)
+def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, words: np.ndarray, seen: np.ndarray, toxic: np.ndarray, rounds: int = 200, rate: float = 0.05) -> ToxicityModel:
+    """Fit on (word hashes, sentence numbers) of each document, for the sorted
+    ``words``, which ``seen`` documents hold, ``toxic`` of them toxic ones."""
     if not len(documents) or not labels.any():
-        return empty
-    present = [np.unique(h) for h, _ in documents]
-    words, seen = np.unique(np.concatenate(present), return_counts=True)
-    found, counts = np.unique(np.concatenate([h for h, y in zip(present, labels) if y]), return_counts=True)
-    toxic = np.zeros(len(words))
-    toxic[np.searchsorted(words, found)] = counts
-    del present
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -30.0, 0.0)
     base = labels.mean()
-    excess = (toxic - seen * base) / np.sqrt(seen * base * (1 - base) + 1)
-    kept = np.sort(np.argsort(np.where(seen >= least_documents, -excess, np.inf), kind="stable")[:vocabulary])
-    kept = kept[(seen[kept] >= least_documents) & (excess[kept] > 2)]
-    words = words[kept]
     if not len(words):
         return ToxicityModel(words, np.empty(0), -30.0, float(base))
     keys = []
@@ -111,7 +97,7 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, voca
     # Weights of the words, then the bias and the log-odds of the leak.  Each word
     # starts at its own log-odds; else the first words to explain a document
     # would leave nothing to learn for the others in it.
-    odds = np.log((toxic[kept] + base) / (seen[kept] - toxic[kept] + 1 - base) * (1 - base) / base)
+    odds = np.log((toxic + base) / (seen - toxic + 1 - base) * (1 - base) / base)
     model = np.concatenate([odds, [-5.0, np.log(base / 4 / (1 - base / 4))]])
     first, second = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, rounds + 1):
@@ -127,15 +113,42 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, voca
     return ToxicityModel(words, model[:-2], float(model[-2]), float(1 / (1 + np.exp(-model[-1]))))
 
 
-def learn_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Fit on a bounded ``sample`` with columns ``text`` and ``label`` (0 or 1).
-    Tasks split the texts; the driver gets the words of the sample only."""
+def _telling_words(sample: DataFrame, vocabulary: int, least_documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words whose presence in a document departs most from the labels'
+    base rate, with the number of documents and of toxic ones that hold them.
+    The rest can't move a sentence score."""
+
+    def count(batches):
+        for batch in batches:
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = np.unique(sentence_words(text.as_buffer())[0]).view(np.int64)
+                yield pa.record_batch([pa.array(words), pa.array(np.full(len(words), int(label)))], ["word", "toxic"])
+
+    size = sample.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
+    base = (size["toxic"] or 0) / max(1, size["n"])
+    texts = sample.select("label", F.coalesce("text", F.lit("")).cast("binary"))
+    counted = texts.mapInArrow(count, "word long, toxic long").groupBy("word").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic"))
+    excess = (F.col("toxic") - F.col("seen") * base) / F.sqrt(F.col("seen") * base * (1 - base) + 1)
+    table = counted.where((F.col("seen") >= least_documents) & (excess > 2)).orderBy(excess.desc(), "word").limit(vocabulary).toArrow()
+    words = table.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], table.column("seen").to_numpy()[order], table.column("toxic").to_numpy()[order]
+
+
+def learn_toxicity(sample: DataFrame, vocabulary: int = 2048, least_documents: int = 4) -> ToxicityModel:
+    """Fit on a bounded ``sample`` with columns ``text`` and ``label`` (0 or 1),
+    which is read three times.  Tasks count and split the texts; the driver gets
+    the ``vocabulary`` and where its words stand."""
+    words, seen, toxic = _telling_words(sample, vocabulary, least_documents)
 
     @F.arrow_udf("struct<hashes: binary, sentences: binary>")
     def split(texts: pa.Array) -> pa.Array:
-        found = [sentence_words(t.as_buffer())[:2] for t in texts]
-        # A word counts once a sentence.
-        pairs = [np.unique(np.stack([h, s.astype(np.uint64)]), axis=1) for h, s in found]
+        pairs = []
+        for text in texts:
+            hashes, sentence = sentence_words(text.as_buffer())[:2]
+            known = np.isin(hashes, words)
+            # A word counts once a sentence.
+            pairs.append(np.unique(np.stack([hashes[known], sentence[known].astype(np.uint64)]), axis=1))
         return pa.StructArray.from_arrays(
             [pa.array([h.tobytes() for h, _ in pairs], pa.binary()), pa.array([s.astype(np.int32).tobytes() for _, s in pairs], pa.binary())],
             ["hashes", "sentences"],
@@ -147,7 +160,7 @@ def learn_toxicity(sample: DataFrame) -> ToxicityModel:
         (np.frombuffer(h.as_buffer(), np.uint64), np.frombuffer(s.as_buffer(), np.int32).astype(np.int64))
         for h, s in zip(table.column("hashes"), table.column("sentences"))
     ]
-    return fit(documents, table.column("label").to_numpy())
+    return fit(documents, table.column("label").to_numpy(), words, seen, toxic)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

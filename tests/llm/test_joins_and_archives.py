@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from noteledger.llm.archives import arc_records, convert_archives, read_arc, read_warc
+from noteledger.llm.cells import bins_for, cut_groups, deal
 from noteledger.llm.components import connected_components
 from noteledger.llm.contamination import PassageIndex, banded_alignment, contaminated_documents
 from noteledger.llm.mixing import mix_sources, word_count
@@ -196,3 +197,25 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     mixed = corpus_pipeline.mix_to_targets(spark, current, data_dir("sf0.001"))
     words = mixed.agg(F.sum("mix_words"), F.sum(word_count(F.col("text")))).first()
     assert words[0] == words[1]
+
+
+def test_bins_stay_level_as_a_group_grows(spark):
+    for size in (2_000, 8_000, 32_000):
+        members = spark.range(size).select("id", F.lit(1).alias("group"), F.lit(size).alias("size"))
+        cells = deal(cut_groups(members, 400), bins_for(members, 400, 2_000))
+        rows = cells.groupBy("bin").count().agg(F.avg("count"), F.max("count")).first()
+        assert rows[0] <= 2_600 and rows[1] <= 8_000
+
+
+def test_pipeline_tells_texts_under_one_id_apart(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (None, b), (None, c), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*r, "s", 1) for r in rows], "doc_id long, text string, source string, mix_words int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] or "" for r in kept) == sorted([a, b, c, "", ""])
+    spark.createDataFrame([(7, a)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in clean) == sorted((i or 0, t or "") for i, t in rows if t != a)
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert mixed.columns == ["doc_id", "text", "source", "mix_words", "mix_position"] and mixed.count()
