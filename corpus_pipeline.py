@@ -29,16 +29,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicate_classes(docs, checkpoint_stage(spark))
-    dropped = classes.where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each near-duplicate class.  Rows are told apart by
+    id and text, so ids may be missing or repeated."""
+    key, digest = F.xxhash64("doc_id", "text"), F.md5(F.coalesce("text", F.lit("")))
+    classes = near_duplicate_classes(docs.select(key.alias("doc_id"), "text"), checkpoint_stage(spark))
+    dropped = classes.where("not kept").select(F.col("doc_id").alias("dropped_key"), F.col("text_md5").alias("dropped_text"))
+    kept = docs.join(dropped, (key == F.col("dropped_key")) & (digest == F.col("dropped_text")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
+    """Drop documents that contain a benchmark passage, by id and text."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return docs.join(contaminated_documents(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text"))
+    leaks = contaminated_documents(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak_key")).distinct()
+    return docs.join(leaks, key == F.col("leak_key"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,8 +55,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: each document as often as the mix takes it, in the
     order of the mix.  ``words`` is what a row adds; the document that the end
-    of its source's target cuts through is cut there."""
-    mixed = mix_sources(docs, word_count(F.col("text")), checkpoint_stage(spark), docs.columns, ordered=False)
+    of its source's target cuts through is cut there.  Columns of the documents
+    that have the names of results are replaced."""
+    columns = [c for c in docs.columns if c.lower() not in ("mix_words", "mix_position")]
+    mixed = mix_sources(docs, word_count(F.col("text")), checkpoint_stage(spark), columns, ordered=False)
     whole = F.floor(F.col("taken") / F.col("size"))
     passes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)).alias("pass")
     rows = mixed.where("taken > 0").select("document", "size", "taken", whole.alias("whole"), "finish", "source_size", "target", passes)
@@ -59,7 +66,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     text = F.when(words < F.col("size"), take_words(F.col("document.text"), words)).otherwise(F.col("document.text"))
     position = F.col("finish") + F.col("pass") * F.col("source_size") / F.col("target")
     return rows.select(
-        *[text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in docs.columns],
+        *[text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in columns],
         words.alias("mix_words"), position.alias("mix_position"),
     ).orderBy("mix_position", "doc_id")
 
