@@ -41,6 +41,10 @@ STATUS_LABELS = {
 }
 UNKNOWN_STATUS_LABEL = "Check SCM"
 
+# Codes that mean a note is signed off, and those that mean it is not; others say neither.
+FINISHED_CODES = (2, 3, 6, 7)
+UNFINISHED_CODES = (1, 5, 9)
+
 # Status labels that mean a note is signed off (final or complete).
 FINISHED_LABELS = ("Final", "Complete", "Final,Appended", "Complete,Appended")
 

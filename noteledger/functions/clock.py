@@ -32,9 +32,12 @@ class RunClock:
     is the run instant and ``L = as_of - lookback``.
     """
 
-    def __init__(self, runs: RunDays, settings: ExtractSettings = SETTINGS):
+    def __init__(self, runs: RunDays, settings: ExtractSettings = SETTINGS, delays: dict[str, int] | None = None):
+        """``delays`` sets single rules to an instant some days after the run:
+        ``account`` expiries, ``membership`` expiries or the ``lookback``."""
         self.runs = runs
         self.settings = settings
+        self.delays = delays or {}
 
     # --- the reported day of a change-log row -------------------------------
     def in_window(self, history_dtm: Column) -> Column:
@@ -83,11 +86,13 @@ class RunClock:
             return ts_lit(self.runs.window_end)
         return self.window_start(run_day) + interval_seconds(86399)
 
-    def as_of(self, run_day: Column) -> Column:
+    def as_of(self, run_day: Column, rule: str = "") -> Column:
+        """The run instant, or the one at which a ``rule`` is tested."""
+        delay = self.delays.get(rule, 0)
         if self.runs.single:
-            return ts_lit(self.runs.as_of)
+            return ts_lit(self.runs.as_of + timedelta(days=delay))
         t = self.runs.run_time
-        offset = 86400 * (1 + self.runs.rerun_delay_days) + t.hour * 3600 + t.minute * 60 + t.second
+        offset = 86400 * (1 + self.runs.rerun_delay_days + delay) + t.hour * 3600 + t.minute * 60 + t.second
         start = self.window_start(run_day) + interval_seconds(offset)
         if t.microsecond:
             start = start + F.make_interval(
@@ -98,8 +103,8 @@ class RunClock:
 
     def lookback(self, run_day: Column) -> Column:
         if self.runs.single:
-            return ts_lit(self.runs.as_of - timedelta(days=self.settings.lookback_days))
-        return self.as_of(run_day) - interval_days(self.settings.lookback_days)
+            return ts_lit(self.runs.as_of + timedelta(days=self.delays.get("lookback", 0) - self.settings.lookback_days))
+        return self.as_of(run_day, "lookback") - interval_days(self.settings.lookback_days)
 
     def earliest_lookback(self) -> Column:
         """The smallest lookback cutoff of the run: a safe pre-filter bound."""
@@ -110,7 +115,7 @@ class RunClock:
         grace period and the window start."""
         grace = interval_days(self.settings.account_grace_days)
         return expiry.isNull() | (
-            (expiry > self.as_of(run_day) - grace) & (expiry > self.window_start(run_day))
+            (expiry > self.as_of(run_day, "account") - grace) & (expiry > self.window_start(run_day))
         )
 
 

@@ -1,7 +1,7 @@
 """One entry point per report: ``name(spark, tables_dir) -> DataFrame``.
 
 Each reads the source tables of ``tables_dir`` with declared schemas.  Reports
-at one instant take it as ``as_of``; the others run with the default range.  Jobs that publish data (the daily extract,
+at one instant take it as ``as_of``, those over a range its first and last day.  Jobs that publish data (the daily extract,
 the backfill, the merged history, the validated history, the day layout and
 the roster snapshots) write under the session's shared work folder
 (``spark.checkpoint.dir``) and return what they wrote.
@@ -11,27 +11,27 @@ from __future__ import annotations
 
 import hashlib
 import os
-from datetime import date, datetime, timedelta
-from uuid import uuid4
+from datetime import date, datetime, time, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from noteledger.config import DEFAULT_AS_OF, SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock, clock_for
-from noteledger.functions.expressions import ts_lit
 from noteledger.operators.reduce import sort_rows
-from noteledger.plans import activity, coding, extract, history, notes, observations, quality, reports, roster, sketches
+from noteledger.plans import activity, coding, drift, extract, history, notes, observations, quality, reports, roster, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
-from noteledger.sources.daytable import read_days, replace_days
-from noteledger.sources.sinks import checkpoint_stage, overwrite_day, overwrite_partitions, workspace_dir
+from noteledger.sources.daytable import days_made_from, read_days, replace_days
+from noteledger.sources.sinks import checkpoint_stage, overwrite_day, workspace_dir
 from noteledger.sources.tables import SCHEMAS, Tables
 
 BACKFILL_FIRST_DAY = date(2026, 1, 2)
 BACKFILL_LAST_DAY = date(2026, 3, 1)
 REPORT_WINDOW = datetime(2026, 2, 20, 1, 47), datetime(2026, 2, 20, 17, 49, 59, 997000)
+RUN_TIME = time(6)
+#: First instant of the change log.
+LOG_START = datetime(2026, 1, 1)
 ROSTER_AS_OF_A = datetime(2026, 2, 1, 6, 0, 0)
 ROSTER_AS_OF_B = DEFAULT_AS_OF
 DAY_OVER_DAY = date(2026, 3, 1)
@@ -117,19 +117,6 @@ def apply_corrections(corrections: DataFrame, table_dir: str) -> None:
     load_extract_days(kept.unionByName(fixed), table_dir, days)
 
 
-MANIFEST = "run_day date, inputs string, finished timestamp"
-
-
-def _done_days(spark: SparkSession, manifest: str, inputs: str) -> set:
-    """Days whose published rows come from the given inputs."""
-    try:
-        days = spark.read.schema(MANIFEST).parquet(manifest)
-        latest = days.groupBy("run_day").agg(F.max_by("inputs", "finished").alias("inputs"))
-        return {r["run_day"] for r in latest.where(F.col("inputs") == inputs).collect()}
-    except AnalysisException:
-        return set()  # nothing finished yet
-
-
 def _inputs(t: Tables, runs: RunDays, settings: ExtractSettings) -> str:
     """What a published day depends on: the version of the source files (name,
     size and time of change of each), the run time, its delay and the settings."""
@@ -144,51 +131,27 @@ def _inputs(t: Tables, runs: RunDays, settings: ExtractSettings) -> str:
 def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int = 64, recompute: bool = False, settings: ExtractSettings = SETTINGS) -> list[date]:
     """Produce the extract for every day of ``runs``, one partition per day.
 
-    Days are computed in chunks of ``chunk_days`` with one plan per chunk.
-    After each chunk its days are recorded in ``<out_dir>/_days_done``; a
-    rerun after a stop computes only days not recorded (or every day when
-    ``recompute``).  A record also names the inputs, so a day is computed anew
-    once the source tables, the run time or the settings differ.  A recomputed day replaces its partition, also when it
-    is now empty.  Returns the days computed.
+    Days are computed in chunks of ``chunk_days`` with one plan per chunk, and
+    each chunk is one load: its days change all at once, together with the
+    record of their inputs.  A rerun after a stop computes only days that were
+    not loaded, or whose source tables, run time or settings were others (every
+    day when ``recompute``).  Returns the days computed.
     """
-    spark = t.spark
-    manifest = os.path.join(out_dir, "_days_done")
     inputs = _inputs(t, runs, settings)
-    done = set() if recompute else _done_days(spark, manifest, inputs)
-    todo = [d for d in runs.days() if d not in done]
+    done = set() if recompute else days_made_from(t.spark, out_dir, inputs)
     computed: list[date] = []
-    checkpoint = checkpoint_stage(spark)
-    for part in runs.subset(todo):
+    for part in runs.subset([d for d in runs.days() if d not in done]):
         for start in range(0, len(part.days()), chunk_days):
             days = part.days()[start:start + chunk_days]
             chunk = RunDays(days[0], days[-1], runs.run_time, runs.rerun_delay_days)
-            present: set = set()
-
-            def stage(latest: DataFrame) -> DataFrame:
-                # The extract has rows for a day exactly when its latest-status
-                # rows exist, so the staged rows also tell which days are empty.
-                latest = checkpoint(latest)
-                present.update(r["run_day"] for r in latest.select("run_day").distinct().collect())
-                return latest
-
-            rows = extract.extract_backfill(t, RunClock(chunk, settings), stage)
-            if present:
-                overwrite_partitions(rows.repartitionByRange("run_day", "DocumentGUID"), out_dir, "run_day")
-            empty = rows.limit(0).drop("run_day")
-            for d in days:
-                if d not in present:
-                    overwrite_day(empty, out_dir, "run_day", d.isoformat())
-            spark.createDataFrame([(d, inputs) for d in days], "run_day date, inputs string").withColumn("finished", F.current_timestamp()).write.mode("append").parquet(manifest)
+            rows = extract.extract_backfill(t, RunClock(chunk, settings), checkpoint_stage(t.spark))
+            replace_days(rows.withColumnRenamed("run_day", "day"), out_dir, days, "DocumentGUID", inputs)
             computed.extend(days)
     return computed
 
 
 def read_backfill(spark: SparkSession, out_dir: str, runs: RunDays) -> DataFrame:
-    schema = extract_schema().add("run_day", DateType())
-    df = spark.read.schema(schema).option("basePath", out_dir).parquet(
-        os.path.join(out_dir, "run_day=*")
-    )
-    return df.where(F.col("run_day").between(F.lit(runs.first_day), F.lit(runs.last_day)))
+    return read_extract_days(spark, out_dir, runs.days())
 
 
 # --- entry points ----------------------------------------------------------
@@ -209,18 +172,29 @@ def roster_identifier_conflicts(spark, tables_dir, as_of=None):
     return roster.roster_identifier_conflicts(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def roster_change_log(spark, tables_dir):
-    """Roster at two instants, written as dated snapshots, and their changes."""
+def roster_change_log(spark, tables_dir, as_of_a=ROSTER_AS_OF_A, as_of_b=ROSTER_AS_OF_B):
+    """Roster at two instants, written as dated snapshots, and their changes.
+    Both come from one read of the tables."""
     t = _tables(spark, tables_dir)
+    people = checkpoint_stage(spark)(roster.roster_timeline(t))
     out = _work(spark, "roster_snapshots", tables_dir)
     snapshots = []
-    for as_of in (ROSTER_AS_OF_A, ROSTER_AS_OF_B):
-        rows = roster.provider_roster(t, clock_for(as_of)).distinct()
+    for as_of in (as_of_a, as_of_b):
+        rows = roster.provider_roster(t, clock_for(as_of), people).distinct()
         path = overwrite_day(rows, out, "as_of", as_of.strftime("%Y-%m-%dT%H%M%S"))
         snapshots.append(spark.read.schema(rows.schema).parquet(path))
     return roster.roster_change_log(*snapshots)
 
 
+def roster_history(spark, tables_dir, first=LOG_START, last=DEFAULT_AS_OF):
+    """Write the roster's versions; ``roster.roster_as_known`` reads from them
+    the roster of any instant between ``first`` and ``last``."""
+    rows = roster.roster_history(_tables(spark, tables_dir), first, last)
+    out = _work(spark, "roster_history", tables_dir)
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def document_activity(spark, tables_dir, as_of=None):
     return activity.document_activity(_tables(spark, tables_dir), clock_for(as_of))
 
@@ -243,29 +217,29 @@ def daily_note_extract(spark, tables_dir, as_of=None):
     return read_daily_extract(spark, out, RunDays.for_as_of(as_of).first_day)
 
 
-def extract_backfill_range(spark, tables_dir):
-    """Publish (resumably) the extract of every day of the default range."""
-    return _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def extract_backfill_range(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY, run_time=RUN_TIME):
+    """Publish (resumably) the extract of every day of a range."""
+    return _published_backfill(spark, tables_dir, first_day, last_day, run_time)
 
 
-def _published_backfill(spark: SparkSession, tables_dir: str, first: date, last: date) -> DataFrame:
+def _published_backfill(spark: SparkSession, tables_dir: str, first: date, last: date, run_time: time = RUN_TIME) -> DataFrame:
     """The published extract of every day from ``first`` to ``last``: the
     resumable backfill computes only days not yet published, then the
     reports read the published partitions (pruned to the range)."""
     t = _tables(spark, tables_dir)
     out = _work(spark, "extract_backfill", tables_dir)
-    runs = RunDays(first, last)
+    runs = RunDays(first, last, run_time)
     run_extract_backfill(t, out, runs)
     return read_backfill(spark, out, runs)
 
 
-def division_daily_volume(spark, tables_dir):
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def division_daily_volume(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
     return reports.division_daily_volume(rows)
 
 
-def attending_daily_workload(spark, tables_dir):
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def attending_daily_workload(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
     return reports.attending_daily_workload(rows)
 
 
@@ -401,20 +375,10 @@ def history_day_partitioning(spark, tables_dir):
 
 
 def history_upsert(spark, tables_dir):
-    """Merge the change log into the current-history table month by month
-    (the order rows arrive in), reload the last month (a no-op), and return
-    the merged table.  Each run builds the table anew, so that it holds what
-    the source holds; ``history.upsert_history`` keeps a lasting one."""
-    t = _tables(spark, tables_dir)
-    table = os.path.join(_work(spark, "history_current", tables_dir), uuid4().hex)
-    h = t.document_history
-    month = F.trunc("HistoryDtm", "month")
-    months = sorted(r["m"] for r in h.select(month.alias("m")).where("m is not null").distinct().collect())
-    # Bounds on the column itself reach the scan; a computed month doesn't.
-    batches = [h.where((F.col("HistoryDtm") >= ts_lit(m)) & (F.col("HistoryDtm") < ts_lit((m + timedelta(days=32)).replace(day=1)))) for m in months]
-    batches.append(h.where(F.col("HistoryDtm").isNull()))
-    for batch in batches + batches[-2:]:
-        history.upsert_history(spark, table, batch)
+    """Bring the lasting table of current history up to date with the change
+    log, and return it."""
+    table = _work(spark, "history_current", tables_dir)
+    history.follow_history(_tables(spark, tables_dir).document_history, table)
     return history.read_current_history(spark, table)
 
 
@@ -454,13 +418,13 @@ def resident_cosign_sla(spark, tables_dir, as_of=None):
     return reports.resident_cosign_sla(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def ready_visits_trend(spark, tables_dir):
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def ready_visits_trend(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
     return reports.ready_visits_trend(rows)
 
 
-def attending_signer_fallback_trend(spark, tables_dir):
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def attending_signer_fallback_trend(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
     return reports.attending_signer_fallback_trend(rows)
 
 
@@ -476,6 +440,12 @@ def extract_rerun_drift(spark, tables_dir):
     return reports.extract_rerun_drift(first.select(*cols), again.select(*cols))
 
 
+def extract_rerun_drift_reasons(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=RERUN_DAY):
+    """Why notes' rows differ between each morning's run and a rerun later."""
+    runs = RunDays(first_day, last_day)
+    return drift.drift_reasons(drift.extract_versions(_tables(spark, tables_dir), runs, RERUN_DELAY_DAYS, checkpoint_stage(spark)))
+
+
 def report_for_window(spark, tables_dir, as_of=None, window=REPORT_WINDOW):
     """Both result sets of one run, as published: 1 the activity, 2 the extract."""
     folders = publish_report(_tables(spark, tables_dir), _work(spark, "report_for_window", tables_dir), as_of, window)
@@ -484,22 +454,22 @@ def report_for_window(spark, tables_dir, as_of=None, window=REPORT_WINDOW):
     return first.unionByName(second, allowMissingColumns=True).select("result_set", *EXTRACT_COLUMNS, *only_first)
 
 
-def coding_database_load(spark, tables_dir):
+def coding_database_load(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
     """Load the published extracts into the coders' lasting note table and
     return each note as its newest extract shows it."""
     table = _work(spark, "coding_notes", tables_dir)
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
-    load_extract_days(rows, table, RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY).days())
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
+    load_extract_days(rows, table, RunDays(first_day, last_day).days())
     return coding.newest_per_note(read_extract_days(spark, table))
 
 
-def uncoded_visit_worklist(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def uncoded_visit_worklist(spark, tables_dir, as_of=DEFAULT_AS_OF, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
     return coding.uncoded_visit_worklist(_tables(spark, tables_dir), rows, as_of)
 
 
-def authors_blocking_coding(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+def authors_blocking_coding(spark, tables_dir, as_of=DEFAULT_AS_OF, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
     return coding.authors_blocking_coding(_tables(spark, tables_dir), rows, as_of)
 
 
@@ -507,19 +477,27 @@ def changes_after_coding(spark, tables_dir, as_of=None):
     return coding.changes_after_coding(_tables(spark, tables_dir), clock_for(as_of))
 
 
-def coding_wait_times(spark, tables_dir):
+def reopened_notes(spark, tables_dir):
+    return coding.reopened_notes(_tables(spark, tables_dir))
+
+
+def time_until_final(spark, tables_dir, start=LOG_START, as_of=None):
+    return coding.time_until_final(_tables(spark, tables_dir), clock_for(as_of), start)
+
+
+def coding_wait_times(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
     """How long visits wait for coding; also writes a summary per day."""
-    rows = _published_backfill(spark, tables_dir, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
-    waits = coding.coding_wait_times(_tables(spark, tables_dir), rows, RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY).run_time)
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
+    waits = coding.coding_wait_times(_tables(spark, tables_dir), rows, RunDays(first_day, last_day).run_time)
     waits = checkpoint_stage(spark)(waits)
     coding.coding_waits_by_day(waits).write.mode("overwrite").parquet(_work(spark, "coding_waits_by_day", tables_dir))
     return waits
 
 
-def late_change_corrections(spark, tables_dir):
+def late_change_corrections(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
     """Correct the extracts as published each morning for changes logged only
     later, and return the corrections."""
-    t, runs = _tables(spark, tables_dir), RunDays(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    t, runs = _tables(spark, tables_dir), RunDays(first_day, last_day)
     complete = _published_backfill(spark, tables_dir, runs.first_day, runs.last_day)
     clock, stage = RunClock(runs), checkpoint_stage(spark)
     published = stage(extract.extract_backfill(coding.known_by_run(t, clock), clock, stage))

@@ -14,7 +14,7 @@ with one scan of each table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noteledger.functions.clock import RunClock
@@ -35,8 +35,18 @@ ACTIVITY_COLUMNS = [
 NOTE_KEYS = ["ClientGUID", "ChartGUID", "clientvisitGUID", "DocumentGUID"]
 
 
-def activity_rows(t, clock: RunClock) -> DataFrame:
-    """Result set 1 plus the ``run_day`` each row reports on."""
+def within_lookback(clock: RunClock) -> Column:
+    """Whether a change's note and visit are recent enough for its run."""
+    cutoff = clock.lookback(F.col("run_day"))
+    return (F.col("Author_Date") > cutoff) & (
+        F.col("v_open")
+        | F.coalesce(F.col("v_DischargeDtm") > cutoff, F.lit(False))
+        | F.coalesce(F.col("v_CloseDtm") > cutoff, F.lit(False))
+    )
+
+
+def note_changes(t, clock: RunClock) -> DataFrame:
+    """Every change in the window to an eligible note, with note and visit."""
     s = clock.settings
     earliest = clock.earliest_lookback()
 
@@ -78,12 +88,6 @@ def activity_rows(t, clock: RunClock) -> DataFrame:
     kinds = t.care_document_type.select(
         F.col("GUID").alias("Document_Name_GUID"), "DocReviewCategoryGUID"
     )
-    # Divisions join the small roster, never the changes.
-    people = roster_with_divisions(t, clock)
-    author = people.select(*[F.col(c).alias("a_" + c) for c in people.columns])
-    signer = people.where(is_occupation("OccupationCode", s.attending_occupation)).select(
-        *[F.col(c).alias("s_" + c) for c in people.columns]
-    )
 
     # The one-day change log drives the plan: join it to its notes first.
     j = h.join(
@@ -99,13 +103,21 @@ def activity_rows(t, clock: RunClock) -> DataFrame:
         & (j["d_ChartGUID"] == v["ChartGUID"])
         & (j["d_ArcType"] == v["v_ArcType"]),
     )
-    cutoff = clock.lookback(F.col("run_day"))
-    j = j.where(
-        F.col("v_open")
-        | F.coalesce(F.col("v_DischargeDtm") > cutoff, F.lit(False))
-        | F.coalesce(F.col("v_CloseDtm") > cutoff, F.lit(False))
+    j = j.where(within_lookback(clock)).join(kinds, j["d_KindGUID"] == kinds["Document_Name_GUID"])
+    return j.drop("h_ClientGUID", "h_DocGUID", "h_ArcType", "d_ClientGUID", "d_ChartGUID", "d_VisitGUID", "d_ArcType", "d_KindGUID", "v_ArcType")
+
+
+def activity_rows(t, clock: RunClock, changes: DataFrame | None = None) -> DataFrame:
+    """Result set 1 plus the ``run_day`` each row reports on.  ``changes`` gives
+    the run's ``note_changes``, if a caller has them."""
+    s = clock.settings
+    # Divisions join the small roster, never the changes.
+    people = roster_with_divisions(t, clock)
+    author = people.select(*[F.col(c).alias("a_" + c) for c in people.columns])
+    signer = people.where(is_occupation("OccupationCode", s.attending_occupation)).select(
+        *[F.col(c).alias("s_" + c) for c in people.columns]
     )
-    j = j.join(kinds, j["d_KindGUID"] == kinds["Document_Name_GUID"])
+    j = note_changes(t, clock) if changes is None else changes
     j = j.join(
         author, (j["AuthoredProviderGUID"] == author["a_GUID"]) & on_roster(author, clock, j["run_day"], "a_")
     )

@@ -12,11 +12,13 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noteledger.config import FINISHED_LABELS
+from noteledger.config import FINISHED_CODES, FINISHED_LABELS, UNFINISHED_CODES
 from noteledger.functions.clock import RunClock, interval_seconds
 from noteledger.functions.expressions import decode_status, hours_between, seconds_between, ts_lit
 from noteledger.plans.extract import EXTRACT_COLUMNS
-from noteledger.plans.notes import visit_note_match
+from noteledger.plans.history import reduce_to_current
+from noteledger.plans.notes import eligible_recent_notes, visit_note_match
+from noteledger.plans.roster import user_divisions
 
 
 def _finished() -> Column:
@@ -134,3 +136,60 @@ def late_change_corrections(published: DataFrame, complete: DataFrame) -> DataFr
     seen = published.select(*note).distinct().withColumn("seen", F.lit(True))
     corrected = complete.join(one_sided.select(*note), note, "left_semi").join(seen, note, "left")
     return corrected.select(*complete.columns, F.when(F.col("seen"), "changed").otherwise("missed").alias("correction"))
+
+
+def reopened_notes(t) -> DataFrame:
+    """Notes that were finished and became unfinished again: how often, when and
+    by whom last, for how many hours in all, and whether they still are.
+
+    Only changes that turn a note finished or unfinished matter; statuses that
+    do neither leave a note as it was.
+    """
+    finished = F.col("DocumentStatusType").isin(*FINISHED_CODES)
+    telling = reduce_to_current(t.document_history).where(finished | F.col("DocumentStatusType").isin(*UNFINISHED_CODES))
+    order = Window.partitionBy("ClientDocGUID").orderBy("HistoryDtm", "GUID")
+    states = telling.select("ClientDocGUID", "HistoryDtm", "GUID", "UserGUID", finished.alias("finished"))
+    turns = states.withColumn("before", F.lag("finished").over(order)).where(F.col("before").isNull() | (F.col("before") != F.col("finished")))
+    # Turns alternate, so the next one after a reopening finishes the note.
+    turns = turns.withColumn("until", F.lead("HistoryDtm").over(order))
+    reopening = F.col("before") & ~F.col("finished")
+    last = F.max(F.when(reopening, F.struct("HistoryDtm", "GUID", "UserGUID")))
+    seconds = (F.col("until") - F.col("HistoryDtm")).cast("interval second").cast("decimal(18,6)")
+    notes = turns.groupBy("ClientDocGUID").agg(
+        F.count_if(reopening).alias("n_reopened"), last.alias("last"), F.sum(F.when(reopening, seconds)).alias("seconds"),
+        F.max(F.struct("HistoryDtm", "GUID", (~F.col("finished")).alias("open"))).alias("end"),
+    ).where("n_reopened > 0")
+    visits = t.client_document.groupBy("GUID").agg(F.min("ClientVisitGUID").alias("VisitGUID"))
+    return notes.join(visits, F.col("ClientDocGUID") == F.col("GUID"), "left").select(
+        F.col("ClientDocGUID").alias("DocumentGUID"), "VisitGUID", "n_reopened", F.col("last.HistoryDtm").alias("last_reopened_at"),
+        F.col("last.UserGUID").alias("reopened_by"), (F.coalesce("seconds", F.lit(0)).cast("double") / 3600).alias("hours_reopened"),
+        F.col("end.open").alias("still_open"),
+    )
+
+
+def time_until_final(t, clock: RunClock, start: datetime) -> DataFrame:
+    """Per division, the share of notes still open after so many hours, for
+    notes written since ``start``.
+
+    Notes that are open at the run instant count as at risk for as long as they
+    were watched (a product-limit estimate).
+    """
+    as_of = clock.as_of(clock.single_day())
+    notes = eligible_recent_notes(t, clock).where(F.col("AuthoredDtm").between(ts_lit(start), as_of))
+    log = t.document_history.where(F.col("DocumentStatusType").isin(*FINISHED_CODES) & F.col("HistoryDtm").between(ts_lit(start), as_of))
+    # One row per note that became final, so busy notes don't multiply.
+    log = log.select(F.col("ClientDocGUID").alias("GUID"), "ClientGUID", "ArcType", "HistoryDtm")
+    final = notes.select("GUID", "ClientGUID", "ArcType", "AuthoredDtm").distinct().join(log, ["GUID", "ClientGUID", "ArcType"])
+    final = final.where(F.col("HistoryDtm") >= F.col("AuthoredDtm")).groupBy("GUID", "ClientGUID", "ArcType", "AuthoredDtm").agg(F.min("HistoryDtm").alias("final_at"))
+    watched = notes.join(final, ["GUID", "ClientGUID", "ArcType", "AuthoredDtm"], "left")
+    hours = F.floor((F.coalesce("final_at", as_of) - F.col("AuthoredDtm")).cast("interval second").cast("decimal(18,6)") / 3600).cast("int")
+    divisions = user_divisions(t, clock).groupBy(F.col("GUID").alias("AuthoredProviderGUID")).agg(F.min("Division").alias("Division"))
+    counted = watched.select("AuthoredProviderGUID", hours.alias("hours"), F.col("final_at").isNotNull().alias("final"))
+    counted = counted.groupBy("AuthoredProviderGUID", "hours").agg(F.count("*").alias("n"), F.count_if("final").alias("n_final"))
+    by_hour = counted.join(divisions, "AuthoredProviderGUID", "left").groupBy("Division", "hours").agg(F.sum("n").alias("n"), F.sum("n_final").alias("n_final"))
+    onward = Window.partitionBy("Division").orderBy(F.desc("hours")).rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = by_hour.withColumn("n_at_risk", F.sum("n").over(onward)).where("n_final > 0")
+    so_far = Window.partitionBy("Division").orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select(
+        "Division", "hours", "n_at_risk", "n_final", F.product(1 - F.col("n_final") / F.col("n_at_risk")).over(so_far).alias("share_open")
+    )

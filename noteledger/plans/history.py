@@ -10,13 +10,15 @@ landing whole in one task.
 from __future__ import annotations
 
 import os
+from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType
 
 from noteledger.functions.clock import RunClock, interval_seconds
-from noteledger.functions.expressions import decode_status, seconds_between
+from noteledger.functions.expressions import decode_status, seconds_between, ts_lit
 from noteledger.operators.reduce import latest_per_key
 from noteledger.sources.daytable import read_days, replace_days
 from noteledger.sources.sinks import overwrite_partitions
@@ -283,3 +285,44 @@ def upsert_history(spark: SparkSession, table_dir: str, batch: DataFrame) -> Non
 
 def read_current_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_days(spark, table_dir, schema_of("document_history")).select(*HISTORY_COLUMNS)
+
+
+BATCHES = "month date, n bigint, digest decimal(38,0), seq timestamp"
+
+
+def follow_history(log: DataFrame, table_dir: str) -> list[date | None]:
+    """Merge into the current-history table what is new in the change log.
+
+    The log counts as one batch per month of change.  A batch whose rows are the
+    same as when it was last merged is skipped, so a call without news reads
+    the log once and writes nothing.  If rows have gone from the log that the
+    table still holds, the table is made anew, in one load.  Returns the months merged.
+    """
+    spark, place = log.sparkSession, os.path.join(table_dir, "batches")
+    month = F.trunc("HistoryDtm", "month")
+    row = F.xxhash64(*HISTORY_COLUMNS, *[F.col(c).isNull() for c in HISTORY_COLUMNS]).cast("decimal(38,0)")
+    now = {r["month"]: (r["n"], r["digest"]) for r in log.groupBy(month.alias("month")).agg(F.count("*").alias("n"), F.sum(row).alias("digest")).collect()}
+    try:
+        last = spark.read.schema(BATCHES).parquet(place).groupBy("month").agg(F.max(F.struct("seq", "n", "digest")).alias("x")).collect()
+        before = {r["month"]: (r["x"]["n"], r["x"]["digest"]) for r in last if r["x"]["n"]}
+    except AnalysisException:
+        before = {}  # nothing merged yet
+    changed = sorted((m for m in {*now, *before} if now.get(m) != before.get(m)), key=lambda m: (m is None, m))
+    if not changed:
+        return []
+    table = read_current_history(spark, table_dir)
+    kept = log.select(*[F.col(c).alias("k_" + c) for c in HISTORY_COLUMNS])
+    gone = table.join(kept, [F.col(c).eqNullSafe(F.col("k_" + c)) for c in HISTORY_COLUMNS], "left_anti")
+    if not gone.isEmpty():
+        rows = with_history_day(reduce_to_current(log))
+        days = {r["day"] for r in read_days(spark, table_dir, schema_of("document_history")).select("day").union(rows.select("day")).distinct().collect()}
+        replace_days(rows, table_dir, days, "ClientDocGUID")
+    else:
+        for m in changed:
+            # Bounds on the column itself reach the scan; a computed month doesn't.
+            at = F.col("HistoryDtm")
+            end = None if m is None else (m + timedelta(days=32)).replace(day=1)
+            upsert_history(spark, table_dir, log.where(at.isNull() if m is None else (at >= ts_lit(m)) & (at < ts_lit(end))))
+    record = [(m, *now.get(m, (0, None)), datetime.now()) for m in changed]
+    spark.createDataFrame(record, BATCHES).coalesce(1).write.mode("append").parquet(place)
+    return changed

@@ -54,12 +54,13 @@ def active_values(t) -> DataFrame:
     ).select(F.col("ClientGUID").alias("lv_ClientGUID"), "ParentGUID", "Value")
 
 
-def observation_summary(t, keys: DataFrame, key_cols: Sequence[str], cutoff: Column, row_cutoff: Column | None = None, settings: ExtractSettings = SETTINGS) -> DataFrame:
+def observation_summary(t, keys: DataFrame, key_cols: Sequence[str], cutoff: Column, row_cutoff: Column | None = None, settings: ExtractSettings = SETTINGS, known_by: Column | None = None) -> DataFrame:
     """Per row of ``keys`` (distinct; columns ``key_cols`` ending with
     ClientGUID, ChartGUID, DocumentGUID): ``attested`` (bool),
     ``n_attestations``, ``Service`` (smallest value) and ``n_values``
     (distinct values).  ``cutoff`` is a literal lower bound on RecordedDtm;
-    ``row_cutoff``, an expression over ``keys``, is the exact per-row bound."""
+    ``row_cutoff``, an expression over ``keys``, is the exact per-row bound, and
+    ``known_by`` an upper one (null: none), for runs that know less than today."""
     obs = relevant_observations(t, cutoff, settings)
     cond = (
         (obs["o_ClientGUID"] == keys["ClientGUID"])
@@ -68,6 +69,8 @@ def observation_summary(t, keys: DataFrame, key_cols: Sequence[str], cutoff: Col
     )
     if row_cutoff is not None:
         cond = cond & (obs["RecordedDtm"] > row_cutoff)
+    if known_by is not None:
+        cond = cond & (known_by.isNull() | (obs["RecordedDtm"] <= known_by))
     o = keys.join(obs, cond)
     lv = active_values(t)
     o = o.join(

@@ -9,12 +9,14 @@ such group remains.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noteledger.config import SETTINGS, ExtractSettings
 from noteledger.functions.clock import RunClock
-from noteledger.functions.expressions import fold_literal, fold_text
+from noteledger.functions.expressions import fold_literal, fold_text, ts_lit
 from noteledger.operators.filters import in_list, starts_with_folded, unexpired
 
 ROSTER_COLUMNS = ["GUID", "DisplayName", "IDCode", "OccupationCode", "Division"]
@@ -99,6 +101,12 @@ def division_timeline(t, settings: ExtractSettings = SETTINGS) -> DataFrame:
     )
 
 
+def roster_timeline(t, settings: ExtractSettings = SETTINGS) -> DataFrame:
+    """Roster candidates with the division of each stretch of time."""
+    people = roster_candidates(t, settings).join(division_timeline(t, settings), "GUID", "left")
+    return people.withColumn("Division", F.coalesce(F.col("Division"), F.lit(settings.no_division)))
+
+
 def roster_with_divisions(t, clock: RunClock) -> DataFrame:
     """Roster candidates with their ``Division``, which holds for
     ``valid_after <= as_of < valid_until`` (nulls are unbounded).
@@ -107,14 +115,12 @@ def roster_with_divisions(t, clock: RunClock) -> DataFrame:
     stretch of time; the stretches don't overlap and leave no gap.
     """
     settings = clock.settings
-    if clock.runs.single:
-        unbounded = F.lit(None).cast("timestamp_ntz")
-        div = divisions_at(t, clock.as_of(clock.single_day()), settings).drop("n_groups")
-        people = roster_candidates(t, settings).join(div, "GUID", "left")
-        people = people.withColumns({"valid_after": unbounded, "valid_until": unbounded})
-    else:
-        people = roster_candidates(t, settings).join(division_timeline(t, settings), "GUID", "left")
-    return people.withColumn("Division", F.coalesce(F.col("Division"), F.lit(settings.no_division)))
+    if not clock.runs.single:
+        return roster_timeline(t, settings)
+    unbounded = F.lit(None).cast("timestamp_ntz")
+    div = divisions_at(t, clock.as_of(clock.single_day(), "membership"), settings).drop("n_groups")
+    people = roster_candidates(t, settings).join(div, "GUID", "left")
+    return people.withColumns({"valid_after": unbounded, "valid_until": unbounded, "Division": F.coalesce("Division", F.lit(settings.no_division))})
 
 
 def holds_at(as_of: Column, after: Column, until: Column) -> Column:
@@ -125,17 +131,49 @@ def holds_at(as_of: Column, after: Column, until: Column) -> Column:
 def on_roster(people: DataFrame, clock: RunClock, run_day: Column, prefix: str = "") -> Column:
     """Whether a row of ``roster_with_divisions`` (columns under ``prefix``)
     holds at the run instant of ``run_day``."""
-    in_time = holds_at(clock.as_of(run_day), people[prefix + "valid_after"], people[prefix + "valid_until"])
+    in_time = holds_at(clock.as_of(run_day, "membership"), people[prefix + "valid_after"], people[prefix + "valid_until"])
     return clock.account_valid(people[prefix + "AccountExpiryDtm"], run_day) & in_time
 
 
-def provider_roster(t, clock: RunClock) -> DataFrame:
+def provider_roster(t, clock: RunClock, people: DataFrame | None = None) -> DataFrame:
     """Active billable providers with each primary identifier, occupation and
-    one division, at the clock's run instant (single-day clock)."""
-    people = roster_with_divisions(t, clock)
+    one division, at the clock's run instant (single-day clock).  ``people``
+    gives the ``roster_timeline``, if a caller has it for several instants."""
+    people = roster_with_divisions(t, clock) if people is None else people
     return people.where(on_roster(people, clock, clock.single_day())).select(*ROSTER_COLUMNS)
 
 
+def roster_history(t, first: datetime, last: datetime, settings: ExtractSettings = SETTINGS) -> DataFrame:
+    """The roster as versions: each distinct row with the longest unbroken
+    periods ``valid_from <= as_of < valid_to`` in which it belongs to the roster.
+
+    Periods start at ``first`` at the earliest; ``valid_to`` is null for rows
+    that still belong at ``last``.
+    """
+    people = roster_timeline(t, settings)
+    # An account counts for the grace period after its expiry, and no longer
+    # than until the day it expired on is the one reported.
+    expiry = F.col("AccountExpiryDtm")
+    reported = F.date_trunc("day", expiry - F.expr("interval 1 microsecond")).cast("timestamp_ntz") + F.expr("interval 2 days")
+    end = F.least(F.least(expiry + F.make_dt_interval(F.lit(settings.account_grace_days)), reported), F.col("valid_until"))
+    forever = ts_lit(datetime(9999, 12, 31))
+    spans = people.select(
+        "GUID", "DisplayName", "IDCode", "OccupationCode", "Division",
+        F.greatest(F.coalesce("valid_after", ts_lit(first)), ts_lit(first)).alias("start"), F.coalesce(end, forever).alias("end"),
+    ).where((F.col("start") < F.col("end")) & (F.col("start") <= ts_lit(last)))
+    # Periods of equal rows that touch or overlap are one.
+    order = Window.partitionBy(*ROSTER_COLUMNS).orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("period", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = spans.groupBy(*ROSTER_COLUMNS, "period").agg(F.min("start").alias("valid_from"), F.max("end").alias("end"))
+    return merged.select(*ROSTER_COLUMNS, "valid_from", F.when(F.col("end") <= ts_lit(last), F.col("end")).alias("valid_to"))
+
+
+def roster_as_known(versions: DataFrame, as_of: datetime) -> DataFrame:
+    """The roster at an instant, from the versions of ``roster_history``."""
+    return versions.where(holds_at(ts_lit(as_of), F.col("valid_from"), F.col("valid_to"))).select(*ROSTER_COLUMNS)
+
+
 def user_divisions(t, clock: RunClock) -> DataFrame:
     """One division per user account (every account), with the number of
     distinct current division groups (0 with the sentinel)."""

@@ -550,3 +550,46 @@ waits AS (
   FROM ready r)
 SELECT VisitGUID, ready_at, coded_at, date_diff('microsecond', ready_at, coded_at) / 3600000000.0, coded_before FROM waits
 """
+
+REOPENED_NOTES_SQL = f"""
+WITH current AS (
+  SELECT * FROM ({HISTORY_UPSERT_SQL})
+), states AS (
+  SELECT ClientDocGUID, HistoryDtm, GUID, UserGUID, DocumentStatusType IN (2, 3, 6, 7) AS finished
+  FROM current WHERE DocumentStatusType IN (1, 2, 3, 5, 6, 7, 9)
+), turns AS (
+  SELECT *, lag(finished) OVER w AS before,
+    min(CASE WHEN finished THEN HistoryDtm END) OVER (PARTITION BY ClientDocGUID ORDER BY HistoryDtm, GUID ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS closed_at,
+    last_value(finished) OVER (PARTITION BY ClientDocGUID ORDER BY HistoryDtm, GUID ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS ends_finished
+  FROM states WINDOW w AS (PARTITION BY ClientDocGUID ORDER BY HistoryDtm, GUID)
+), reopenings AS (
+  SELECT *, row_number() OVER (PARTITION BY ClientDocGUID ORDER BY HistoryDtm DESC, GUID DESC) AS latest
+  FROM turns WHERE before AND NOT finished
+)
+SELECT ClientDocGUID, (SELECT min(ClientVisitGUID) FROM client_document d WHERE d.GUID = ClientDocGUID),
+  count(*), max(HistoryDtm), max(CASE WHEN latest = 1 THEN UserGUID END),
+  sum(coalesce(date_diff('microsecond', HistoryDtm, closed_at), 0)) / 3.6e9, NOT bool_and(ends_finished)
+FROM reopenings GROUP BY ClientDocGUID
+"""
+
+TIME_UNTIL_FINAL_SQL = f"""
+WITH notes AS (
+  SELECT n.*, (
+    SELECT min(h.HistoryDtm) FROM document_history h
+    WHERE h.ClientDocGUID = n.GUID AND h.ClientGUID = n.ClientGUID AND h.ArcType = n.ArcType
+      AND h.DocumentStatusType IN (2, 3, 6, 7) AND h.HistoryDtm BETWEEN n.AuthoredDtm AND TIMESTAMP '2026-03-02 06:00:00'
+  ) AS final_at
+  FROM ({ELIGIBLE_RECENT_NOTES_SQL}) n
+  WHERE AuthoredDtm BETWEEN TIMESTAMP '2026-01-01' AND TIMESTAMP '2026-03-02 06:00:00'
+), durations AS (
+  SELECT (SELECT min(Division) FROM ({USER_DIVISIONS_SQL}) u WHERE u.GUID = AuthoredProviderGUID) AS Division,
+    CAST(date_diff('microsecond', AuthoredDtm, coalesce(final_at, TIMESTAMP '2026-03-02 06:00:00')) // 3600000000 AS INT) AS hours,
+    final_at IS NOT NULL AS final
+  FROM notes
+), steps AS (
+  SELECT Division, hours, sum(count(*)) OVER (PARTITION BY Division ORDER BY hours DESC) AS n_at_risk, count(*) FILTER (final) AS n_final
+  FROM durations GROUP BY Division, hours
+)
+SELECT Division, hours, n_at_risk, n_final, product(1 - n_final / n_at_risk) OVER (PARTITION BY Division ORDER BY hours)
+FROM steps WHERE n_final > 0
+"""

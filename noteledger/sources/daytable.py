@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-LOADS = "seq bigint, load string, day date, filled boolean"
+LOADS = "seq bigint, load string, day date, filled boolean, inputs string"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 
 
@@ -28,17 +28,18 @@ def _loads(spark: SparkSession, location: str) -> list:
     """The newest load of each day (one row per day of the table)."""
     try:
         loads = spark.read.schema(LOADS).parquet(os.path.join(location, "loads"))
-        return loads.groupBy("day").agg(F.max(F.struct("seq", "load", "filled")).alias("last")).collect()
+        return loads.groupBy("day").agg(F.max(F.struct("seq", "load", "filled", "inputs")).alias("last")).collect()
     except AnalysisException:
         return []  # nothing loaded yet
 
 
-def replace_days(rows: DataFrame, location: str, days: Iterable[date | None], cluster: str) -> None:
+def replace_days(rows: DataFrame, location: str, days: Iterable[date | None], cluster: str, inputs: str | None = None) -> None:
     """Make ``rows`` the table's content for ``days``.
 
     ``rows`` has a ``day`` column with no other values than ``days``; a day
     without rows becomes empty.  Within a day, rows lie sorted into files by
-    ``cluster``, so a large day is written by several tasks.
+    ``cluster``, so a large day is written by several tasks.  ``inputs`` names
+    what the rows were made from, for ``days_made_from``.
     """
     spark, load = rows.sparkSession, uuid4().hex
     place = os.path.join(location, "rows", f"load={load}")
@@ -46,10 +47,15 @@ def replace_days(rows: DataFrame, location: str, days: Iterable[date | None], cl
     # The folders tell which days have rows, without another Spark job.
     filled = {os.path.basename(os.path.dirname(f)) for f in spark.read.schema(rows.schema).parquet(place).inputFiles()}
     seq = max((r["last"]["seq"] for r in _loads(spark, location)), default=0) + 1
-    record = [(seq, load, d, f"day={d or NO_DAY}" in filled) for d in days]
+    record = [(seq, load, d, f"day={d or NO_DAY}" in filled, inputs) for d in days]
     spark.createDataFrame(record, LOADS).coalesce(1).write.mode("append").parquet(os.path.join(location, "loads"))
 
 
+def days_made_from(spark: SparkSession, location: str, inputs: str) -> set:
+    """The days whose present rows were made from ``inputs``."""
+    return {r["day"] for r in _loads(spark, location) if r["last"]["inputs"] == inputs}
+
+
 def read_days(spark: SparkSession, location: str, schema: StructType, days: Iterable[date | None] | None = None) -> DataFrame:
     """The table's rows (of ``days``, if given) with their ``day``.  ``schema``
     describes the columns without ``day``."""
