@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, StructType
 from noteledger.config import DEFAULT_AS_OF, SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock, clock_for
 from noteledger.operators.reduce import sort_rows
-from noteledger.plans import activity, coding, drift, extract, history, notes, observations, quality, reports, roster, sketches
+from noteledger.plans import activity, coding, drift, extract, history, notes, observations, quality, reports, roster, sessions, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
 from noteledger.sources.daytable import days_made_from, read_days, replace_days
 from noteledger.sources.sinks import checkpoint_stage, overwrite_day, workspace_dir
@@ -481,6 +481,14 @@ def reopened_notes(spark, tables_dir):
     return coding.reopened_notes(_tables(spark, tables_dir))
 
 
+def editing_sessions(spark, tables_dir, gap=sessions.GAP):
+    return sessions.editing_sessions(sessions.changes_in_sessions(_tables(spark, tables_dir), checkpoint_stage(spark), gap))
+
+
+def concurrent_note_editing(spark, tables_dir, gap=sessions.GAP):
+    return sessions.concurrent_note_editing(sessions.changes_in_sessions(_tables(spark, tables_dir), checkpoint_stage(spark), gap))
+
+
 def time_until_final(spark, tables_dir, start=LOG_START, as_of=None):
     return coding.time_until_final(_tables(spark, tables_dir), clock_for(as_of), start)
 

@@ -593,3 +593,25 @@ WITH notes AS (
 SELECT Division, hours, n_at_risk, n_final, product(1 - n_final / n_at_risk) OVER (PARTITION BY Division ORDER BY hours)
 FROM steps WHERE n_final > 0
 """
+
+_SESSION_CHANGES = f"""
+  SELECT *, max(start) OVER (PARTITION BY UserGUID ORDER BY HistoryDtm) AS session_start
+  FROM (
+    SELECT *, CASE WHEN coalesce(HistoryDtm - lag(HistoryDtm) OVER (PARTITION BY UserGUID ORDER BY HistoryDtm) > INTERVAL 30 MINUTE, true) THEN HistoryDtm END AS start
+    FROM ({HISTORY_UPSERT_SQL})
+  )
+"""
+
+EDITING_SESSIONS_SQL = f"""
+SELECT UserGUID, session_start, max(HistoryDtm), count(*), count(DISTINCT ClientDocGUID), count(DISTINCT ClientGUID)
+FROM ({_SESSION_CHANGES}) GROUP BY UserGUID, session_start
+"""
+
+CONCURRENT_NOTE_EDITING_SQL = f"""
+WITH holds AS (
+  SELECT ClientDocGUID, UserGUID, min(HistoryDtm) AS first, max(HistoryDtm) AS last
+  FROM ({_SESSION_CHANGES}) GROUP BY ClientDocGUID, UserGUID, session_start
+)
+SELECT a.ClientDocGUID, a.UserGUID, b.UserGUID, greatest(a.first, b.first), least(a.last, b.last)
+FROM holds a JOIN holds b ON a.ClientDocGUID = b.ClientDocGUID AND a.UserGUID < b.UserGUID AND a.first <= b.last AND b.first <= a.last
+"""

@@ -17,7 +17,8 @@ note_status_transitions expired_account_changes history_load_validation history_
 history_day_partitioning note_visit_key_mismatch orphan_observations inactive_category_fallbacks
 notes_missing_document_type attending_cosign_latency unsigned_resident_notes
 observation_coverage_by_note_type note_type_distribution unmatched_history_rows roster_change_log
-resident_cosign_sla reopened_notes time_until_final""".split()
+resident_cosign_sla reopened_notes time_until_final
+editing_sessions concurrent_note_editing""".split()
 #: Reports over rows that other jobs publish.
 ON_PUBLISHED = """visits_ready_for_coding daily_status_counts resident_notes_without_attestation notes_without_service
 service_division_matrix patient_note_activity notes_without_attending_signer division_daily_volume
