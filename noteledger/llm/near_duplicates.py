@@ -38,7 +38,7 @@ _SHIFTS = _RANDOM.integers(0, 1 << 63, COORDINATES, np.uint64)
 #: comparison, at about 300 bytes a row.
 _ROWS_PER_BIN = 20_000
 _SKETCHES_PER_PART = 4_000
-_BYTES_PER_BIN = 8_000_000
+_BYTES_PER_BIN = 2_000_000
 #: Characters of the texts in one part of a group that is compared exactly.
 _TEXT_PER_PART = 4_000_000
 
