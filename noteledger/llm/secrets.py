@@ -78,12 +78,16 @@ class RandomnessModel:
         codes = _CODE[as_bytes(text)]
         starts, ends = word_spans(codes, np.arange(_SYMBOLS) > 0)
         long = ends - starts >= self.least_length
-        covered = np.zeros(len(text) + 1, np.int32)
-        for _, start, end, _ in known:
-            covered[start:end] = 1
-        covered = np.cumsum(covered)
-        free = covered[ends[long] - 1] - covered[starts[long]] + np.diff(covered, prepend=0)[starts[long]] == 0
-        for start, end in zip(starts[long][free].tolist(), ends[long][free].tolist()):
+        starts, ends = starts[long], ends[long]
+        if known and len(starts):
+            # Known bytes before each place tell whether a string holds any.
+            covered = np.zeros(len(text) + 1, np.int32)
+            for _, start, end, _ in known:
+                covered[start + 1:end + 1] = 1
+            covered = np.cumsum(covered)
+            free = covered[ends] == covered[starts]
+            starts, ends = starts[free], ends[free]
+        for start, end in zip(starts.tolist(), ends.tolist()):
             score = float(self.ratio[codes[start:end - 1], codes[start + 1:end]].sum())
             if score > self.threshold:
                 found.append((3, start, end, score))
