@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ from pyspark.sql.types import DateType, StructType
 from noteledger.config import DEFAULT_AS_OF, SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock, clock_for
 from noteledger.operators.reduce import sort_rows
-from noteledger.plans import activity, coding, drift, extract, history, notes, observations, quality, reports, roster, sessions, sketches
+from noteledger.plans import activity, coding, drift, extract, handoff, history, notes, observations, quality, reports, research, roster, sessions, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
-from noteledger.sources.daytable import days_made_from, read_days, replace_days
+from noteledger.sources.daytable import days_made_from, loaded_days, read_days, replace_days
 from noteledger.sources.sinks import checkpoint_stage, overwrite_day, workspace_dir
 from noteledger.sources.tables import SCHEMAS, Tables
 
@@ -37,6 +38,9 @@ ROSTER_AS_OF_B = DEFAULT_AS_OF
 DAY_OVER_DAY = date(2026, 3, 1)
 RERUN_DAY = date(2026, 2, 22)
 RERUN_DELAY_DAYS = 7
+#: Secret of research copies that are given none.  Only this process knows it, so
+#: their stand-ins can't be linked to those of other runs.
+PASSING_SECRET = secrets.token_bytes(32)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -154,6 +158,32 @@ def read_backfill(spark: SparkSession, out_dir: str, runs: RunDays) -> DataFrame
     return read_extract_days(spark, out_dir, runs.days())
 
 
+def hand_over(documents: DataFrame, rows: DataFrame, table_dir: str, days: list[date]) -> None:
+    """Load the coding system's messages for those of ``days`` that have none yet.
+
+    The lasting table also keeps each visit's package, from which the next run
+    goes on.  A run is one load: a stop leaves all of its messages or none.  Days
+    handed over stay as they are, so new days must come after them.
+    """
+    spark, done = rows.sparkSession, loaded_days(rows.sparkSession, table_dir)
+    due = sorted(set(days) - done)
+    if not due:
+        return
+    if done and due[0] < max(done):
+        raise ValueError(f"{due[0]} lies before {max(done)}, which was handed over already")
+    packages = handoff.visit_packages(documents, rows.where(F.col("run_day").isin(due)), _packages(spark, table_dir), due[0])
+    replace_days(packages.withColumnRenamed("run_day", "day"), table_dir, due, "VisitGUID")
+
+
+def _packages(spark: SparkSession, table_dir: str, days: list[date] | None = None) -> DataFrame:
+    return read_days(spark, table_dir, StructType.fromDDL(handoff.PACKAGES), days).withColumnRenamed("day", "run_day")
+
+
+def read_handoff(spark: SparkSession, table_dir: str, days: list[date] | None = None) -> DataFrame:
+    """The messages for the coding system (of ``days``, if given)."""
+    return handoff.messages(_packages(spark, table_dir, days))
+
+
 # --- entry points ----------------------------------------------------------
 
 def provider_roster(spark, tables_dir, as_of=None):
@@ -518,3 +548,22 @@ def late_change_corrections(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, las
     load_extract_days(published, table, runs.days())
     apply_corrections(written, table)
     return written
+
+
+def coding_handoff(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY):
+    """Hand visits over to the coding system, in a series that starts with
+    ``first_day``, and return its messages up to ``last_day``."""
+    rows = _published_backfill(spark, tables_dir, first_day, last_day)
+    table = os.path.join(_work(spark, "coding_handoff", tables_dir), first_day.isoformat())
+    days = RunDays(first_day, last_day).days()
+    hand_over(_tables(spark, tables_dir).client_document, rows, table, days)
+    return read_handoff(spark, table, days)
+
+
+def extract_without_identities(spark, tables_dir, secret=PASSING_SECRET, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY, run_time=RUN_TIME):
+    """Write a copy of the extracts that names nobody, and return it.  Copies made
+    with the same ``secret`` (text or bytes) can be joined."""
+    rows = _published_backfill(spark, tables_dir, first_day, last_day, run_time)
+    out = _work(spark, "research_copy", tables_dir)
+    research.write_research_copy(rows, secret.encode() if isinstance(secret, str) else secret, out)
+    return spark.read.parquet(out)

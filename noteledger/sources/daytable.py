@@ -56,6 +56,11 @@ def days_made_from(spark: SparkSession, location: str, inputs: str) -> set:
     return {r["day"] for r in _loads(spark, location) if r["last"]["inputs"] == inputs}
 
 
+def loaded_days(spark: SparkSession, location: str) -> set:
+    """The days that were loaded, also those without rows."""
+    return {r["day"] for r in _loads(spark, location)}
+
+
 def read_days(spark: SparkSession, location: str, schema: StructType, days: Iterable[date | None] | None = None) -> DataFrame:
     """The table's rows (of ``days``, if given) with their ``day``.  ``schema``
     describes the columns without ``day``."""

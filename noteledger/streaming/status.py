@@ -32,13 +32,20 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def history_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log as a file stream over ``source_dir`` (Parquet files,
-    possibly in partition folders)."""
-    reader = spark.readStream.schema(SCHEMAS["document_history"])
+def table_stream(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A source table as a file stream over ``source``: a folder of Parquet files,
+    possibly in partition folders, or one file."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # A plain path must be a folder; a pattern may also match a file.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
+
+
+def history_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change log as a file stream."""
+    return table_stream(spark, "document_history", source_dir, max_files_per_trigger)
 
 
 # --- current status per note ----------------------------------------------
