@@ -23,9 +23,10 @@ from noteledger.functions.clock import RunClock, clock_for
 from noteledger.operators.reduce import sort_rows
 from noteledger.plans import activity, coding, drift, extract, handoff, history, notes, observations, quality, reports, research, roster, sessions, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
-from noteledger.sources.daytable import days_made_from, loaded_days, read_days, replace_days
+from noteledger.sources.daytable import confirm_days, days_by_inputs, days_made_from, loaded_days, read_days, replace_days
 from noteledger.sources.sinks import checkpoint_stage, overwrite_day, workspace_dir
-from noteledger.sources.tables import SCHEMAS, Tables
+from noteledger.sources.tables import Tables
+from noteledger.sources.versions import affected_days, source_files
 
 BACKFILL_FIRST_DAY = date(2026, 1, 2)
 BACKFILL_LAST_DAY = date(2026, 3, 1)
@@ -121,15 +122,32 @@ def apply_corrections(corrections: DataFrame, table_dir: str) -> None:
     load_extract_days(kept.unionByName(fixed), table_dir, days)
 
 
-def _inputs(t: Tables, runs: RunDays, settings: ExtractSettings) -> str:
-    """What a published day depends on: the version of the source files (name,
-    size and time of change of each), the run time, its delay and the settings."""
-    files = sorted({f for name in SCHEMAS if name != "coding_event" for f in t[name].inputFiles()})
-    version = (0, None)
-    if files:
-        listed = t.spark.read.format("binaryFile").load(files).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
-        version = tuple(listed.agg(F.count("*"), F.sum("h")).first())
-    return hashlib.sha1(repr((version, runs.run_time, runs.rerun_delay_days, settings)).encode()).hexdigest()
+def _confirm_unaffected(t: Tables, out_dir: str, runs: RunDays, settings: ExtractSettings) -> str:
+    """Name what days are now made from: the run time, its delay and the settings,
+    and the version of the source files.
+
+    Loaded days that were made from the same but for some new files are recorded
+    under the new name, unless those files may affect them.
+    """
+    files, version = source_files(t), (0, None)
+    if files is not None:
+        files = checkpoint_stage(t.spark)(files)
+        hashed = F.xxhash64(*files.columns).cast("decimal(38,0)")
+        version = tuple(files.agg(F.count("*"), F.sum(hashed)).first())
+    settled = hashlib.sha1(repr((runs.run_time, runs.rerun_delay_days, settings)).encode()).hexdigest()
+    inputs = f"{settled}-{hashlib.sha1(repr(version).encode()).hexdigest()}"
+    earlier = days_by_inputs(t.spark, out_dir)
+    if files is None or inputs in earlier:
+        return inputs
+    versions = os.path.join(out_dir, "files")
+    files.write.mode("overwrite").parquet(os.path.join(versions, inputs))
+    for name, days in earlier.items():
+        if name and name.startswith(settled):
+            before = t.spark.read.schema(files.schema).parquet(os.path.join(versions, name))
+            affected = affected_days(t, before, files)
+            if affected is not None:
+                confirm_days(t.spark, out_dir, days - affected, inputs)
+    return inputs
 
 
 def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int = 64, recompute: bool = False, settings: ExtractSettings = SETTINGS) -> list[date]:
@@ -138,10 +156,10 @@ def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int
     Days are computed in chunks of ``chunk_days`` with one plan per chunk, and
     each chunk is one load: its days change all at once, together with the
     record of their inputs.  A rerun after a stop computes only days that were
-    not loaded, or whose source tables, run time or settings were others (every
-    day when ``recompute``).  Returns the days computed.
+    not loaded, whose run time or settings were others, or that new rows of the
+    source tables may affect (every day when ``recompute``).  Returns the days computed.
     """
-    inputs = _inputs(t, runs, settings)
+    inputs = _confirm_unaffected(t, out_dir, runs, settings)
     done = set() if recompute else days_made_from(t.spark, out_dir, inputs)
     computed: list[date] = []
     for part in runs.subset([d for d in runs.days() if d not in done]):

@@ -56,6 +56,23 @@ def days_made_from(spark: SparkSession, location: str, inputs: str) -> set:
     return {r["day"] for r in _loads(spark, location) if r["last"]["inputs"] == inputs}
 
 
+def days_by_inputs(spark: SparkSession, location: str) -> dict[str | None, set]:
+    """The table's days by what their present rows were made from."""
+    found: dict[str | None, set] = {}
+    for r in _loads(spark, location):
+        found.setdefault(r["last"]["inputs"], set()).add(r["day"])
+    return found
+
+
+def confirm_days(spark: SparkSession, location: str, days: Iterable[date | None], inputs: str) -> None:
+    """Record that ``inputs`` give the same rows that ``days`` hold already."""
+    days, loads = set(days), _loads(spark, location)
+    seq = max((r["last"]["seq"] for r in loads), default=0) + 1
+    record = [(seq, r["last"]["load"], r["day"], r["last"]["filled"], inputs) for r in loads if r["day"] in days]
+    if record:
+        spark.createDataFrame(record, LOADS).coalesce(1).write.mode("append").parquet(os.path.join(location, "loads"))
+
+
 def loaded_days(spark: SparkSession, location: str) -> set:
     """The days that were loaded, also those without rows."""
     return {r["day"] for r in _loads(spark, location)}

@@ -94,6 +94,7 @@ def test_other_parameters_cannot_leave_their_rows_behind(spark, monkeypatch):
     with monkeypatch.context() as m:
         m.setattr("noteledger.sources.daytable._loads", stop)
         m.setattr(jobs, "days_made_from", lambda *_: set())
+        m.setattr(jobs, "days_by_inputs", lambda *_: {})
         with pytest.raises(KeyboardInterrupt):
             jobs.run_extract_backfill(t, out, late)
     assert jobs.run_extract_backfill(t, out, runs) == []

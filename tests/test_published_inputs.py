@@ -37,6 +37,49 @@ def test_backfill_follows_source_and_run_time(spark):
     assert jobs.run_extract_backfill(changed, out, RunDays(day, day, time(23))) == []
 
 
+def test_new_rows_recompute_only_the_days_they_affect(spark):
+    whole, day, runs = Tables(spark, data_dir("sf0.01")), date(2026, 2, 11), RunDays(date(2026, 2, 10), date(2026, 2, 12))
+    expected = fresh_dir()
+    jobs.run_extract_backfill(whole, expected, runs)
+    # A note with a service that changed on one day only: its rows arrive last.
+    once = whole.document_history.groupBy("ClientDocGUID").agg(F.min(F.to_date("HistoryDtm")).alias("a"), F.max(F.to_date("HistoryDtm")).alias("b"))
+    once = once.where((F.col("a") == F.lit(day)) & (F.col("b") == F.lit(day)))
+    rows = jobs.read_backfill(spark, expected, RunDays(day, day)).where("Service is not null")
+    note = rows.join(once, F.col("DocumentGUID") == F.col("ClientDocGUID")).agg(F.min("DocumentGUID")).first()[0]
+    document = whole.client_document.where(F.col("GUID") == note).first()
+    observed = [r[0] for r in whole.observation_param.where(F.col("OwnerGUID") == note).select("ObservationDocumentGUID").collect()]
+    late = {
+        "document_history": F.col("ClientDocGUID") == note, "client_document": F.col("GUID") == note,
+        "client_visit": F.col("GUID") == document.ClientVisitGUID, "observation_param": F.col("OwnerGUID") == note,
+        "obs_list_value": F.col("ParentGUID").isin(observed), "user_account": F.col("GUID") == document.AuthoredProviderGUID,
+        "obs_catalog_item": F.lit(False),
+    }
+    folder, out = fresh_dir(), fresh_dir()
+    for name, held in late.items():
+        whole[name].where(~F.coalesce(held, F.lit(False))).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def tables():
+        now = whole
+        for name in late:
+            now = now.with_table(name, spark.read.schema(whole[name].schema).parquet(os.path.join(folder, f"{name}.parquet")))
+        return now
+
+    assert jobs.run_extract_backfill(tables(), out, runs) == runs.days()
+    for name, held in late.items():
+        whole[name].where(held).coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+        computed = jobs.run_extract_backfill(tables(), out, runs)
+        if name in ("client_visit", "user_account"):
+            assert day in computed
+        else:
+            assert computed == (runs.days() if name == "obs_catalog_item" else [day]), name
+        if name in ("client_document", "obs_list_value"):  # each covers the tables before it
+            full = fresh_dir()
+            jobs.run_extract_backfill(tables(), full, runs)
+            assert row_bag(jobs.read_backfill(spark, out, runs).collect()) == row_bag(jobs.read_backfill(spark, full, runs).collect()), name
+    assert jobs.run_extract_backfill(tables(), out, runs) == []
+    assert row_bag(jobs.read_backfill(spark, out, runs).collect()) == row_bag(jobs.read_backfill(spark, expected, runs).collect())
+
+
 def test_whole_day_layout_drops_days_gone_from_the_source(spark):
     h, out = Tables(spark, data_dir("sf0.01")).document_history, fresh_dir()
     history.write_history_by_day(h, out, whole=True)
