@@ -43,11 +43,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality of every document, learned from ``labels.quality``."""
+    """The quality of every document, learned from ``labels.quality``.  The stated
+    length of a text, which may differ from its own, is metadata."""
     documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
-    model = learn_quality(labelled_sample(documents, labels, "quality", ~held_out, QUALITY_SAMPLE))
-    scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    model = learn_quality(labelled_sample(documents, labels, "quality", ~held_out, QUALITY_SAMPLE, ("n_chars",)), [F.col("n_chars")])
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model, [F.col("n_chars")]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 

@@ -11,8 +11,9 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, accepted: Column, limit: int) -> DataFrame:
-    """Texts with their 0/1 label, as columns ``text`` and ``label``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, accepted: Column, limit: int, metadata: tuple[str, ...] = ()) -> DataFrame:
+    """Texts with their 0/1 label, as columns ``text`` and ``label``, and the
+    columns named in ``metadata``.
 
     At most ``limit`` labelled documents are taken, in the order of a hash of
     their id, so a rerun takes the same ones.  ``accepted`` is a condition on
@@ -24,5 +25,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, accepte
         .groupBy("doc_id").agg(F.max(F.col(label)).cast("double").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *metadata)
+    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label", *metadata)
