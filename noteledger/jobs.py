@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructType
 from noteledger.config import DEFAULT_AS_OF, SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock, clock_for
 from noteledger.operators.reduce import sort_rows
-from noteledger.plans import activity, coding, drift, extract, handoff, history, notes, observations, quality, reports, research, roster, sessions, sketches
+from noteledger.plans import activity, coding, drift, extract, handoff, history, notes, observations, patients, quality, reports, research, roster, sessions, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
 from noteledger.sources.daytable import confirm_days, days_by_inputs, days_made_from, loaded_days, read_days, replace_days
 from noteledger.sources.sinks import checkpoint_stage, overwrite_day, workspace_dir
@@ -529,6 +529,10 @@ def reopened_notes(spark, tables_dir):
     return coding.reopened_notes(_tables(spark, tables_dir))
 
 
+def patients_under_two_numbers(spark, tables_dir):
+    return patients.patients_under_two_numbers(_tables(spark, tables_dir), checkpoint_stage(spark))
+
+
 def editing_sessions(spark, tables_dir, gap=sessions.GAP):
     return sessions.editing_sessions(sessions.changes_in_sessions(_tables(spark, tables_dir), checkpoint_stage(spark), gap))
 
