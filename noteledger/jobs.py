@@ -24,7 +24,7 @@ from noteledger.operators.reduce import sort_rows
 from noteledger.plans import activity, coding, drift, extract, handoff, history, notes, observations, patients, quality, reports, research, roster, sessions, sketches
 from noteledger.plans.extract import EXTRACT_COLUMNS, extract_order
 from noteledger.sources.daytable import confirm_days, days_by_inputs, days_made_from, loaded_days, read_days, replace_days
-from noteledger.sources.sinks import checkpoint_stage, overwrite_day, workspace_dir
+from noteledger.sources.sinks import checkpoint_stage, overwrite_day, temporary_stages, workspace_dir
 from noteledger.sources.tables import Tables
 from noteledger.sources.versions import affected_days, source_files
 
@@ -76,8 +76,9 @@ def publish_daily_extract(t: Tables, out_dir: str, as_of: datetime | None = None
     ``<out_dir>/run_day=<day>`` (also when the extract is empty).  Rows are
     written in the delivery order (range-partitioned files in sequence)."""
     clock = clock_for(as_of)
-    rows = extract.daily_note_extract(t, clock, checkpoint_stage(t.spark))
-    return overwrite_day(rows, out_dir, "run_day", clock.runs.first_day.isoformat())
+    with temporary_stages(t.spark):
+        rows = extract.daily_note_extract(t, clock, checkpoint_stage(t.spark))
+        return overwrite_day(rows, out_dir, "run_day", clock.runs.first_day.isoformat())
 
 
 def read_daily_extract(spark: SparkSession, out_dir: str, day: date) -> DataFrame:
@@ -94,12 +95,13 @@ def publish_report(t: Tables, out_dir: str, as_of: datetime | None = None, windo
     folders of the two sets.
     """
     clock = RunClock(RunDays.for_as_of(as_of, window))
-    stage = checkpoint_stage(t.spark)
-    rows = stage(activity.activity_rows(t, clock))
     sets = os.path.join(out_dir, "activity"), os.path.join(out_dir, "extract")
-    rows.select(*activity.ACTIVITY_COLUMNS).write.mode("overwrite").parquet(sets[0])
-    delivered = extract.extract_rows(t, clock, stage, rows).select(*EXTRACT_COLUMNS)
-    sort_rows(delivered, extract_order()).write.mode("overwrite").parquet(sets[1])
+    with temporary_stages(t.spark):
+        stage = checkpoint_stage(t.spark)
+        rows = stage(activity.activity_rows(t, clock))
+        rows.select(*activity.ACTIVITY_COLUMNS).write.mode("overwrite").parquet(sets[0])
+        delivered = extract.extract_rows(t, clock, stage, rows).select(*EXTRACT_COLUMNS)
+        sort_rows(delivered, extract_order()).write.mode("overwrite").parquet(sets[1])
     return sets
 
 
@@ -159,15 +161,17 @@ def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int
     not loaded, whose run time or settings were others, or that new rows of the
     source tables may affect (every day when ``recompute``).  Returns the days computed.
     """
-    inputs = _confirm_unaffected(t, out_dir, runs, settings)
+    with temporary_stages(t.spark):
+        inputs = _confirm_unaffected(t, out_dir, runs, settings)
     done = set() if recompute else days_made_from(t.spark, out_dir, inputs)
     computed: list[date] = []
     for part in runs.subset([d for d in runs.days() if d not in done]):
         for start in range(0, len(part.days()), chunk_days):
             days = part.days()[start:start + chunk_days]
             chunk = RunDays(days[0], days[-1], runs.run_time, runs.rerun_delay_days)
-            rows = extract.extract_backfill(t, RunClock(chunk, settings), checkpoint_stage(t.spark))
-            replace_days(rows.withColumnRenamed("run_day", "day"), out_dir, days, "DocumentGUID", inputs)
+            with temporary_stages(t.spark):
+                rows = extract.extract_backfill(t, RunClock(chunk, settings), checkpoint_stage(t.spark))
+                replace_days(rows.withColumnRenamed("run_day", "day"), out_dir, days, "DocumentGUID", inputs)
             computed.extend(days)
     return computed
 
@@ -559,16 +563,18 @@ def late_change_corrections(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, las
     later, and return the corrections."""
     t, runs = _tables(spark, tables_dir), RunDays(first_day, last_day)
     complete = _published_backfill(spark, tables_dir, runs.first_day, runs.last_day)
-    clock, stage = RunClock(runs), checkpoint_stage(spark)
-    published = stage(extract.extract_backfill(coding.known_by_run(t, clock), clock, stage))
-    corrections = _work(spark, "corrections", tables_dir)
-    found = coding.late_change_corrections(published, complete).repartitionByRange("run_day", "DocumentGUID")
-    found.write.mode("overwrite").partitionBy("run_day").parquet(corrections)
-    schema = extract_schema().add("run_day", DateType()).add("correction", "string")
-    written = spark.read.schema(schema).parquet(corrections).select(*schema.names)
-    table = _work(spark, "corrected_extract", tables_dir)
-    load_extract_days(published, table, runs.days())
-    apply_corrections(written, table)
+    clock = RunClock(runs)
+    with temporary_stages(spark):
+        stage = checkpoint_stage(spark)
+        published = stage(extract.extract_backfill(coding.known_by_run(t, clock), clock, stage))
+        corrections = _work(spark, "corrections", tables_dir)
+        found = coding.late_change_corrections(published, complete).repartitionByRange("run_day", "DocumentGUID")
+        found.write.mode("overwrite").partitionBy("run_day").parquet(corrections)
+        schema = extract_schema().add("run_day", DateType()).add("correction", "string")
+        written = spark.read.schema(schema).parquet(corrections).select(*schema.names)
+        table = _work(spark, "corrected_extract", tables_dir)
+        load_extract_days(published, table, runs.days())
+        apply_corrections(written, table)
     return written
 
 

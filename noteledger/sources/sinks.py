@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +62,29 @@ def overwrite_partitions(df: DataFrame, location: str, *columns: str) -> None:
     )
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("_temporary", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove intermediates once the work that needs them is done.
+
+    At the end of the block, also after a failure, the tables go that functions
+    got from ``checkpoint_stage`` inside the block have written.  So the block
+    must write its results elsewhere, and return nothing that still reads them.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        context = spark.sparkContext
+        for table in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint_stage(spark: SparkSession):
     """A function that materialises a DataFrame as Parquet in the shared work
     folder and reads it back (cutting its lineage), for intermediates that a
@@ -68,11 +94,14 @@ def checkpoint_stage(spark: SparkSession):
     size: the later joins can broadcast a small stage, and runtime filters are
     built from the small side rather than by re-scanning the large one.  Each
     call writes a new folder, so a retried job never reads a half-written one.
+    The tables stay, unless the function was made inside ``temporary_stages``.
     """
-    base = workspace_dir(spark, "_staged")
+    base, made = workspace_dir(spark, "_staged"), _temporary.get()
 
     def stage(df: DataFrame) -> DataFrame:
         path = os.path.join(base, uuid.uuid4().hex)
+        if made is not None:
+            made.append(path)
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -14,6 +14,7 @@ from noteledger import jobs
 from noteledger.config import RunDays
 from noteledger.functions.clock import RunClock, clock_for
 from noteledger.plans import extract, history
+from noteledger.sources.sinks import checkpoint_stage, temporary_stages, workspace_dir
 from noteledger.sources.tables import Tables
 from tests.conftest import assert_same_bag, data_dir, row_bag
 
@@ -51,6 +52,21 @@ def test_backfill_resumes_and_recomputes(spark):
     assert first == row_bag(expected)
 
 
+def test_finished_jobs_leave_no_intermediates(spark):
+    t, staged = Tables(spark, data_dir("sf0.001")), workspace_dir(spark, "_staged")
+    before = set(os.listdir(staged)) if os.path.exists(staged) else set()
+    jobs.publish_daily_extract(t, fresh_dir())
+    jobs.publish_report(t, fresh_dir())
+    jobs.run_extract_backfill(t, fresh_dir(), RunDays(date(2026, 3, 1), date(2026, 3, 1)))
+    assert set(os.listdir(staged)) == before
+    with pytest.raises(ValueError), temporary_stages(spark):
+        kept_inside = checkpoint_stage(spark)(spark.range(3))
+        assert kept_inside.count() == 3
+        raise ValueError
+    assert set(os.listdir(staged)) == before
+    assert checkpoint_stage(spark)(spark.range(3)).count() == 3 and len(os.listdir(staged)) == len(before) + 1
+
+
 def test_recomputed_empty_day_replaces_old_rows(spark):
     t = Tables(spark, data_dir("sf0.01"))
     out = fresh_dir()
