@@ -4,7 +4,7 @@ that its predecessor kept.
 ``run(spark, tables_dir)`` reads ``documents.parquet`` there and returns the
 training mix.  Between stages the documents are written to the shared work
 folder (``spark.checkpoint.dir``) and read back, so a lost executor never costs
-more than one stage.
+more than one stage.  At the end only the mix stays there.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from noteledger.llm.language import UNDETERMINED, identify_language, learn_langu
 from noteledger.llm.mixing import mix_sources, take_words, word_count
 from noteledger.llm.near_duplicates import near_duplicate_classes
 from noteledger.llm.secrets import learn_randomness, redact_secrets
-from noteledger.sources.sinks import checkpoint_stage
+from noteledger.sources.sinks import checkpoint_stage, temporary_stages
 from noteledger.sources.tables import table_path
 
 
@@ -82,8 +82,11 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
-    stage = checkpoint_stage(spark)
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, tables_dir))
+    mix = checkpoint_stage(spark)
+    with temporary_stages(spark):
+        between = checkpoint_stage(spark)
+        for name, function in STAGES:
+            with temporary_stages(spark):
+                docs = (mix if name == STAGES[-1][0] else between)(function(spark, docs, tables_dir))
     return docs

@@ -144,40 +144,56 @@ class PassageIndex:
         return edits, offset + end - (back[1] if back else len(passage)), offset + end
 
 
-def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = 0.1, block_bytes: int = 4_000_000) -> DataFrame:
+def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = 0.1, block_bytes: int = 4_000_000, scan_bytes: int = 32_000_000) -> DataFrame:
     """One row for each place of a passage in a document: ``doc_id``,
     ``item_id``, ``start`` and ``end`` (code points), and ``edits``.
 
-    The benchmark is searched for in blocks of about ``block_bytes``, so tasks
-    hold a bounded index however large it is.
+    A task indexes about ``block_bytes`` of the benchmark at a time, and the
+    documents are read once for every ``scan_bytes`` of it, so tasks and driver
+    hold a bounded part however large it is.  Repeated benchmark rows count once,
+    repeated documents each for themselves.
     """
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + total // block_bytes
+    scans = 1 + total // scan_bytes
     found = None
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text")
-        matches = _search(documents, [tuple(r) for r in some.collect()], share)
+    for scan in range(scans):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).orderBy("item_id", "text")
+        matches = _search(documents, _blocks([tuple(r) for r in some.collect()], block_bytes), share)
         found = matches if found is None else found.unionByName(matches)
     return found
 
 
-def _search(documents: DataFrame, passages: list[tuple[int, str]], share: float) -> DataFrame:
-    built: list[PassageIndex] = []
+def _blocks(passages: list[tuple[int, str]], block_bytes: int) -> list[list[tuple[int, str]]]:
+    """The passages in blocks of about ``block_bytes``."""
+    blocks: list[list[tuple[int, str]]] = [[]]
+    size = 0
+    for item, text in passages:
+        if size >= block_bytes:
+            blocks.append([])
+            size = 0
+        blocks[-1].append((item, text))
+        size += len(text.encode())
+    return blocks
+
+
+def _search(documents: DataFrame, blocks: list[list[tuple[int, str]]], share: float) -> DataFrame:
+    index: dict[int, PassageIndex] = {}  # of the block searched last
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
-        if not built:
-            built.append(PassageIndex(passages, share))
-        rows = []
-        for x in texts:
-            raw = x.as_buffer()
-            matches = built[0].search(raw)
+        rows: list[list[dict]] = [[] for _ in texts]
+        for k, passages in enumerate(blocks):
+            if k not in index:
+                index.clear()
+                index[k] = PassageIndex(passages, share)
+            for matches, x in zip(rows, texts):
+                matches += index[k].search(x.as_buffer())
+        for matches, x in zip(rows, texts):
             for m in matches:
-                later = (as_bytes(raw)[:m["end"]] & 0xC0) == 0x80
+                later = (as_bytes(x.as_buffer())[:m["end"]] & 0xC0) == 0x80
                 m["start"] -= int(np.count_nonzero(later[:m["start"]]))
                 m["end"] -= int(np.count_nonzero(later))
-            rows.append(matches)
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])))
 
     # Else the optimizer would run the search a second time, to skip empty results.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import itertools
+import os
 import random
 
 import numpy as np
@@ -18,7 +19,7 @@ from noteledger.llm.contamination import PassageIndex, banded_alignment, contami
 from noteledger.llm.mixing import mix_sources, word_count
 from noteledger.llm.near_duplicates import near_duplicate_classes
 from noteledger.llm.near_vectors import near_vector_components
-from noteledger.sources.sinks import checkpoint_stage
+from noteledger.sources.sinks import checkpoint_stage, workspace_dir
 from tests.conftest import data_dir
 
 
@@ -116,13 +117,46 @@ def test_benchmark_passages_are_found(spark):
     texts = [f"é before. {passage} after", f"x {edited} y", "rivers and water find a way to the sea", None, "", "filler " * 30_000 + passage, passage[:50]]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([(7, passage), (7, passage), (8, None), (9, "short"), (10, "")], "item_id long, text string")
-    for size in (4_000_000, 40):
-        rows = {r["doc_id"]: r for r in contaminated_documents(docs, bench, block_bytes=size).collect()}
+    bench = bench.union(spark.createDataFrame([(100 + i, f"other passage {i} that no text has {i * i}") for i in range(5)], bench.schema))
+    for sizes in ({}, {"block_bytes": 40}, {"block_bytes": 40, "scan_bytes": 100}):
+        rows = {r["doc_id"]: r for r in contaminated_documents(docs, bench, **sizes).collect()}
         assert sorted(rows) == [0, 1, 5] and {r["item_id"] for r in rows.values()} == {7}
         assert texts[0][rows[0]["start"]:rows[0]["end"]] == passage[:-1] and rows[0]["edits"] == 0 < rows[1]["edits"]
     assert contaminated_documents(docs, bench.limit(0)).isEmpty() and contaminated_documents(docs.limit(0), bench).isEmpty()
 
 
+def test_documents_are_read_once_for_all_blocks(spark, tmp_path):
+    spark.range(5).selectExpr("id doc_id", "'text' text").write.parquet(f"{tmp_path}/docs")
+    bench = spark.range(50).selectExpr("id item_id", "repeat(concat('passage ', id), 9) text")
+    found = contaminated_documents(spark.read.parquet(f"{tmp_path}/docs"), bench, block_bytes=500)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_passage_search_equals_full_alignment():
+    rng = random.Random(4)
+    hits = 0
+    for _ in range(300):
+        passage = "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(8, 60)))
+        index = PassageIndex([(1, passage)], 0.1)
+        budget = int(index.budgets[0])
+        copy = list(passage)
+        for _ in range(rng.randrange(budget + 3)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], [rng.choice("abcdefgh")], [copy[at], rng.choice("abcdefgh")]])
+        text = "".join(rng.choice("abcdefgh") for _ in range(40)) + "".join(copy) + "".join(rng.choice("abcdefgh") for _ in range(40))
+        row = [0] * (len(text) + 1)
+        for i, p in enumerate(passage, 1):
+            new = [i]
+            for j, t in enumerate(text, 1):
+                new.append(min(row[j - 1] + (p != t), row[j] + 1, new[-1] + 1))
+            row = new
+        found = index.search(text)
+        assert bool(found) == (min(row) <= budget)
+        assert not found or found[0]["edits"] == min(row)
+        hits += bool(found)
+    assert 100 < hits < 290
+
+
 def test_every_place_of_a_passage_is_found():
     passage = "a quick study of rivers shows that water finds its way down to the sea"
     edited = passage.replace("quick", "brief")
@@ -199,6 +233,13 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     assert words[0] == words[1]
 
 
+def test_pipeline_leaves_only_its_result(spark):
+    staged = workspace_dir(spark, "_staged")
+    before = set(os.listdir(staged)) if os.path.exists(staged) else set()
+    mixed = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    assert len(set(os.listdir(staged)) - before) == 1 and mixed.count() > 0
+
+
 def test_bins_stay_level_as_a_group_grows(spark):
     for size in (2_000, 8_000, 32_000):
         members = spark.range(size).select("id", F.lit(1).alias("group"), F.lit(size).alias("size"))
