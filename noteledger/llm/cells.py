@@ -33,13 +33,16 @@ def cut_groups(members: DataFrame, limit: int) -> DataFrame:
     """Cells of groups: from ``group``, ``id`` and ``size`` (of the group) and
     any further columns to ``cell``, ``cross`` and ``side`` instead of group
     and size.  In a cross cell only members of different sides are compared.
-    Sizes may count large members as several."""
+    Sizes may count large members as several.
+
+    Written tables of members are far smaller than the rows of their cells.  So
+    joins with cells always shuffle them, whatever size Spark estimates."""
     parts = _parts(limit)
     own = F.pmod(F.xxhash64("id", F.lit(3)), parts).cast("int")
     rest = [c for c in members.columns if c not in ("group", "size")]
     spread = members.select("group", *rest, own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
     cell = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
-    return spread.select(*rest, cell.alias("cell"), (F.col("own") != F.col("other")).alias("cross"), (F.col("own") > F.col("other")).alias("side"))
+    return spread.select(*rest, cell.alias("cell"), (F.col("own") != F.col("other")).alias("cross"), (F.col("own") > F.col("other")).alias("side")).hint("merge")
 
 
 def deal(cells: DataFrame, bins: int) -> DataFrame:

@@ -129,7 +129,8 @@ def near_vector_components(vectors: DataFrame, stage: Callable[[DataFrame], Data
     members = placed.select("id", "block", "dimension", visits.alias("v")).select("id", "block", "v.visitor", F.xxhash64("dimension", "block", "v.at").alias("group"))
     members = stage(members)
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(sizes, "group")
+    # There are few slabs, however many vectors.
+    members = members.join(F.broadcast(sizes), "group")
     cells = cut_groups(members, limit).join(distinct.select("id", "copies", "dimension", "vector"), "id")
     links = stage(compare_cells(cells, bins_for(members, limit, _ROWS_PER_BIN), _compare(least, blocks)))
     components = connected_components(links, stage)

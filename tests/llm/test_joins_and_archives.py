@@ -6,6 +6,7 @@ import gzip
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -98,6 +99,20 @@ def test_near_vectors_equal_brute_force(spark, limit):
     }
 
 
+def test_near_vector_cells_are_not_broadcast(spark):
+    plans, write = [], checkpoint_stage(spark)
+
+    def stage(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    vectors = np.random.default_rng(4).normal(size=(200, 8)).tolist()
+    near_vector_components(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>"), stage)
+    compared = next(plan for plan in plans if "FlatMapGroupsInArrow" in plan)
+    joins = [line.strip(" :+-") for line in compared.splitlines() if "Join [" in line]
+    assert [re.sub(r"#\d+L?", "", j).split(",")[0] for j in joins] == ["SortMergeJoin [id]", "BroadcastHashJoin [group]"] and "BuildRight" in joins[1]
+
+
 def test_banded_alignment_equals_full_edit_distance():
     rng = np.random.default_rng(1)
     for _ in range(60):
