@@ -89,14 +89,28 @@ def duplicate_history_rows(t) -> DataFrame:
     )
 
 
-def provider_daily_activity(t) -> DataFrame:
-    h = t.document_history
-    return h.groupBy("UserGUID", F.to_date("HistoryDtm").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_changes"),
-        F.count_distinct("ClientDocGUID").alias("n_notes"),
-        F.count_distinct("ClientGUID").alias("n_patients"),
-        F.min("HistoryDtm").alias("first_change"),
-        F.max("HistoryDtm").alias("last_change"),
+def provider_daily_activity(t, per_task: int = 500_000) -> DataFrame:
+    """Changes, notes and patients of each account and day.
+
+    Notes and patients are counted on their own, in tasks of about ``per_task``
+    changes, so a task's memory stays the same however long the log is.
+    """
+    h = t.document_history.withColumn("day", F.to_date("HistoryDtm"))
+    tasks = 1 + h.count() // per_task
+    account = ["UserGUID", "day"]
+
+    def each(item: str) -> DataFrame:
+        return h.repartition(tasks, *account, item).groupBy(*account, item)
+
+    notes = each("ClientDocGUID").agg(F.count("*").alias("n"), F.min("HistoryDtm").alias("first"), F.max("HistoryDtm").alias("last"))
+    patients = each("ClientGUID").agg(F.lit(0).cast("bigint").alias("n"))
+    items = notes.unionByName(patients, allowMissingColumns=True)
+    return items.groupBy(*account).agg(
+        F.sum("n").alias("n_changes"),
+        F.count("ClientDocGUID").alias("n_notes"),
+        F.count("ClientGUID").alias("n_patients"),
+        F.min("first").alias("first_change"),
+        F.max("last").alias("last_change"),
     )
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from noteledger.functions.clock import clock_for
 from noteledger.plans import activity, extract, history, reports
@@ -97,3 +99,15 @@ def test_extract_reads_observations_once(t):
 def test_note_reports_read_large_tables_once(t, report, scans):
     text = report(t, clock_for())._jdf.queryExecution().executedPlan().toString()
     assert {name: text.count(f"{name}.parquet") for name in scans} == scans
+
+
+def test_longer_change_logs_give_daily_activity_more_tasks(t):
+    log = t.document_history.limit(5000).union(t.document_history.limit(10)).localCheckpoint()
+    log = log.withColumns({c: F.when(F.col("GUID") % 7 != i, F.col(c)) for i, c in enumerate(["UserGUID", "HistoryDtm", "ClientDocGUID", "ClientGUID"])})
+    found = history.provider_daily_activity(t.with_table("document_history", log), per_task=1000)
+    for item in ("ClientDocGUID", "ClientGUID"):
+        assert re.search(rf"hashpartitioning\(UserGUID#\w+, day#\w+, {item}#\w+, 6\)", "\n".join(_physical_lines(found)))
+    whole = log.groupBy("UserGUID", F.to_date("HistoryDtm").alias("day")).agg(
+        F.count("*"), F.count_distinct("ClientDocGUID"), F.count_distinct("ClientGUID"), F.min("HistoryDtm"), F.max("HistoryDtm")
+    )
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, map(tuple, whole.collect())))
