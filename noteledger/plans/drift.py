@@ -18,17 +18,27 @@ from noteledger.config import SETTINGS, ExtractSettings, RunDays
 from noteledger.functions.clock import RunClock
 from noteledger.functions.expressions import yes_no
 from noteledger.operators.reduce import distinct_rows
-from noteledger.plans.activity import activity_rows, latest_rows, note_changes, within_lookback
+from noteledger.plans.activity import NOTE_KEYS, activity_rows, latest_rows, note_changes, within_lookback
 from noteledger.plans.extract import EXTRACT_COLUMNS
 from noteledger.plans.observations import observation_summary
 
+#: What tells the extract rows of a day apart: the note, a digest of the columns that come
+#: with its changes, and what its observations add.  The window's bounds depend on the day.
+ROW = ["DocumentGUID", "digest", "Attestation_Present", "Service"]
 #: Rules that a rerun tests later, in the order in which they change.
 CAUSES = {"account": "account_expiry", "membership": "membership_change", "lookback": "lookback_cutoff", "observations": "new_observation"}
 
 
+def _digested(activity: DataFrame) -> DataFrame:
+    """Activity rows with a digest instead of the columns that are only compared."""
+    compared = [F.col(c).cast("string") for c in EXTRACT_COLUMNS if c in activity.columns]
+    digest = F.unhex(F.md5(F.to_json(F.array(*compared))))  # JSON tells null from text
+    return activity.select("run_day", *NOTE_KEYS, "Signed_Date", digest.alias("digest"))
+
+
 def extract_versions(t, runs: RunDays, delay_days: int, stage: Callable[[DataFrame], DataFrame], settings: ExtractSettings = SETTINGS) -> DataFrame:
-    """Distinct extract rows of every day and ``version``: 0 is the first run,
-    and each further one tests one more of the rules ``delay_days`` later.
+    """Distinct extract rows (as ``ROW``) of every day and ``version``: 0 is the
+    first run, and each further one tests one more of the rules ``delay_days`` later.
 
     The change log, notes and visits are read once for all versions, and so are
     the observations.
@@ -37,7 +47,7 @@ def extract_versions(t, runs: RunDays, delay_days: int, stage: Callable[[DataFra
     clocks = [RunClock(runs, settings, {rule: delay_days for rule in rules[:k]}) for k in range(len(rules) + 1)]
     changes = stage(note_changes(t, clocks[0]))
     versions = [
-        latest_rows(activity_rows(t, clock, changes.where(within_lookback(clock)))).withColumn("version", F.lit(k))
+        latest_rows(_digested(activity_rows(t, clock, changes.where(within_lookback(clock))))).withColumn("version", F.lit(k))
         for k, clock in enumerate(clocks)
     ]
     latest = stage(reduce(DataFrame.unionByName, versions))
@@ -51,11 +61,8 @@ def extract_versions(t, runs: RunDays, delay_days: int, stage: Callable[[DataFra
     known_by = F.when(version < len(rules), clocks[0].as_of(day))
     found = observation_summary(t, keys, key_columns, clocks[0].earliest_lookback(), cutoff, settings, known_by)
     rows = latest.join(found.select(*key_columns, "attested", "Service"), key_columns, "left")
-    rows = rows.withColumns({
-        "Attestation_Present": yes_no(F.col("attested") == F.lit(True)),
-        "FromDate": clocks[0].window_start(day), "ToDate": clocks[0].window_end(day),
-    })
-    return distinct_rows(rows.select(*EXTRACT_COLUMNS, "run_day", "version"))
+    rows = rows.withColumn("Attestation_Present", yes_no(F.col("attested") == F.lit(True)))
+    return distinct_rows(rows.select(*ROW, "run_day", "version"))
 
 
 def drift_reasons(versions: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def drift_reasons(versions: DataFrame) -> DataFrame:
     differ: ``cause``, and the number of rows found ``only_first`` and
     ``only_rerun``."""
     last = len(CAUSES)
-    rows = versions.groupBy("run_day", *EXTRACT_COLUMNS).agg(F.collect_set("version").alias("in"))
+    rows = versions.groupBy(*[c for c in versions.columns if c != "version"]).agg(F.collect_set("version").alias("in"))
 
     def has(version: int):
         return F.array_contains("in", version)

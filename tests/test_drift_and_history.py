@@ -46,6 +46,16 @@ def test_drift_reasons_equal_separate_runs(spark, folder, day):
     assert {tuple(r) for r in rows.where(F.col("run_day") == day).collect()} == expected
 
 
+def test_versions_carry_a_digest_that_tells_all_rows_apart(spark):
+    # Made-up rows of one note, which differ in a null, a text's place or a fraction of a second.
+    at = datetime(2026, 1, 2, 9)
+    rows = [(at, None, "a"), (at, "null", "a"), (at, "", "a"), (at, "a", None), (at, "a", ""), (at, 'a","', ""), (at + timedelta(microseconds=1), "a", "")]
+    made = spark.createDataFrame(rows, "Author_Date timestamp_ntz, Patient_Name string, Document string")
+    made = made.withColumns({"run_day": F.lit(date(2026, 1, 2)), "Signed_Date": F.lit(at), **{c: F.lit(1) for c in drift.NOTE_KEYS}})
+    found = drift._digested(made.union(made))
+    assert not {"Author_Date", "Patient_Name", "Document"} & set(found.columns) and found.distinct().count() == len(rows)
+
+
 def test_each_cause_is_told_apart(spark):
     # Made-up notes: one row of each version, which changes with one rule.
     empty = dict.fromkeys(EXTRACT)
