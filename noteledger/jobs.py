@@ -107,8 +107,9 @@ def publish_report(t: Tables, out_dir: str, as_of: datetime | None = None, windo
 
 def load_extract_days(rows: DataFrame, table_dir: str, days: list[date]) -> None:
     """Load published extract rows of ``days`` into a lasting table, replacing
-    what those days held before; all of them change at once."""
-    replace_days(rows.select(*EXTRACT_COLUMNS, F.col("run_day").alias("day")), table_dir, days, "DocumentGUID")
+    what those days held before; all of them change at once.  Published rows lie
+    by day, so they are copied without a shuffle."""
+    replace_days(rows.select(*EXTRACT_COLUMNS, F.col("run_day").alias("day")), table_dir, days, None)
 
 
 def read_extract_days(spark: SparkSession, table_dir: str, days: list[date] | None = None) -> DataFrame:
@@ -171,7 +172,9 @@ def run_extract_backfill(t: Tables, out_dir: str, runs: RunDays, chunk_days: int
             chunk = RunDays(days[0], days[-1], runs.run_time, runs.rerun_delay_days)
             with temporary_stages(t.spark):
                 rows = extract.extract_backfill(t, RunClock(chunk, settings), checkpoint_stage(t.spark))
-                replace_days(rows.withColumnRenamed("run_day", "day"), out_dir, days, "DocumentGUID", inputs)
+                # Unlike a range, this needs no second pass over the plan for a sample.
+                by_day = rows.withColumnRenamed("run_day", "day").hint("rebalance", F.col("day"))
+                replace_days(by_day, out_dir, days, None, inputs)
             computed.extend(days)
     return computed
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from noteledger.functions.clock import RunClock
 from noteledger.functions.expressions import fold_text
 from noteledger.operators.reduce import distinct_rows, sort_rows
-from noteledger.plans.activity import activity_rows, latest_rows
-from noteledger.plans.observations import enrich_with_observations
+from noteledger.plans.activity import activity_rows, latest_rows, latest_rows_of_range
+from noteledger.plans.observations import enrich_with_observations, observation_periods, observed_at
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +58,10 @@ def note_observation_enrichment(t, clock: RunClock, stage: Stage | None = None)
 
 def extract_rows(t, clock: RunClock, stage: Stage | None = None, activity: DataFrame | None = None) -> DataFrame:
     """Distinct extract rows of every run day, with ``run_day``; unordered."""
-    e = enriched_rows(t, clock, stage, activity)
+    return _delivered(enriched_rows(t, clock, stage, activity), clock)
+
+
+def _delivered(e: DataFrame, clock: RunClock) -> DataFrame:
     e = e.withColumn("FromDate", clock.window_start(F.col("run_day"))).withColumn(
         "ToDate", clock.window_end(F.col("run_day"))
     )
@@ -87,4 +90,7 @@ def daily_note_extract(t, clock: RunClock, stage: Stage | None = None) -> DataFr
 def extract_backfill(t, clock: RunClock, stage: Stage | None = None) -> DataFrame:
     """The extract of every day of the clock's range, with ``run_day``; one plan
     and one scan of each table for the whole range."""
-    return extract_rows(t, clock, stage).select(*EXTRACT_COLUMNS, "run_day")
+    if clock.runs.single:
+        return extract_rows(t, clock, stage).select(*EXTRACT_COLUMNS, "run_day")
+    rows = latest_rows_of_range(t, clock, observation_periods(t, clock))
+    return _delivered(observed_at(rows, clock), clock)

@@ -88,6 +88,38 @@ def observation_summary(t, keys: DataFrame, key_cols: Sequence[str], cutoff: Col
     )
 
 
+def observation_periods(t, clock: RunClock) -> DataFrame:
+    """Per note with observations: until when runs find an attestation
+    (``attested_until``) and each of its service values (``services``).
+
+    An observation counts while it is younger than the lookback, so its latest
+    time decides; one row per note answers for every day of a range.
+    """
+    obs, lv = relevant_observations(t, clock.earliest_lookback(), clock.settings), active_values(t)
+    o = obs.join(
+        lv, obs["is_service"] & (obs["o_ClientGUID"] == lv["lv_ClientGUID"]) & (obs["ObservationDocumentGUID"] == lv["ParentGUID"]), "left"
+    )
+    note = ["OwnerGUID", "o_ClientGUID", "o_ChartGUID"]
+    values = o.groupBy(*note, "Value").agg(
+        F.max(F.when(F.col("is_attest"), F.col("RecordedDtm"))).alias("attested"), F.max("RecordedDtm").alias("until")
+    )
+    return values.groupBy(*note).agg(
+        F.max("attested").alias("attested_until"),
+        F.collect_list(F.when(F.col("Value").isNotNull(), F.struct("Value", "until"))).alias("services"),
+    )
+
+
+def observed_at(rows: DataFrame, clock: RunClock) -> DataFrame:
+    """``Attestation_Present`` and ``Service`` at the run of each row's day, from
+    the columns of ``observation_periods``."""
+    cutoff = clock.lookback(F.col("run_day"))
+    valid = F.filter("services", lambda s: s["until"] > cutoff)
+    return rows.withColumns({
+        "Attestation_Present": yes_no(F.coalesce(F.col("attested_until") > cutoff, F.lit(False))),
+        "Service": F.array_min(F.transform(valid, lambda s: s["Value"])),
+    }).drop("attested_until", "services")
+
+
 def enrich_with_observations(rows: DataFrame, t, clock: RunClock) -> DataFrame:
     """Add ``Attestation_Present`` and ``Service`` to latest-status rows
     without changing their count."""

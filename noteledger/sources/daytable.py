@@ -33,17 +33,19 @@ def _loads(spark: SparkSession, location: str) -> list:
         return []  # nothing loaded yet
 
 
-def replace_days(rows: DataFrame, location: str, days: Iterable[date | None], cluster: str, inputs: str | None = None) -> None:
+def replace_days(rows: DataFrame, location: str, days: Iterable[date | None], cluster: str | None, inputs: str | None = None) -> None:
     """Make ``rows`` the table's content for ``days``.
 
     ``rows`` has a ``day`` column with no other values than ``days``; a day
     without rows becomes empty.  Within a day, rows lie sorted into files by
-    ``cluster``, so a large day is written by several tasks.  ``inputs`` names
-    what the rows were made from, for ``days_made_from``.
+    ``cluster``, so a large day is written by several tasks; without it, each
+    task writes the rows that it has, which suits rows that lie by day already.
+    ``inputs`` names what the rows were made from, for ``days_made_from``.
     """
     spark, load = rows.sparkSession, uuid4().hex
     place = os.path.join(location, "rows", f"load={load}")
-    rows.repartitionByRange("day", cluster).write.partitionBy("day").parquet(place)
+    laid_out = rows if cluster is None else rows.repartitionByRange("day", cluster)
+    laid_out.write.partitionBy("day").parquet(place)
     # The folders tell which days have rows, without another Spark job.
     filled = {os.path.basename(os.path.dirname(f)) for f in spark.read.schema(rows.schema).parquet(place).inputFiles()}
     seq = max((r["last"]["seq"] for r in _loads(spark, location)), default=0) + 1

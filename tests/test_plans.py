@@ -6,11 +6,12 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from noteledger.functions.clock import clock_for
+from noteledger.functions.clock import clock_for, day_range
 from noteledger.plans import activity, extract, history, reports
 from noteledger.sources.sinks import checkpoint_stage
 from noteledger.sources.tables import Tables
@@ -91,6 +92,17 @@ def test_extract_reads_observations_once(t):
     assert "bloom_filter_agg(xxhash64(o_" not in text
 
 
+def test_extract_of_a_range_never_shuffles_whole_rows(spark, t):
+    # Larger tables than these can't be broadcast, so each join shuffles.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(extract.extract_backfill(t, day_range(date(2026, 2, 9), date(2026, 2, 12)), checkpoint_stage(spark)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert shuffled and not [columns for columns in shuffled if "Signed_Date" in columns and "Patient_Name" in columns]
+
+
 @pytest.mark.parametrize("report, scans", [
     (reports.attending_cosign_latency, {"client_document": 1, "document_history": 1}),
     (reports.resident_cosign_sla, {"client_document": 1, "document_history": 1}),
