@@ -569,14 +569,19 @@ def late_change_corrections(spark, tables_dir, first_day=BACKFILL_FIRST_DAY, las
     clock = RunClock(runs)
     with temporary_stages(spark):
         stage = checkpoint_stage(spark)
-        published = stage(extract.extract_backfill(coding.known_by_run(t, clock), clock, stage))
+        # A note without late changes was published as it is today, and one that is
+        # not in the extract today was not in it then.
+        note = ["run_day", "DocumentGUID"]
+        late = stage(coding.late_notes(t, clock).join(complete.select(*note), note, "left_semi"))
+        before = stage(extract.extract_backfill(coding.only_notes(coding.known_by_run(t, clock), late), clock, stage))
+        now = stage(complete.join(late, note, "left_semi"))
         corrections = _work(spark, "corrections", tables_dir)
-        found = coding.late_change_corrections(published, complete).repartitionByRange("run_day", "DocumentGUID")
+        found = coding.late_change_corrections(before, now).repartitionByRange("run_day", "DocumentGUID")
         found.write.mode("overwrite").partitionBy("run_day").parquet(corrections)
         schema = extract_schema().add("run_day", DateType()).add("correction", "string")
         written = spark.read.schema(schema).parquet(corrections).select(*schema.names)
         table = _work(spark, "corrected_extract", tables_dir)
-        load_extract_days(published, table, runs.days())
+        load_extract_days(complete.join(late, note, "left_anti").unionByName(before), table, runs.days())
         apply_corrections(written, table)
     return written
 

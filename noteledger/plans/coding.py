@@ -127,6 +127,22 @@ def known_by_run(t, clock: RunClock):
     return t.with_table("document_history", t.document_history.where(in_time))
 
 
+def late_notes(t, clock: RunClock) -> DataFrame:
+    """The notes of each day with changes that were logged only after its run.
+    Only their rows can differ from those published then."""
+    late = clock.restrict_days(t.document_history).where(F.col("CreatedWhen") > clock.as_of(F.to_date("HistoryDtm")))
+    return late.select(F.to_date("HistoryDtm").alias("run_day"), F.col("ClientDocGUID").alias("DocumentGUID")).distinct()
+
+
+def only_notes(t, notes: DataFrame):
+    """The tables with no other notes than ``notes``, and their changes of the same days only."""
+    log, documents = t.document_history, t.client_document
+    changed = (log["ClientDocGUID"] == notes["DocumentGUID"]) & (F.to_date(log["HistoryDtm"]) == notes["run_day"])
+    return t.with_table("document_history", log.join(notes, changed, "left_semi")).with_table(
+        "client_document", documents.join(notes, documents["GUID"] == notes["DocumentGUID"], "left_semi")
+    )
+
+
 def late_change_corrections(published: DataFrame, complete: DataFrame) -> DataFrame:
     """The complete rows of each day's notes whose published rows differ, and
     whether the note was missed or has changed."""

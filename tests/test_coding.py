@@ -60,6 +60,24 @@ def test_corrections_make_the_published_days_complete(spark):
         assert row_bag(jobs.read_extract_days(spark, table).collect()) == expected
 
 
+def test_only_notes_with_late_changes_are_computed_again(spark, monkeypatch):
+    folder, runs = data_dir("sf0.01"), RunDays(date(2026, 2, 9), date(2026, 2, 12))
+    t, clock, computed, backfill = Tables(spark, folder), RunClock(runs), [], extract.extract_backfill
+    published, complete = backfill(coding.known_by_run(t, clock), clock), backfill(t, clock)
+    expected = coding.late_change_corrections(published, complete).select(*extract.EXTRACT_COLUMNS, "run_day", "correction").collect()
+    late = t.document_history.where(F.col("CreatedWhen") > F.to_date("HistoryDtm") + F.expr("interval 30 hours"))
+
+    def counted(tables, *args):
+        computed.append(tables.document_history.join(late, "ClientDocGUID", "left_anti").count())
+        return backfill(tables, *args)
+
+    monkeypatch.setattr(extract, "extract_backfill", counted)
+    assert_same_bag(jobs.late_change_corrections(spark, folder, runs.first_day, runs.last_day).collect(), expected)
+    assert computed[-1] == 0
+    corrected = jobs.read_extract_days(spark, jobs._work(spark, "corrected_extract", folder), runs.days())
+    assert_same_bag(corrected.collect(), complete.collect())
+
+
 def test_loading_a_day_again_replaces_what_it_held(spark):
     rows = [(1, date(2026, 1, 1)), (1, date(2026, 1, 2)), (2, date(2026, 1, 2))]
     notes = spark.createDataFrame(rows, "DocumentGUID bigint, run_day date")
